@@ -1,0 +1,171 @@
+"""Running the jobs against the table store: staging, cleaning, calendar,
+warehouse and the full refresh.
+
+Every job validates its table before replacing it, so a failed rule leaves
+the stored table as it was.  Each job rebuilds its table in full from the
+layer before it and produces the same rows every time, so a refresh stopped
+at any point is repaired by running it again.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketlake.operators.validate import ValidationError, gate, violations
+from marketlake.plans import cleaning as C
+from marketlake.plans import warehouse as W
+from marketlake.schemas import RAW_TABLES, STAGING_NAME
+from marketlake.sources.lake import Lake
+from marketlake.sources.raw import RawSource
+from marketlake.sources.staging import ingest_staging, staged
+
+CLEAN_TABLES = ["customers", "sellers", "orders", "order_items", "payments", "products", "reviews"]
+WAREHOUSE_TABLES = ["dim_date", "dim_customer", "dim_product", "dim_seller", "fact_order_items"]
+
+_RAW_OF = {"customers": "raw_customers", "sellers": "raw_sellers", "orders": "raw_orders",
+           "order_items": "raw_order_items", "payments": "raw_payments", "products": "raw_products",
+           "reviews": "raw_reviews", "categories": "raw_categories", "geolocation": "raw_geolocation"}
+
+
+def clean_frame(table: str, inputs: dict[str, DataFrame], median: str = "exact") -> DataFrame:
+    """The cleaned rows of ``table`` from its staged inputs (keyed by staging
+    name), before any check."""
+    if table == "products":
+        return C.clean_products(inputs["products"], inputs["categories"], median)
+    fn = {"customers": C.clean_customers, "sellers": C.clean_sellers, "orders": C.clean_orders,
+          "order_items": C.clean_order_items, "payments": C.clean_payments, "reviews": C.clean_reviews}[table]
+    return fn(inputs[table])
+
+
+def check_types(df: DataFrame, table: str) -> None:
+    """The timestamp columns of a clean table must be typed as timestamps."""
+    types = dict(df.dtypes)
+    bad = [c for c in C.TIMESTAMP_COLUMNS.get(table, []) if not types.get(c, "").startswith("timestamp")]
+    if bad:
+        raise ValidationError(f"{table}: not typed as timestamp: {bad}")
+
+
+@dataclass
+class Pipeline:
+    """The raw feed, the table store and the jobs between them."""
+
+    spark: SparkSession
+    raw: RawSource
+    lake: Lake
+
+    # ------------------------------------------------------------------ inputs
+
+    def staged_raw(self, staging_name: str, loaded_at: datetime | None = None) -> DataFrame:
+        """A raw table as staging holds it, computed from the raw file without
+        writing (for reports that only need the rows)."""
+        return staged(self.spark, self.raw, _RAW_OF[staging_name], loaded_at)
+
+    def staging(self, staging_name: str) -> DataFrame:
+        return self.lake.read(self.spark, "staging", staging_name)
+
+    def clean(self, table: str) -> DataFrame:
+        return self.lake.read(self.spark, "clean", table)
+
+    def warehouse(self, table: str) -> DataFrame:
+        return self.lake.read(self.spark, "warehouse", table)
+
+    # ------------------------------------------------------------------ jobs
+
+    def ingest(self, loaded_at: datetime | None = None) -> DataFrame:
+        return ingest_staging(self.spark, self.raw, self.lake, loaded_at)
+
+    def clean_job(self, table: str, median: str = "exact") -> int:
+        """Clean one staging table, validate it and replace the clean table.
+        Returns the number of rows written."""
+        inputs = {table: self.staging(table)}
+        if table == "products":
+            inputs["categories"] = self.staging("categories")
+            fanout = C.translation_fanout(inputs["categories"]).collect()
+            if fanout:
+                raise ValidationError(f"translation lookup repeats names: {[tuple(r) for r in fanout]}")
+        df = clean_frame(table, inputs, median).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            check_types(df, table)
+            gate(violations(df, table, C.RULES[table]))
+            rows = df.count()
+            self.lake.overwrite(df, "clean", table)
+        finally:
+            df.unpersist()
+        return rows
+
+    def calendar_job(self) -> int:
+        """Rebuild ``dim_date`` over the default range widened to the order dates."""
+        lo, hi = W.calendar_span(self.clean("orders"))
+        cal = W.dim_date(self.spark, lo, hi)
+        rows = cal.count()
+        if rows == 0:
+            raise ValidationError("dim_date would be empty")
+        self.lake.overwrite(cal, "warehouse", "dim_date")
+        return rows
+
+    def build_warehouse(self) -> dict[str, DataFrame]:
+        """Compute and validate the three dimensions and the fact from the
+        clean tables and the stored calendar, without writing them."""
+        calendar = self.warehouse("dim_date")
+        if calendar.isEmpty():
+            raise ValidationError("dim_date has no rows; build the calendar first")
+        customers = W.dim_customer(self.clean("customers"))
+        products = W.dim_product(self.clean("products"))
+        sellers = W.dim_seller(self.clean("sellers"))
+        build = W.fact_order_items(self.clean("order_items"), self.clean("orders"), customers, products, sellers)
+        reports = [violations(df, name, W.DIMENSION_RULES[name])
+                   for name, df in (("dim_customer", customers), ("dim_product", products),
+                                    ("dim_seller", sellers))]
+        reports.append(W.fact_violations(build, customers, products, sellers, calendar))
+        report = reports[0]
+        for r in reports[1:]:
+            report = report.unionByName(r)
+        gate(report)
+        return {"dim_date": calendar, "dim_customer": customers, "dim_product": products,
+                "dim_seller": sellers, "fact_order_items": build.fact}
+
+    def load_warehouse(self) -> DataFrame:
+        """Full refresh of the star: every check of the four tables runs before
+        any of them is replaced.  Returns ``(table_name, row_count)``."""
+        tables = self.build_warehouse()
+        for name in WAREHOUSE_TABLES[1:]:
+            self.lake.overwrite(tables[name], "warehouse", name)
+        counts = [(name, self.warehouse(name).count()) for name in WAREHOUSE_TABLES]
+        return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+    def layout_fact(self) -> DataFrame:
+        """Write the fact partitioned by purchase month (see
+        :func:`marketlake.plans.warehouse.layout_fact`) and read it back."""
+        arranged = W.layout_fact(self.warehouse("fact_order_items"))
+        self.lake.overwrite(arranged, "warehouse", "fact_order_items_by_month", partition_by=["purchase_month"],
+                            options=W.layout_write_options())
+        back = self.warehouse("fact_order_items_by_month")
+        return back.select(*W.FACT_COLUMNS, "purchase_month")
+
+    def sales_view(self, fact: DataFrame | None = None) -> DataFrame:
+        return W.sales_view(fact if fact is not None else self.warehouse("fact_order_items"),
+                            self.warehouse("dim_date"), self.warehouse("dim_product"),
+                            self.warehouse("dim_customer"), self.warehouse("dim_seller"))
+
+    def refresh(self, loaded_at: datetime | None = None) -> DataFrame:
+        """Rebuild staging, clean and warehouse in full, in order.  Returns
+        ``(layer, table_name, row_count)`` for every written table."""
+        rows = [("staging", r["table_name"], r["row_count"]) for r in self.ingest(loaded_at).collect()]
+        for table in CLEAN_TABLES:
+            rows.append(("clean", table, self.clean_job(table)))
+        rows.append(("warehouse", "dim_date", self.calendar_job()))
+        rows += [("warehouse", r["table_name"], r["row_count"]) for r in self.load_warehouse().collect()
+                 if r["table_name"] != "dim_date"]
+        return self.spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
+
+
+def staging_names() -> list[str]:
+    return [STAGING_NAME[t] for t in RAW_TABLES]
+
+
+__all__ = ["Pipeline", "clean_frame", "CLEAN_TABLES", "WAREHOUSE_TABLES", "staging_names"]
