@@ -3,9 +3,10 @@
 A global ``row_number()`` moves every row into one task.  Instead the rows are
 range-partitioned and sorted, each row gets ``monotonically_increasing_id``
 (partition index in the upper bits, position in the partition in the lower
-bits), the result is checkpointed so that the sampled range boundaries and
-ids are fixed, and each partition's row count is turned into an offset.  The
-offsets table has one row per partition, a proven bound, so it is broadcast.
+bits), and the result is written once to a folder below the checkpoint root,
+so that the sampled range boundaries and the ids are fixed and the lineage is
+cut.  Each partition's row count then becomes an offset; the offsets table
+has one row per partition, a proven bound, so it is broadcast.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from marketlake.session import ensure_checkpoint_dir
+from marketlake.session import new_work_dir
 
 _MID, _PID, _OFF = "_key_mid", "_key_pid", "_key_offset"
 _LOW_BITS = 33
@@ -24,11 +25,10 @@ _MAX_PARTITIONS = 1 << 20
 
 
 def _number(df: DataFrame, key_name: str) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    marked = df.withColumn(_MID, F.monotonically_increasing_id()).checkpoint(eager=True)
-    parts = marked.rdd.getNumPartitions()
-    if parts > _MAX_PARTITIONS:
-        raise ValueError(f"{parts} partitions exceed the offsets broadcast bound")
+    spark = df.sparkSession
+    path = new_work_dir(spark, "keys")
+    df.withColumn(_MID, F.monotonically_increasing_id()).write.parquet(path)
+    marked = spark.read.parquet(path)
     counts = marked.groupBy(F.shiftright(F.col(_MID), _LOW_BITS).alias(_PID)).count()
     offsets = counts.select(
         _PID,
@@ -46,10 +46,16 @@ def dense_key(df: DataFrame, order: Sequence[str], key_name: str, num_partitions
     ``order`` (strings compare by code point).  ``order`` must be unique for
     the keys to be fully determined."""
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if n > _MAX_PARTITIONS:
+        raise ValueError(f"{n} partitions exceed the offsets broadcast bound")
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     return _number(ordered, key_name)
 
 
-def row_key(df: DataFrame, key_name: str) -> DataFrame:
-    """Add ``key_name`` numbering the rows 1..N, each once, in no fixed order."""
-    return _number(df, key_name)
+def row_key(df: DataFrame, key_name: str, num_partitions: int | None = None) -> DataFrame:
+    """Add ``key_name`` numbering the rows 1..N, each once, in no fixed order.
+    The rows are first spread over a bounded number of partitions."""
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if n > _MAX_PARTITIONS:
+        raise ValueError(f"{n} partitions exceed the offsets broadcast bound")
+    return _number(df.repartition(n), key_name)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators.validate import ValidationError, gate, violations
@@ -51,7 +51,7 @@ def check_types(df: DataFrame, table: str) -> None:
 
 
 @dataclass
-class Pipeline:
+class LakeJobs:
     """The raw feed, the table store and the jobs between them."""
 
     spark: SparkSession
@@ -92,11 +92,11 @@ class Pipeline:
         try:
             check_types(df, table)
             gate(violations(df, table, C.RULES[table]))
-            rows = df.count()
-            self.lake.overwrite(df, "clean", table)
+            written = Observation()
+            self.lake.overwrite(df.observe(written, F.count(F.lit(1)).alias("n")), "clean", table)
         finally:
             df.unpersist()
-        return rows
+        return int(written.get["n"])
 
     def calendar_job(self) -> int:
         """Rebuild ``dim_date`` over the default range widened to the order dates."""
@@ -168,4 +168,4 @@ def staging_names() -> list[str]:
     return [STAGING_NAME[t] for t in RAW_TABLES]
 
 
-__all__ = ["Pipeline", "clean_frame", "CLEAN_TABLES", "WAREHOUSE_TABLES", "staging_names"]
+__all__ = ["LakeJobs", "clean_frame", "CLEAN_TABLES", "WAREHOUSE_TABLES", "staging_names"]

@@ -20,8 +20,16 @@ from pyspark.sql.window import Window
 from marketlake.functions.numbers import safe_ratio
 from marketlake.functions.time import month_label
 
-REVENUE = F.col("total_item_value")
-DELIVERED = F.col("delivery_date_key").isNotNull()
+
+
+def _revenue() -> Column:
+    return F.col("total_item_value")
+
+
+def _delivered() -> Column:
+    """Delivered means the fact has a delivery date key; the status is ignored."""
+    return F.col("delivery_date_key").isNotNull()
+
 
 
 def mean(c: Column) -> Column:
@@ -98,13 +106,13 @@ def executive_kpis(view: DataFrame) -> DataFrame:
     undelivered items, average delivery days and on-time rate, in one
     aggregation.  Delivery figures count items."""
     agg = view.agg(
-        F.sum(REVENUE).alias("total_revenue"),
+        F.sum(_revenue()).alias("total_revenue"),
         F.count_distinct("order_id").alias("total_orders"),
         F.count(F.lit(1)).alias("items_sold"),
-        F.count_if(DELIVERED).alias("delivered_items"),
-        F.count_if(~DELIVERED).alias("undelivered_items"),
-        mean(F.when(DELIVERED, F.col("days_to_deliver"))).alias("avg_days_to_deliver"),
-        rate(F.col("delivered_on_time"), DELIVERED).alias("on_time_rate"),
+        F.count_if(_delivered()).alias("delivered_items"),
+        F.count_if(~_delivered()).alias("undelivered_items"),
+        mean(F.when(_delivered(), F.col("days_to_deliver"))).alias("avg_days_to_deliver"),
+        rate(F.col("delivered_on_time"), _delivered()).alias("on_time_rate"),
     )
     return agg.select(
         F.coalesce(F.col("total_revenue"), F.lit(0).cast("decimal(20,2)")).cast("decimal(20,2)").alias("total_revenue"),
@@ -118,9 +126,9 @@ def monthly_revenue(view: DataFrame) -> DataFrame:
     """Revenue, distinct orders and mean item value per purchase month; months
     without rows are absent."""
     return (view.groupBy("year", "month_num", "month_name")
-            .agg(F.sum(REVENUE).cast("decimal(20,2)").alias("monthly_revenue"),
+            .agg(F.sum(_revenue()).cast("decimal(20,2)").alias("monthly_revenue"),
                  F.count_distinct("order_id").alias("order_count"),
-                 mean(REVENUE).alias("avg_item_value"))
+                 mean(_revenue()).alias("avg_item_value"))
             .withColumn("month_label", month_label(F.col("month_name"), F.col("year")))
             .orderBy("year", "month_num"))
 
@@ -128,17 +136,17 @@ def monthly_revenue(view: DataFrame) -> DataFrame:
 def category_performance(view: DataFrame) -> DataFrame:
     """Revenue, distinct orders, items and mean item value per English category."""
     return (view.groupBy("product_category_name_english")
-            .agg(F.sum(REVENUE).cast("decimal(20,2)").alias("total_revenue"),
+            .agg(F.sum(_revenue()).cast("decimal(20,2)").alias("total_revenue"),
                  F.count_distinct("order_id").alias("order_count"),
                  F.count(F.lit(1)).alias("item_count"),
-                 mean(REVENUE).alias("avg_item_value")))
+                 mean(_revenue()).alias("avg_item_value")))
 
 
 def state_revenue(view: DataFrame, state_column: str) -> DataFrame:
     """Revenue and distinct orders per customer or seller state.  An order
     with items from several seller states counts once in each."""
     return (view.groupBy(state_column)
-            .agg(F.sum(REVENUE).cast("decimal(20,2)").alias("total_revenue"),
+            .agg(F.sum(_revenue()).cast("decimal(20,2)").alias("total_revenue"),
                  F.count_distinct("order_id").alias("order_count")))
 
 
@@ -171,7 +179,7 @@ def top_states(view: DataFrame, state_column: str, k: int = 15) -> DataFrame:
 def slowest_categories(view: DataFrame, min_items: int = 100) -> DataFrame:
     """Delivered items, mean delivery days and on-time rate per category, for
     categories with at least ``min_items`` delivered items; slowest first."""
-    return (view.where(DELIVERED).groupBy("product_category_name_english")
+    return (view.where(_delivered()).groupBy("product_category_name_english")
             .agg(F.count(F.lit(1)).alias("item_count"),
                  mean(F.col("days_to_deliver")).alias("avg_days_to_deliver"),
                  rate(F.col("delivered_on_time")).alias("on_time_delivery_rate"))
@@ -185,7 +193,7 @@ def top_slowest_categories(view: DataFrame, k: int = 15, min_items: int = 100) -
 
 def monthly_on_time(view: DataFrame) -> DataFrame:
     """Delivered items and on-time rate per purchase month (not delivery month)."""
-    return (view.where(DELIVERED).groupBy("year", "month_num", "month_name")
+    return (view.where(_delivered()).groupBy("year", "month_num", "month_name")
             .agg(F.count(F.lit(1)).alias("delivered_items"),
                  rate(F.col("delivered_on_time")).alias("on_time_delivery_rate"))
             .withColumn("month_label", month_label(F.col("month_name"), F.col("year")))
@@ -220,7 +228,7 @@ def day_span(view: DataFrame) -> DataFrame:
 def daily_revenue(view: DataFrame) -> DataFrame:
     """Revenue and distinct orders per purchase day, every day of the span
     present, days without sales as 0."""
-    daily = view.groupBy("full_date").agg(F.sum(REVENUE).alias("revenue"),
+    daily = view.groupBy("full_date").agg(F.sum(_revenue()).alias("revenue"),
                                            F.count_distinct("order_id").alias("order_count"))
     return (day_span(view).join(daily, "full_date", "left")
             .select("full_date",
@@ -244,7 +252,7 @@ def daily_revenue_by(view: DataFrame, key: str) -> DataFrame:
     """Daily revenue and distinct orders per value of ``key``, zero-filled over
     the whole view's span."""
     daily = (view.where(F.col(key).isNotNull()).groupBy(key, "full_date")
-             .agg(F.sum(REVENUE).alias("revenue"), F.count_distinct("order_id").alias("order_count")))
+             .agg(F.sum(_revenue()).alias("revenue"), F.count_distinct("order_id").alias("order_count")))
     return (series_grid(view, key).join(daily, [key, "full_date"], "left")
             .select(key, "full_date",
                     F.coalesce("revenue", F.lit(0)).cast("decimal(20,2)").alias("revenue"),
