@@ -14,8 +14,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.plans import cleaning as C
+from marketlake.plans import profiling as PR
+from marketlake.plans import quality as Q
 from marketlake.plans import reports as R
-from marketlake.plans.jobs import LakeJobs
+from marketlake.plans import warehouse as W
+from marketlake.plans.jobs import LakeJobs, clean_frame
 from marketlake.session import new_work_dir
 from marketlake.sources.lake import Lake
 from marketlake.sources.raw import RawSource
@@ -211,3 +215,115 @@ def daily_revenue(spark, raw_dir):
 
 def daily_revenue_by_state(spark, raw_dir):
     return R.daily_revenue_by(view(spark, raw_dir), "customer_state")
+
+
+# --------------------------------------------------------------------------- profiling
+
+def raw_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    """The nine raw tables as staged, without the load stamp or file position."""
+    from marketlake.schemas import RAW_TABLES
+
+    src = RawSource(raw_dir)
+    return {t: src.read(spark, t, with_position=False) for t in RAW_TABLES}
+
+
+def profile_staging(spark, raw_dir):
+    return PR.profile_staging(raw_tables(spark, raw_dir))
+
+
+def profile_missing(spark, raw_dir):
+    return PR.profile_missing(raw_tables(spark, raw_dir))
+
+
+def profile_types(spark, raw_dir):
+    return PR.profile_types(raw_tables(spark, raw_dir))
+
+
+def profile_duplicates(spark, raw_dir):
+    return PR.profile_duplicates(raw_tables(spark, raw_dir))
+
+
+def profile_numeric(spark, raw_dir):
+    return PR.profile_numeric(raw_tables(spark, raw_dir))
+
+
+def profile_cardinality(spark, raw_dir):
+    return PR.profile_cardinality(raw_tables(spark, raw_dir))
+
+
+def profile_top_values(spark, raw_dir):
+    return PR.profile_top_values(raw_tables(spark, raw_dir))
+
+
+def profile_extremes(spark, raw_dir):
+    return PR.profile_extremes(raw_tables(spark, raw_dir))
+
+
+def profile_histogram(spark, raw_dir):
+    return PR.profile_histogram(raw_tables(spark, raw_dir))
+
+
+def profile_correlation(spark, raw_dir):
+    return PR.profile_correlation(raw_tables(spark, raw_dir))
+
+
+def approx_profile_cardinality(spark, raw_dir):
+    return PR.approx_profile_cardinality(raw_tables(spark, raw_dir))
+
+
+def approx_profile_quartiles(spark, raw_dir):
+    return PR.approx_profile_quartiles(raw_tables(spark, raw_dir))
+
+
+# --------------------------------------------------------------------------- quality
+
+def _staged(spark, raw_dir, tables):
+    jobs = LakeJobs(spark, RawSource(raw_dir), Lake(""))
+    return {t: jobs.staged_raw(t) for t in tables}
+
+
+def _cleaned(spark, raw_dir, tables):
+    """Cleaned rows computed from the raw feed, before any check, unwritten."""
+    needed = set(tables) | ({"categories"} if "products" in tables else set())
+    staged_in = _staged(spark, raw_dir, needed)
+    return {t: clean_frame(t, staged_in) for t in tables}
+
+
+def quality_rules_orders(spark, raw_dir):
+    return Q.rule_report(_cleaned(spark, raw_dir, ["customers", "sellers", "orders", "order_items"]))
+
+
+def quality_rules_catalog(spark, raw_dir):
+    return Q.rule_report(_cleaned(spark, raw_dir, ["payments", "products", "reviews"]))
+
+
+def cleaning_audit(spark, raw_dir):
+    tables = list(C.AUDIT_STEPS)
+    return Q.cleaning_audit(spark, _staged(spark, raw_dir, tables), _cleaned(spark, raw_dir, tables))
+
+
+def timeline_audit(spark, raw_dir):
+    cleaned = _cleaned(spark, raw_dir, ["orders", "reviews"])
+    return Q.timeline_audit(cleaned["orders"], cleaned["reviews"])
+
+
+def header_detail_orphans(spark, raw_dir):
+    cleaned = _cleaned(spark, raw_dir, ["order_items", "orders"])
+    return Q.header_detail_orphans(cleaned["order_items"], cleaned["orders"])
+
+
+def translation_fanout_check(spark, raw_dir):
+    return C.translation_fanout(RawSource(raw_dir).read(spark, "raw_categories", with_position=False))
+
+
+def raw_key_duplicates(spark, raw_dir):
+    return Q.raw_key_duplicates(spark, raw_tables(spark, raw_dir))
+
+
+def orphan_fact_keys(spark, raw_dir):
+    """Foreign keys of the fact rows as the fact job computes them (before its
+    checks) against the stored dimensions."""
+    jobs = refreshed(spark, raw_dir)
+    customers, products, sellers = (jobs.warehouse(t) for t in ("dim_customer", "dim_product", "dim_seller"))
+    fact = W.fact_rows(jobs.clean("order_items"), jobs.clean("orders"), customers, products, sellers)
+    return W.orphan_keys(fact, customers, products, sellers, jobs.warehouse("dim_date"))
