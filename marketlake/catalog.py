@@ -14,6 +14,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.plans import analysis as A
 from marketlake.plans import cleaning as C
 from marketlake.plans import profiling as PR
 from marketlake.plans import quality as Q
@@ -327,3 +328,48 @@ def orphan_fact_keys(spark, raw_dir):
     customers, products, sellers = (jobs.warehouse(t) for t in ("dim_customer", "dim_product", "dim_seller"))
     fact = W.fact_rows(jobs.clean("order_items"), jobs.clean("orders"), customers, products, sellers)
     return W.orphan_keys(fact, customers, products, sellers, jobs.warehouse("dim_date"))
+
+
+# --------------------------------------------------------------------------- analyses
+
+def _purchases(spark, raw_dir):
+    jobs = refreshed(spark, raw_dir)
+    return A.customer_purchases(jobs.warehouse("fact_order_items"), jobs.warehouse("dim_customer"),
+                                jobs.warehouse("dim_date"))
+
+
+def rfm_segments(spark, raw_dir):
+    return A.rfm_segments(_purchases(spark, raw_dir))
+
+
+def rfm_segment_summary(spark, raw_dir):
+    return A.rfm_segment_summary(A.rfm_segments(_purchases(spark, raw_dir)))
+
+
+def ab_test_readout(spark, raw_dir):
+    return A.ab_test_readout(_purchases(spark, raw_dir))
+
+
+def _daily(spark, raw_dir):
+    return R.daily_revenue(view(spark, raw_dir))
+
+
+def revenue_forecast(spark, raw_dir):
+    return A.trend_weekday_forecast(_daily(spark, raw_dir))
+
+
+def category_revenue_forecast(spark, raw_dir):
+    by_cat = R.daily_revenue_by(view(spark, raw_dir), "product_category_name_english")
+    return A.trend_weekday_forecast(by_cat, ["product_category_name_english"])
+
+
+def forecast_accuracy(spark, raw_dir):
+    return A.forecast_accuracy(_daily(spark, raw_dir))
+
+
+def fourier_revenue_forecast(spark, raw_dir):
+    return A.fourier_forecast(_daily(spark, raw_dir))
+
+
+def changepoint_seasonal_forecast(spark, raw_dir):
+    return A.changepoint_forecast(_daily(spark, raw_dir))
