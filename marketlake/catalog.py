@@ -22,6 +22,7 @@ from marketlake.plans import reports as R
 from marketlake.plans import warehouse as W
 from marketlake.plans.jobs import LakeJobs, clean_frame
 from marketlake.session import new_work_dir
+from marketlake.streaming import jobs as ST
 from marketlake.sources.lake import Lake
 from marketlake.sources.raw import RawSource
 
@@ -373,3 +374,40 @@ def fourier_revenue_forecast(spark, raw_dir):
 
 def changepoint_seasonal_forecast(spark, raw_dir):
     return A.changepoint_forecast(_daily(spark, raw_dir))
+
+
+# --------------------------------------------------------------------------- streaming
+
+def _stream_dirs(spark, purpose):
+    root = new_work_dir(spark, purpose)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def stream_ingest_orders(spark, raw_dir):
+    out, ckpt = _stream_dirs(spark, "stream-ingest")
+    from marketlake.schemas import LOADED_AT, raw_columns
+
+    return ST.stream_ingest(spark, RawSource(raw_dir), "raw_orders", out, ckpt).select(
+        *raw_columns("raw_orders"), LOADED_AT)
+
+
+def stream_clean_orders(spark, raw_dir):
+    out, ckpt = _stream_dirs(spark, "stream-orders")
+    return ST.stream_clean_orders(spark, RawSource(raw_dir), out, ckpt)
+
+
+def stream_clean_order_items(spark, raw_dir):
+    out, ckpt = _stream_dirs(spark, "stream-items")
+    return ST.stream_clean_order_items(spark, RawSource(raw_dir), out, ckpt)
+
+
+def stream_daily_revenue(spark, raw_dir):
+    out, ckpt = _stream_dirs(spark, "stream-daily")
+    orders = refreshed(spark, raw_dir).clean("orders")
+    return ST.stream_daily_revenue(spark, RawSource(raw_dir), orders, out, ckpt)
+
+
+def approx_product_imputation(spark, raw_dir):
+    """Clean products with approximate group medians (bounded memory per category)."""
+    staged_in = _staged(spark, raw_dir, ["products", "categories"])
+    return clean_frame("products", staged_in, median="approx")

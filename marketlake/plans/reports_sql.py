@@ -127,3 +127,9 @@ UNION ALL SELECT DISTINCT 'category', product_category_name_english FROM d1
   WHERE product_category_name_english IS NOT NULL
 UNION ALL SELECT DISTINCT 'customer_state', customer_state FROM d3 WHERE customer_state IS NOT NULL
 UNION ALL SELECT DISTINCT 'seller_state', seller_state FROM d3 WHERE seller_state IS NOT NULL"""
+
+# Daily totals of clean items whose order exists, by calendar day of purchase.
+STREAM_DAILY_REVENUE_SQL = f"""WITH {CLEAN_CTES}
+SELECT CAST(o.order_purchase_timestamp AS DATE) AS purchase_date, sum(i.total_item_value) AS revenue,
+       count(*) AS item_count, count(DISTINCT i.order_id) AS order_count
+FROM clean_order_items i JOIN clean_orders o ON i.order_id = o.order_id GROUP BY 1"""

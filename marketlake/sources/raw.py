@@ -72,6 +72,23 @@ class RawSource:
         return df.select(*schema.fieldNames(), *(POSITION if with_position else []))
 
 
+def read_stream(raw: RawSource, spark: SparkSession, table: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """A raw Parquet table as a stream of its files, with file positions.
+
+    The table may be one file or a folder of files arriving over time; a
+    single file is watched through its folder with a file-name filter."""
+    if raw.fmt != "parquet":
+        raise ValueError("streams are read from Parquet files")
+    path = raw.path(table)
+    reader = spark.readStream.schema(raw_schema(table)).option("maxFilesPerTrigger", max_files_per_trigger)
+    if os.path.isfile(path):
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        path = os.path.dirname(path)
+    df = reader.parquet(path)
+    return df.withColumns({SOURCE_FILE: F.col("_metadata.file_path"), SOURCE_ROW: F.col("_metadata.row_index")}) \
+        .select(*raw_schema(table).fieldNames(), *POSITION)
+
+
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a headered CSV file whose fields may hold quoted line breaks and
     doubled quotes, with the declared schema; missing-value tokens become NULL."""
