@@ -72,32 +72,41 @@ def end_to_end_refresh(spark, raw_dir):
     return out
 
 
+def clean_job(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
+    """Stage the raw tables one cleaning job needs into a fresh store, run the
+    job (validated before it writes) and return the written table."""
+    jobs = fresh_jobs(spark, raw_dir, f"clean-{table}")
+    jobs.ingest(tables=[table, "categories"] if table == "products" else [table])
+    jobs.clean_job(table)
+    return jobs.clean(table)
+
+
 def clean_customers(spark, raw_dir):
-    return refreshed(spark, raw_dir).clean("customers")
+    return clean_job(spark, raw_dir, "customers")
 
 
 def clean_sellers(spark, raw_dir):
-    return refreshed(spark, raw_dir).clean("sellers")
+    return clean_job(spark, raw_dir, "sellers")
 
 
 def clean_orders(spark, raw_dir):
-    return refreshed(spark, raw_dir).clean("orders")
+    return clean_job(spark, raw_dir, "orders")
 
 
 def clean_order_items(spark, raw_dir):
-    return refreshed(spark, raw_dir).clean("order_items")
+    return clean_job(spark, raw_dir, "order_items")
 
 
 def clean_payments(spark, raw_dir):
-    return refreshed(spark, raw_dir).clean("payments")
+    return clean_job(spark, raw_dir, "payments")
 
 
 def clean_products(spark, raw_dir):
-    return refreshed(spark, raw_dir).clean("products")
+    return clean_job(spark, raw_dir, "products")
 
 
 def clean_reviews(spark, raw_dir):
-    return refreshed(spark, raw_dir).clean("reviews")
+    return clean_job(spark, raw_dir, "reviews")
 
 
 # --------------------------------------------------------------------------- warehouse
@@ -208,7 +217,7 @@ def monthly_on_time(spark, raw_dir):
 
 
 def payment_summary(spark, raw_dir):
-    return R.payment_summary(refreshed(spark, raw_dir).clean("payments"))
+    return R.payment_summary(clean_job(spark, raw_dir, "payments"))
 
 
 def daily_revenue(spark, raw_dir):

@@ -76,8 +76,10 @@ class LakeJobs:
 
     # ------------------------------------------------------------------ jobs
 
-    def ingest(self, loaded_at: datetime | None = None) -> DataFrame:
-        return ingest_staging(self.spark, self.raw, self.lake, loaded_at)
+    def ingest(self, loaded_at: datetime | None = None, tables: list[str] | None = None) -> DataFrame:
+        """Load raw tables (all nine unless ``tables`` names staging tables) into staging."""
+        raw_tables = None if tables is None else [_RAW_OF[t] for t in tables]
+        return ingest_staging(self.spark, self.raw, self.lake, loaded_at, raw_tables)
 
     def clean_job(self, table: str, median: str = "exact") -> int:
         """Clean one staging table, validate it and replace the clean table.
