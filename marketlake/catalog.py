@@ -54,7 +54,8 @@ def refreshed(spark: SparkSession, raw_dir: str) -> LakeJobs:
 
 
 def view(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return refreshed(spark, raw_dir).sales_view()
+    """The sales view of the refreshed warehouse, persisted for the session's reports."""
+    return refreshed(spark, raw_dir).dashboard_view()
 
 
 # --------------------------------------------------------------------------- loading and cleaning
@@ -147,7 +148,7 @@ def fact_layout(spark, raw_dir):
 
 
 def sales_view(spark, raw_dir):
-    return view(spark, raw_dir)
+    return refreshed(spark, raw_dir).sales_view()
 
 
 # --------------------------------------------------------------------------- reports

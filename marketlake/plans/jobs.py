@@ -9,7 +9,7 @@ at any point is repaired by running it again.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark import StorageLevel
@@ -22,7 +22,7 @@ from marketlake.plans import warehouse as W
 from marketlake.schemas import RAW_TABLES, STAGING_NAME
 from marketlake.sources.lake import Lake
 from marketlake.sources.raw import RawSource
-from marketlake.sources.staging import ingest_staging, staged
+from marketlake.sources.staging import ingest_staging, run_concurrently, staged
 
 CLEAN_TABLES = ["customers", "sellers", "orders", "order_items", "payments", "products", "reviews"]
 WAREHOUSE_TABLES = ["dim_date", "dim_customer", "dim_product", "dim_seller", "fact_order_items"]
@@ -57,6 +57,8 @@ class LakeJobs:
     spark: SparkSession
     raw: RawSource
     lake: Lake
+    parallelism: int = 4
+    _dashboard: DataFrame | None = field(default=None, repr=False)
 
     # ------------------------------------------------------------------ inputs
 
@@ -79,7 +81,7 @@ class LakeJobs:
     def ingest(self, loaded_at: datetime | None = None, tables: list[str] | None = None) -> DataFrame:
         """Load raw tables (all nine unless ``tables`` names staging tables) into staging."""
         raw_tables = None if tables is None else [_RAW_OF[t] for t in tables]
-        return ingest_staging(self.spark, self.raw, self.lake, loaded_at, raw_tables)
+        return ingest_staging(self.spark, self.raw, self.lake, loaded_at, raw_tables, self.parallelism)
 
     def clean_job(self, table: str, median: str = "exact") -> int:
         """Clean one staging table, validate it and replace the clean table.
@@ -116,9 +118,11 @@ class LakeJobs:
         calendar = self.warehouse("dim_date")
         if calendar.isEmpty():
             raise ValidationError("dim_date has no rows; build the calendar first")
-        customers = W.dim_customer(self.clean("customers"))
-        products = W.dim_product(self.clean("products"))
-        sellers = W.dim_seller(self.clean("sellers"))
+        customers, products, sellers = run_concurrently([
+            lambda: W.dim_customer(self.clean("customers")),
+            lambda: W.dim_product(self.clean("products")),
+            lambda: W.dim_seller(self.clean("sellers")),
+        ], self.parallelism)
         build = W.fact_order_items(self.clean("order_items"), self.clean("orders"), customers, products, sellers)
         reports = [violations(df, name, W.DIMENSION_RULES[name])
                    for name, df in (("dim_customer", customers), ("dim_product", products),
@@ -135,8 +139,9 @@ class LakeJobs:
         """Full refresh of the star: every check of the four tables runs before
         any of them is replaced.  Returns ``(table_name, row_count)``."""
         tables = self.build_warehouse()
-        for name in WAREHOUSE_TABLES[1:]:
-            self.lake.overwrite(tables[name], "warehouse", name)
+        self._forget_dashboard()
+        run_concurrently([lambda n=n: self.lake.overwrite(tables[n], "warehouse", n) for n in WAREHOUSE_TABLES[1:]],
+                         self.parallelism)
         counts = [(name, self.warehouse(name).count()) for name in WAREHOUSE_TABLES]
         return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
@@ -149,6 +154,19 @@ class LakeJobs:
         back = self.warehouse("fact_order_items_by_month")
         return back.select(*W.FACT_COLUMNS, "purchase_month")
 
+    def dashboard_view(self) -> DataFrame:
+        """The sales view persisted once (memory, spilling to disk) for the
+        many reports that read it in one session, as a dashboard caches its
+        input.  Lost blocks are recomputed from the stored tables."""
+        if self._dashboard is None:
+            self._dashboard = self.sales_view().persist(StorageLevel.MEMORY_AND_DISK)
+        return self._dashboard
+
+    def _forget_dashboard(self) -> None:
+        if self._dashboard is not None:
+            self._dashboard.unpersist()
+            self._dashboard = None
+
     def sales_view(self, fact: DataFrame | None = None) -> DataFrame:
         return W.sales_view(fact if fact is not None else self.warehouse("fact_order_items"),
                             self.warehouse("dim_date"), self.warehouse("dim_product"),
@@ -158,8 +176,8 @@ class LakeJobs:
         """Rebuild staging, clean and warehouse in full, in order.  Returns
         ``(layer, table_name, row_count)`` for every written table."""
         rows = [("staging", r["table_name"], r["row_count"]) for r in self.ingest(loaded_at).collect()]
-        for table in CLEAN_TABLES:
-            rows.append(("clean", table, self.clean_job(table)))
+        cleaned = run_concurrently([lambda t=t: self.clean_job(t) for t in CLEAN_TABLES], self.parallelism)
+        rows += [("clean", t, n) for t, n in zip(CLEAN_TABLES, cleaned)]
         rows.append(("warehouse", "dim_date", self.calendar_job()))
         rows += [("warehouse", r["table_name"], r["row_count"]) for r in self.load_warehouse().collect()
                  if r["table_name"] != "dim_date"]

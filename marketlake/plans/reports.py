@@ -5,6 +5,8 @@ order status counted.  Money is summed as decimals, so totals do not depend
 on how the rows are partitioned; means are exact sums divided by counts.
 Each report is one aggregation: partial aggregates are computed before the
 shuffle, so a busy month, category or state costs no more than a quiet one.
+Reports return sets keyed by their group columns; only top-k reports sort
+(as a single take-ordered step), so no report pays for a global sort.
 """
 
 from __future__ import annotations
@@ -129,8 +131,7 @@ def monthly_revenue(view: DataFrame) -> DataFrame:
             .agg(F.sum(_revenue()).cast("decimal(20,2)").alias("monthly_revenue"),
                  F.count_distinct("order_id").alias("order_count"),
                  mean(_revenue()).alias("avg_item_value"))
-            .withColumn("month_label", month_label(F.col("month_name"), F.col("year")))
-            .orderBy("year", "month_num"))
+            .withColumn("month_label", month_label(F.col("month_name"), F.col("year"))))
 
 
 def category_performance(view: DataFrame) -> DataFrame:
@@ -178,13 +179,12 @@ def top_states(view: DataFrame, state_column: str, k: int = 15) -> DataFrame:
 
 def slowest_categories(view: DataFrame, min_items: int = 100) -> DataFrame:
     """Delivered items, mean delivery days and on-time rate per category, for
-    categories with at least ``min_items`` delivered items; slowest first."""
+    categories with at least ``min_items`` delivered items."""
     return (view.where(_delivered()).groupBy("product_category_name_english")
             .agg(F.count(F.lit(1)).alias("item_count"),
                  mean(F.col("days_to_deliver")).alias("avg_days_to_deliver"),
                  rate(F.col("delivered_on_time")).alias("on_time_delivery_rate"))
-            .where(F.col("item_count") >= min_items)
-            .orderBy(F.col("avg_days_to_deliver").desc_nulls_last(), "product_category_name_english"))
+            .where(F.col("item_count") >= min_items))
 
 
 def top_slowest_categories(view: DataFrame, k: int = 15, min_items: int = 100) -> DataFrame:
@@ -196,24 +196,22 @@ def monthly_on_time(view: DataFrame) -> DataFrame:
     return (view.where(_delivered()).groupBy("year", "month_num", "month_name")
             .agg(F.count(F.lit(1)).alias("delivered_items"),
                  rate(F.col("delivered_on_time")).alias("on_time_delivery_rate"))
-            .withColumn("month_label", month_label(F.col("month_name"), F.col("year")))
-            .orderBy("year", "month_num"))
+            .withColumn("month_label", month_label(F.col("month_name"), F.col("year"))))
 
 
 # --------------------------------------------------------------------------- payments
 
 def payment_summary(payments: DataFrame) -> DataFrame:
     """Per cleaned payment type: records, distinct orders, total and mean
-    value, mean installments and installment share; largest total first.
-    Reads the payments table, never the filtered sales view."""
+    value, mean installments and installment share.  Reads the payments
+    table, never the filtered sales view."""
     return (payments.groupBy("payment_type")
             .agg(F.count(F.lit(1)).alias("payment_records"),
                  F.count_distinct("order_id").alias("order_count"),
                  F.sum("payment_value").alias("total_payment_value"),
                  mean(F.col("payment_value")).alias("avg_payment_value"),
                  mean(F.col("payment_installments")).alias("avg_installments"),
-                 rate(F.col("is_installment_payment")).alias("installment_payment_rate"))
-            .orderBy(F.col("total_payment_value").desc_nulls_last(), "payment_type"))
+                 rate(F.col("is_installment_payment")).alias("installment_payment_rate")))
 
 
 # --------------------------------------------------------------------------- daily series
@@ -233,8 +231,7 @@ def daily_revenue(view: DataFrame) -> DataFrame:
     return (day_span(view).join(daily, "full_date", "left")
             .select("full_date",
                     F.coalesce("revenue", F.lit(0)).cast("decimal(20,2)").alias("revenue"),
-                    F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"))
-            .orderBy("full_date"))
+                    F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count")))
 
 
 def series_grid(view: DataFrame, key: str) -> DataFrame:

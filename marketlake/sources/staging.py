@@ -38,18 +38,43 @@ def read_staged(spark: SparkSession, lake: Lake, raw_table: str) -> DataFrame:
 
 def ingest_staging(spark: SparkSession, raw: RawSource, lake: Lake,
                    loaded_at: datetime | None = None,
-                   tables: list[str] | None = None) -> DataFrame:
+                   tables: list[str] | None = None, parallelism: int = 4) -> DataFrame:
     """Load the raw tables into staging, in manifest order.
 
     Each staging table is replaced, schema included.  A missing raw table
-    raises :class:`~marketlake.sources.raw.MissingInputError` at that table;
-    tables loaded before it stay.  Row counts are observed during the write,
-    so the load reads each raw table once.  Returns ``(table_name, row_count)``.
+    raises :class:`~marketlake.sources.raw.MissingInputError` at that table:
+    the inputs are checked in order first, the tables before the missing one
+    are loaded and stay, none after it is touched.  Independent tables load
+    as concurrent Spark jobs.  Row counts are observed during the write, so
+    the load reads each raw table once.  Returns ``(table_name, row_count)``.
     """
-    counts = []
-    for raw_table in tables or list(RAW_TABLES):
+    wanted = tables or list(RAW_TABLES)
+    missing = next((t for t in wanted if not raw.exists(spark, t)), None)
+    loadable = wanted if missing is None else wanted[:wanted.index(missing)]
+
+    def load(raw_table: str) -> tuple[str, int]:
         df = staged(spark, raw, raw_table, loaded_at)
         obs = Observation()
         lake.overwrite(df.observe(obs, F.count(F.lit(1)).alias("rows")), "staging", STAGING_NAME[raw_table])
-        counts.append((STAGING_NAME[raw_table], int(obs.get["rows"])))
+        return STAGING_NAME[raw_table], int(obs.get["rows"])
+
+    counts = run_concurrently([lambda t=t: load(t) for t in loadable], parallelism)
+    if missing is not None:
+        raw.read(spark, missing)  # raises MissingInputError naming the table
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def run_concurrently(tasks, parallelism: int) -> list:
+    """Run independent Spark jobs from a few driver threads; results in task
+    order.  The first failure is raised after the others finish."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if parallelism <= 1 or len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        errors = [f.exception() for f in futures]
+        for e in errors:
+            if e is not None:
+                raise e
+        return [f.result() for f in futures]
