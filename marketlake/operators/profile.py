@@ -107,28 +107,30 @@ def duplicate_profile(df: DataFrame, table: str) -> DataFrame:
         (F.col("row_count") - F.col("distinct_rows")).alias("duplicate_rows"))
 
 
-def numeric_profile(df: DataFrame, table: str, exact_quartiles: bool = True, accuracy: int = 10000) -> DataFrame:
-    """Count, range, non-positive values, mean, sample deviation and quartiles
-    of every numeric column over its non-missing values."""
+def numeric_profile(df: DataFrame, table: str, quartiles: bool = True, accuracy: int = 10000) -> DataFrame:
+    """Count, range, non-positive values, mean and sample deviation of every
+    numeric column over its non-missing values, in one aggregation; with
+    ``quartiles``, also ``percentile_approx`` quartiles (bounded memory; the
+    exact quartiles come from :mod:`marketlake.operators.quantiles`)."""
     types = [(c, t) for c, t in column_types(df) if t in NUMERIC_TYPES]
     if not types:
         return None
     exprs = []
     for i, (c, t) in enumerate(types):
         v = present_value(c, t).cast("double")
-        q = (F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))) if exact_quartiles
-             else F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy))
         exprs += [F.count(v).alias(f"value_count__{i}"), F.min(v).alias(f"min_value__{i}"),
                   F.max(v).alias(f"max_value__{i}"), F.count_if(v <= 0).alias(f"non_positive__{i}"),
-                  F.avg(v).alias(f"mean_value__{i}"), F.stddev_samp(v).alias(f"stddev_value__{i}"),
-                  q.alias(f"_q__{i}")]
+                  F.avg(v).alias(f"mean_value__{i}"), F.stddev_samp(v).alias(f"stddev_value__{i}")]
+        if quartiles:
+            exprs.append(F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias(f"_q__{i}"))
     agg = df.agg(*exprs)
-    for i in range(len(types)):
-        agg = agg.withColumns({f"q1__{i}": F.col(f"_q__{i}")[0], f"median__{i}": F.col(f"_q__{i}")[1],
-                               f"q3__{i}": F.col(f"_q__{i}")[2]})
     fields = [("value_count", "bigint"), ("min_value", "double"), ("max_value", "double"),
-              ("non_positive", "bigint"), ("mean_value", "double"), ("stddev_value", "double"),
-              ("q1", "double"), ("median", "double"), ("q3", "double")]
+              ("non_positive", "bigint"), ("mean_value", "double"), ("stddev_value", "double")]
+    if quartiles:
+        for i in range(len(types)):
+            agg = agg.withColumns({f"q1__{i}": F.col(f"_q__{i}")[0], f"median__{i}": F.col(f"_q__{i}")[1],
+                                   f"q3__{i}": F.col(f"_q__{i}")[2]})
+        fields += [("q1", "double"), ("median", "double"), ("q3", "double")]
     return _unpivot_row(agg, table, [c for c, _ in types], fields)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.stats import t_two_sided_p_udf
 from marketlake.functions.time import iso_weekday
-from marketlake.operators.quantiles import exact_quantiles
+from marketlake.operators.quantiles import grouped_quantiles
 from marketlake.session import new_work_dir, ship_package
 
 SEGMENTS = [(13, "Champions"), (10, "Loyal Customers"), (7, "Potential Customers"), (5, "At Risk Customers")]
@@ -59,11 +59,17 @@ def rfm_segments(purchases: DataFrame) -> DataFrame:
     latest = per.agg(F.max("_last")).first()[0]
     as_of = None if latest is None else latest + pd.Timedelta(days=1)
     per = per.withColumn("recency_days", F.datediff(F.lit(as_of), F.col("_last")).cast("int")).drop("_last")
-    # Written once: the three cut-point passes and the scoring read the same rows.
+    # Written once: the cut-point pass and the scoring read the same rows.
     path = new_work_dir(per.sparkSession, "rfm")
     per.write.parquet(path)
     per = per.sparkSession.read.parquet(path)
-    cuts = {m: exact_quantiles(per, m, QUINTILE_CUTS) for m in ("recency_days", "frequency", "monetary")}
+    measures = ("recency_days", "frequency", "monetary")
+    long = per.select(F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v"))
+                                          for m in measures])).alias("_m")).select("_m.*")
+    names = [f"c{i}" for i in range(len(QUINTILE_CUTS))]
+    cut_rows = {r["measure"]: [r[c] for c in names]
+                for r in grouped_quantiles(long, ["measure"], "v", QUINTILE_CUTS, names).collect()}
+    cuts = {m: cut_rows.get(m, [None] * len(names)) for m in measures}
     scored = per.withColumns({
         "r_score": (F.lit(6) - _raw_score(F.col("recency_days"), cuts["recency_days"])).cast("int"),
         "f_score": _raw_score(F.col("frequency"), cuts["frequency"]).cast("int"),

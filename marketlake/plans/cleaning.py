@@ -17,6 +17,7 @@ from marketlake.functions.numbers import coerce_number, nan_to_null, round_exact
 from marketlake.functions.text import blank_to_null, location_label, normalize_lower, normalize_title, normalize_upper
 from marketlake.functions.time import at_or_before, days_between, parse_timestamp, strictly_before
 from marketlake.operators.dedup import drop_exact_repeats, keep_first
+from marketlake.operators.quantiles import grouped_quantiles
 from marketlake.operators.validate import Rule, non_negative, not_null, positive, unique
 from marketlake.schemas import LOADED_AT, POSITION
 
@@ -218,21 +219,30 @@ def prepare_products(staged_products: DataFrame, categories: DataFrame) -> DataF
 def impute_sizes(df: DataFrame, method: str = "exact", accuracy: int = 10000) -> DataFrame:
     """Fill each NULL size with the median of that size's valid values in the
     same category, else over all products.  Medians use the values from before
-    filling.  ``exact`` interpolates the two middle values of an even count;
-    ``approx`` uses ``percentile_approx`` (bounded memory per group, rank error
-    at most n / accuracy)."""
-    def med(c: str) -> Column:
-        if method == "exact":
-            return F.median(c)
-        if method == "approx":
-            return F.percentile_approx(c, 0.5, accuracy)
+    filling.  ``exact`` interpolates the two middle values of an even count and
+    is computed by the distributed exact quantile (no category is gathered into
+    one buffer); ``approx`` uses ``percentile_approx`` (rank error at most
+    n / accuracy)."""
+    cat = "product_category_name"
+    if method == "exact":
+        long = df.select(cat, F.explode(F.array(*[
+            F.struct(F.lit(c).alias("size"), F.col(c).alias("value")) for c in PRODUCT_SIZES])).alias("_s")
+        ).select(cat, "_s.*")
+        per_cat = grouped_quantiles(long, [cat, "size"], "value", [0.5], ["median"])
+        overall = {r["size"]: r["median"] for r in grouped_quantiles(long, ["size"], "value", [0.5],
+                                                                    ["median"]).collect()}
+        by_cat = per_cat.groupBy(cat).agg(*[
+            F.max(F.when(F.col("size") == c, F.col("median"))).alias(f"_cat_{c}") for c in PRODUCT_SIZES])
+    elif method == "approx":
+        by_cat = df.groupBy(cat).agg(*[F.percentile_approx(c, 0.5, accuracy).alias(f"_cat_{c}")
+                                       for c in PRODUCT_SIZES])
+        row = df.agg(*[F.percentile_approx(c, 0.5, accuracy).alias(c) for c in PRODUCT_SIZES]).first()
+        overall = {c: row[c] for c in PRODUCT_SIZES}
+    else:
         raise ValueError(f"unknown median method {method!r}")
-
-    by_cat = df.groupBy("product_category_name").agg(*[med(c).alias(f"_cat_{c}") for c in PRODUCT_SIZES])
-    overall = df.agg(*[med(c).alias(c) for c in PRODUCT_SIZES]).first()
-    filled = df.join(by_cat, "product_category_name", "left")
+    filled = df.join(by_cat, cat, "left")
     return filled.withColumns({
-        c: F.coalesce(F.col(c), F.col(f"_cat_{c}"), F.lit(overall[c]).cast("double")) for c in PRODUCT_SIZES
+        c: F.coalesce(F.col(c), F.col(f"_cat_{c}"), F.lit(overall.get(c)).cast("double")) for c in PRODUCT_SIZES
     }).drop(*[f"_cat_{c}" for c in PRODUCT_SIZES])
 
 

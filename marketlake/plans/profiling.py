@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators import profile as P
+from marketlake.operators.quantiles import grouped_quantiles
 
 
 def _union(parts: list[DataFrame | None]) -> DataFrame:
@@ -40,11 +41,20 @@ def profile_duplicates(tables):
 
 
 def profile_numeric(tables):
-    return each_table(tables, P.numeric_profile)
+    """Numeric summaries; the quartiles come from one distributed exact
+    quantile pass over the values of every numeric column of every table."""
+    stats = each_table(tables, lambda df, t: P.numeric_profile(df, t, quartiles=False))
+    values = _union([None if (lv := P.numeric_long(df)) is None else lv.withColumn("table_name", F.lit(t))
+                     for t, df in tables.items()])
+    quart = grouped_quantiles(values, ["table_name", "column_name"], "value", [0.25, 0.5, 0.75],
+                              ["q1", "median", "q3"]).drop("n")
+    return stats.join(quart, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", "value_count", "min_value", "max_value", "non_positive", "mean_value",
+        "stddev_value", "q1", "median", "q3")
 
 
 def approx_profile_quartiles(tables, accuracy: int = 10000):
-    return each_table(tables, lambda df, t: P.numeric_profile(df, t, exact_quartiles=False, accuracy=accuracy)).select(
+    return each_table(tables, lambda df, t: P.numeric_profile(df, t, quartiles=True, accuracy=accuracy)).select(
         "table_name", "column_name", "value_count", "q1", "median", "q3")
 
 

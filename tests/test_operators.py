@@ -101,3 +101,23 @@ def test_trend_weekday_forecast_equals_a_direct_fit(spark):
     tf = np.arange(70, 77, dtype=float)
     want = a + b * tf + effect.reindex(future.dayofweek).to_numpy()
     assert np.allclose(out["yhat"].to_numpy(), want, rtol=1e-9, atol=1e-9)
+
+
+def test_grouped_quantiles_match_per_group_interpolation(spark):
+    from marketlake.operators.quantiles import grouped_quantiles
+
+    rnd = np.random.default_rng(3)
+    # One hot group with most of the rows, a few small ones, one with a single value, NULL values ignored.
+    rows = [("hot", float(v)) for v in rnd.integers(0, 200, 3000)]
+    rows += [(g, float(v)) for g in ("a", "b", "c") for v in rnd.normal(size=int(rnd.integers(2, 40)))]
+    rows += [("one", 7.0), ("one", None), (None, 1.0), (None, 3.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.25, 0.5, 0.75]
+    got = {r["g"]: (r["n"], [r["q0"], r["q1"], r["q2"]])
+           for r in grouped_quantiles(df, ["g"], "v", probs, num_partitions=5).collect()}
+    pdf = pd.DataFrame(rows, columns=["g", "v"]).dropna(subset=["v"])
+    for g, part in pdf.groupby(pdf["g"].fillna("<null>")):
+        key = None if g == "<null>" else g
+        n, qs = got[key]
+        assert n == len(part)
+        assert np.allclose(qs, np.quantile(part["v"], probs, method="linear"))
