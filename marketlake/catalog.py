@@ -154,7 +154,7 @@ def sales_view(spark, raw_dir):
 # --------------------------------------------------------------------------- reports
 
 def sales_slice(spark, raw_dir):
-    return R.sales_slice(view(spark, raw_dir), EXAMPLE_SLICE)
+    return refreshed(spark, raw_dir).sliced_view(EXAMPLE_SLICE)
 
 
 def filter_options(spark, raw_dir):
@@ -166,7 +166,7 @@ def executive_kpis(spark, raw_dir):
 
 
 def sliced_executive_kpis(spark, raw_dir):
-    return R.executive_kpis(R.sales_slice(view(spark, raw_dir), EXAMPLE_SLICE))
+    return R.executive_kpis(refreshed(spark, raw_dir).sliced_view(EXAMPLE_SLICE))
 
 
 def monthly_revenue(spark, raw_dir):
@@ -174,7 +174,7 @@ def monthly_revenue(spark, raw_dir):
 
 
 def sliced_monthly_revenue(spark, raw_dir):
-    return R.monthly_revenue(R.sales_slice(view(spark, raw_dir), EXAMPLE_SLICE))
+    return R.monthly_revenue(refreshed(spark, raw_dir).sliced_view(EXAMPLE_SLICE))
 
 
 def category_performance(spark, raw_dir):

@@ -167,10 +167,28 @@ class LakeJobs:
             self._dashboard.unpersist()
             self._dashboard = None
 
-    def sales_view(self, fact: DataFrame | None = None) -> DataFrame:
+    def sales_view(self, fact: DataFrame | None = None, purchased=None) -> DataFrame:
         return W.sales_view(fact if fact is not None else self.warehouse("fact_order_items"),
                             self.warehouse("dim_date"), self.warehouse("dim_product"),
-                            self.warehouse("dim_customer"), self.warehouse("dim_seller"))
+                            self.warehouse("dim_customer"), self.warehouse("dim_seller"), purchased)
+
+    def laid_out_fact(self) -> DataFrame:
+        """The month-partitioned fact, written by :meth:`layout_fact` on first use."""
+        if not self.lake.exists(self.spark, "warehouse", "fact_order_items_by_month"):
+            return self.layout_fact()
+        return self.warehouse("fact_order_items_by_month").select(*W.FACT_COLUMNS, "purchase_month")
+
+    def sliced_view(self, filters) -> DataFrame:
+        """The sales view restricted by the sidebar filters.  A date range is
+        applied to the month-partitioned fact first, so only the months in
+        range are read; the remaining filters reach the dimension scans."""
+        from marketlake.plans.reports import sales_slice
+
+        if filters.start is not None and filters.end is not None:
+            view = self.sales_view(self.laid_out_fact(), (filters.start, filters.end))
+        else:
+            view = self.sales_view()
+        return sales_slice(view, filters)
 
     def refresh(self, loaded_at: datetime | None = None) -> DataFrame:
         """Rebuild staging, clean and warehouse in full, in order.  Returns

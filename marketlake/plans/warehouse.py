@@ -244,10 +244,25 @@ def layout_fact(fact: DataFrame, num_partitions: int | None = None) -> DataFrame
     return with_purchase_month(fact).repartitionByRange(n, *keys).sortWithinPartitions(*keys)
 
 
+def purchase_range(fact: DataFrame, start: date, end: date) -> DataFrame:
+    """Fact rows purchased from ``start`` to ``end`` (both included), filtered on
+    the fact's own date key -- and on ``purchase_month`` when the fact is laid
+    out by month -- so the scan prunes partitions and row groups instead of
+    waiting for the join with the calendar."""
+    lo, hi = int(start.strftime("%Y%m%d")), int(end.strftime("%Y%m%d"))
+    out = fact.where(F.col("purchase_date_key").between(lo, hi))
+    if "purchase_month" in fact.columns:
+        out = out.where(F.col("purchase_month").between(lo // 100, hi // 100))
+    return out
+
+
 def sales_view(fact: DataFrame, calendar: DataFrame, products: DataFrame, customers: DataFrame,
-               sellers: DataFrame) -> DataFrame:
+               sellers: DataFrame, purchased: tuple[date, date] | None = None) -> DataFrame:
     """Inner star join of the fact with the purchase day, product, customer and
-    seller; one row per fact row that finds all four."""
+    seller; one row per fact row that finds all four.  ``purchased`` restricts
+    the fact to a purchase date range before the join."""
+    if purchased is not None:
+        fact = purchase_range(fact, *purchased)
     return (fact
             .join(calendar.select(F.col("date_key").alias("purchase_date_key"), "full_date", "year", "month_num",
                                   "month_name"), "purchase_date_key")

@@ -56,3 +56,11 @@ def test_projection_reads_only_needed_columns(jobs):
     df = R.monthly_revenue(jobs.sales_view())
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "price" not in text.split("ReadSchema")[1][:300] if "ReadSchema" in text else True
+
+
+def test_date_slice_prunes_fact_months(jobs):
+    sliced = jobs.sliced_view(catalog.EXAMPLE_SLICE)
+    text = sliced._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(purchase_month" in text
+    full = R.sales_slice(jobs.sales_view(), catalog.EXAMPLE_SLICE)
+    assert sorted(map(tuple, sliced.collect())) == sorted(map(tuple, full.collect()))
