@@ -173,21 +173,29 @@ def cardinality(df: DataFrame, table: str, counts: DataFrame | None = None) -> D
             }).orderBy("_ord").drop("_ord"))
 
 
-def approx_cardinality(df: DataFrame, table: str, rsd: float = 0.01) -> DataFrame:
+def approx_cardinality(df: DataFrame, table: str, rsd: float = 0.02) -> DataFrame:
     """Exact present values and a HyperLogLog++ estimate of distinct present
-    values per column, in one aggregation (no per-value shuffle)."""
+    values per column.  Values are unpivoted to ``(column_name, value)`` and
+    one sketch is kept per column group, so the aggregation buffer does not
+    widen with the number of columns and only the sketches are shuffled.
+    ``rsd`` 0.02 puts the 10% error bound at five standard errors."""
     types = column_types(df)
-    exprs = []
-    for i, (c, t) in enumerate(types):
+    parts = []
+    for c, t in types:
         v = present_value(c, t)
         if t in FLOATING_TYPES:
             v = v + F.lit(0.0)
-        exprs += [F.count(v).alias(f"non_null__{i}"), F.approx_count_distinct(v, rsd).alias(f"approx__{i}")]
-    agg = df.agg(*exprs)
-    for i in range(len(types)):
-        agg = agg.withColumn(f"approx_distinct_count__{i}", F.col(f"approx__{i}"))
-    return _unpivot_row(agg, table, [c for c, _ in types],
-                        [("non_null", "bigint"), ("approx_distinct_count", "bigint")])
+        parts.append(F.struct(F.lit(c).alias("column_name"), v.cast("string").alias("value")))
+    long = df.select(F.explode(F.array(*parts)).alias("_v")).select("_v.*")
+    est = long.groupBy("column_name").agg(F.count("value").alias("non_null"),
+                                          F.approx_count_distinct("value", rsd).alias("approx_distinct_count"))
+    names = df.sparkSession.createDataFrame([(i, c) for i, (c, _) in enumerate(types)],
+                                            "_ord int, column_name string")
+    return (names.join(est, "column_name", "left")
+            .select(F.lit(table).alias("table_name"), "column_name", "_ord",
+                    F.coalesce("non_null", F.lit(0)).cast("bigint").alias("non_null"),
+                    F.coalesce("approx_distinct_count", F.lit(0)).cast("bigint").alias("approx_distinct_count"))
+            .orderBy("_ord").drop("_ord"))
 
 
 def top_values(counts: DataFrame, k: int = 5) -> DataFrame:

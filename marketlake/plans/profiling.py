@@ -62,7 +62,7 @@ def profile_cardinality(tables):
     return each_table(tables, P.cardinality)
 
 
-def approx_profile_cardinality(tables, rsd: float = 0.01):
+def approx_profile_cardinality(tables, rsd: float = 0.02):
     return each_table(tables, lambda df, t: P.approx_cardinality(df, t, rsd))
 
 

@@ -218,3 +218,15 @@ def test_empty_or_short_calendar_fails_the_warehouse(spark, tmp_root):
     jobs.lake.overwrite(W.dim_date(spark, date(2017, 10, 1), date(2017, 10, 31)), "warehouse", "dim_date")
     with pytest.raises(ValidationError):
         jobs.load_warehouse()
+
+
+def test_refresh_after_a_stop_repairs_the_store(spark, refreshed, tmp_root):
+    jobs, _ = refreshed
+    stopped = LakeJobs(spark, jobs.raw, Lake(os.path.join(tmp_root, "lake")))
+    stopped.ingest()
+    stopped.clean_job("orders")            # the run stopped here
+    stopped.refresh()
+    for layer, table in (("clean", "order_items"), ("warehouse", "dim_customer"), ("warehouse", "fact_order_items")):
+        a = jobs.lake.read(spark, layer, table).drop("_loaded_at")
+        b = stopped.lake.read(spark, layer, table).drop("_loaded_at")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
