@@ -228,10 +228,13 @@ def impute_sizes(df: DataFrame, method: str = "exact", accuracy: int = 10000) ->
         long = df.select(cat, F.explode(F.array(*[
             F.struct(F.lit(c).alias("size"), F.col(c).alias("value")) for c in PRODUCT_SIZES])).alias("_s")
         ).select(cat, "_s.*")
-        per_cat = grouped_quantiles(long, [cat, "size"], "value", [0.5], ["median"])
-        overall = {r["size"]: r["median"] for r in grouped_quantiles(long, ["size"], "value", [0.5],
-                                                                    ["median"]).collect()}
-        by_cat = per_cat.groupBy(cat).agg(*[
+        # One pass for both scopes: per category, and over all products
+        # (the category left NULL).
+        scoped = long.withColumn("_overall", F.lit(False)).unionByName(
+            long.withColumns({"_overall": F.lit(True), cat: F.lit(None).cast("string")}))
+        medians = grouped_quantiles(scoped, ["_overall", cat, "size"], "value", [0.5], ["median"])
+        overall = {r["size"]: r["median"] for r in medians.where(F.col("_overall")).collect()}
+        by_cat = medians.where(~F.col("_overall")).groupBy(cat).agg(*[
             F.max(F.when(F.col("size") == c, F.col("median"))).alias(f"_cat_{c}") for c in PRODUCT_SIZES])
     elif method == "approx":
         by_cat = df.groupBy(cat).agg(*[F.percentile_approx(c, 0.5, accuracy).alias(f"_cat_{c}")

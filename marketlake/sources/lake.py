@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 LAYERS = ("staging", "clean", "warehouse")
 
 
+class IncompleteTableError(FileNotFoundError):
+    """A stored table is missing or its last write stopped part-way."""
+
+
 @dataclass(frozen=True)
 class Lake:
     """Parquet tables at ``<root>/<layer>/<table>``."""
@@ -28,6 +32,10 @@ class Lake:
         return fs.exists(hpath)
 
     def read(self, spark: SparkSession, layer: str, table: str) -> DataFrame:
+        """Read a table; a table whose last write did not finish (no success
+        marker) is refused rather than read partially."""
+        if not self.exists(spark, layer, table):
+            raise IncompleteTableError(f"{layer}.{table} is missing or was not completely written")
         return spark.read.parquet(self.path(layer, table))
 
     def overwrite(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None,
