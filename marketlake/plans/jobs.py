@@ -105,7 +105,7 @@ class LakeJobs:
     def calendar_job(self) -> int:
         """Rebuild ``dim_date`` over the default range widened to the order dates."""
         lo, hi = W.calendar_span(self.clean("orders"))
-        cal = W.dim_date(self.spark, lo, hi)
+        cal = W.conform(W.dim_date(self.spark, lo, hi), "dim_date")
         rows = cal.count()
         if rows == 0:
             raise ValidationError("dim_date would be empty")
@@ -140,8 +140,8 @@ class LakeJobs:
         any of them is replaced.  Returns ``(table_name, row_count)``."""
         tables = self.build_warehouse()
         self._forget_dashboard()
-        run_concurrently([lambda n=n: self.lake.overwrite(tables[n], "warehouse", n) for n in WAREHOUSE_TABLES[1:]],
-                         self.parallelism)
+        run_concurrently([lambda n=n: self.lake.overwrite(W.conform(tables[n], n), "warehouse", n)
+                          for n in WAREHOUSE_TABLES[1:]], self.parallelism)
         counts = [(name, self.warehouse(name).count()) for name in WAREHOUSE_TABLES]
         return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
 

@@ -44,6 +44,35 @@ SALES_VIEW_COLUMNS = ["order_id", "order_item_id", "full_date", "year", "month_n
 MONEY = "decimal(10,2)"
 DAYS = "decimal(10,1)"
 
+# Declared schemas of the warehouse tables; every load is conformed to them,
+# so a replaced table keeps its column order and types.
+WAREHOUSE_DDL = {
+    "dim_date": "date_key int, full_date date, year int, quarter int, quarter_name string, month_num int, "
+                "month_name string, week_of_year int, day_of_week int, day_name string, is_weekend boolean, "
+                "is_holiday boolean",
+    "dim_customer": "customer_key bigint, customer_id string, customer_unique_id string, "
+                    "customer_zip_code_prefix int, customer_city string, customer_state string, "
+                    "customer_city_state string",
+    "dim_product": "product_key bigint, product_id string, product_category_name string, "
+                   "product_category_name_english string, product_weight_g decimal(10,2), "
+                   "product_length_cm decimal(10,2), product_height_cm decimal(10,2), "
+                   "product_width_cm decimal(10,2), has_product_metadata boolean",
+    "dim_seller": "seller_key bigint, seller_id string, seller_zip_code_prefix int, seller_city string, "
+                  "seller_state string, seller_city_state string",
+    "fact_order_items": "order_item_sk bigint, order_id string, order_item_id int, customer_key bigint, "
+                        "product_key bigint, seller_key bigint, purchase_date_key int, delivery_date_key int, "
+                        "price decimal(10,2), freight_value decimal(10,2), total_item_value decimal(10,2), "
+                        "days_to_deliver decimal(10,1), delivered_on_time boolean, has_timeline_issue boolean",
+}
+
+
+def conform(df: DataFrame, table: str) -> DataFrame:
+    """``df`` in the declared column order and types of a warehouse table
+    (all fields nullable, as constraints are checked by the validations)."""
+    from pyspark.sql.types import _parse_datatype_string
+
+    return df.to(_parse_datatype_string(WAREHOUSE_DDL[table]))
+
 
 # --------------------------------------------------------------------------- calendar
 
