@@ -421,3 +421,9 @@ def approx_product_imputation(spark, raw_dir):
     """Clean products with approximate group medians (bounded memory per category)."""
     staged_in = _staged(spark, raw_dir, ["products", "categories"])
     return clean_frame("products", staged_in, median="approx")
+
+
+def review_delivery_impact(spark, raw_dir):
+    """Review scores by the delivery outcome of the reviewed order."""
+    jobs = refreshed(spark, raw_dir)
+    return R.review_delivery_impact(jobs.clean("reviews"), jobs.clean("orders"))

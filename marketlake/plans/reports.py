@@ -254,3 +254,23 @@ def daily_revenue_by(view: DataFrame, key: str) -> DataFrame:
             .select(key, "full_date",
                     F.coalesce("revenue", F.lit(0)).cast("decimal(20,2)").alias("revenue"),
                     F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count")))
+
+
+# --------------------------------------------------------------------------- reviews
+
+def review_delivery_impact(reviews: DataFrame, orders: DataFrame) -> DataFrame:
+    """Review scores by delivery outcome of the reviewed order: 'on_time',
+    'late' or 'not_delivered'.  Reviews join their order (reviews of unknown
+    orders drop out); per outcome: reviews, distinct orders, mean score, the
+    share of scores of 1 or 2, and mean delivery days."""
+    outcome = (F.when(F.col("order_delivered_customer_date").isNull(), F.lit("not_delivered"))
+               .when(F.col("delivered_on_time"), F.lit("on_time")).otherwise(F.lit("late")))
+    joined = reviews.select("order_id", "review_score").join(
+        orders.select("order_id", "order_delivered_customer_date", "delivered_on_time", "days_to_deliver"),
+        "order_id")
+    return (joined.withColumn("delivery_status", outcome).groupBy("delivery_status")
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.count_distinct("order_id").alias("orders"),
+                 mean(F.col("review_score")).alias("avg_review_score"),
+                 rate(F.col("review_score") <= 2).alias("low_score_rate"),
+                 mean(F.col("days_to_deliver")).alias("avg_days_to_deliver")))

@@ -133,3 +133,12 @@ STREAM_DAILY_REVENUE_SQL = f"""WITH {CLEAN_CTES}
 SELECT CAST(o.order_purchase_timestamp AS DATE) AS purchase_date, sum(i.total_item_value) AS revenue,
        count(*) AS item_count, count(DISTINCT i.order_id) AS order_count
 FROM clean_order_items i JOIN clean_orders o ON i.order_id = o.order_id GROUP BY 1"""
+
+REVIEW_DELIVERY_IMPACT_SQL = f"""WITH {CLEAN_CTES}
+SELECT CASE WHEN o.order_delivered_customer_date IS NULL THEN 'not_delivered'
+            WHEN o.delivered_on_time THEN 'on_time' ELSE 'late' END AS delivery_status,
+       count(*) AS reviews, count(DISTINCT r.order_id) AS orders,
+       sum(r.review_score)::DOUBLE / count(r.review_score) AS avg_review_score,
+       100.0 * count(*) FILTER (WHERE r.review_score <= 2) / count(*) AS low_score_rate,
+       sum(o.days_to_deliver)::DOUBLE / nullif(count(o.days_to_deliver), 0) AS avg_days_to_deliver
+FROM clean_reviews r JOIN clean_orders o ON r.order_id = o.order_id GROUP BY 1"""
