@@ -25,6 +25,7 @@ from marketlake.session import new_work_dir
 from marketlake.streaming import jobs as ST
 from marketlake.sources.lake import Lake
 from marketlake.sources.raw import RawSource
+from marketlake.sources.staging import run_concurrently
 
 _REFRESHED: dict[tuple[str, str], LakeJobs] = {}
 
@@ -136,9 +137,9 @@ def load_warehouse(spark, raw_dir):
     """Stage and clean into a fresh store, build the calendar, then run the
     warehouse load; ``(table_name, row_count)``."""
     jobs = fresh_jobs(spark, raw_dir, "warehouse")
-    jobs.ingest()
-    for table in ("customers", "sellers", "orders", "order_items", "products"):
-        jobs.clean_job(table)
+    needed = ["customers", "sellers", "orders", "order_items", "products"]
+    jobs.ingest(tables=needed + ["categories"])
+    run_concurrently([lambda t=t: jobs.clean_job(t) for t in needed], jobs.parallelism)
     jobs.calendar_job()
     return jobs.load_warehouse()
 

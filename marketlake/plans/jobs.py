@@ -57,8 +57,9 @@ class LakeJobs:
     spark: SparkSession
     raw: RawSource
     lake: Lake
-    parallelism: int = 4
+    parallelism: int = 8
     _dashboard: DataFrame | None = field(default=None, repr=False)
+    _laid_out: DataFrame | None = field(default=None, repr=False)
 
     # ------------------------------------------------------------------ inputs
 
@@ -137,12 +138,19 @@ class LakeJobs:
 
     def load_warehouse(self) -> DataFrame:
         """Full refresh of the star: every check of the four tables runs before
-        any of them is replaced.  Returns ``(table_name, row_count)``."""
+        any of them is replaced.  Returns ``(table_name, row_count)``; the
+        counts are observed while the tables are written."""
         tables = self.build_warehouse()
         self._forget_dashboard()
-        run_concurrently([lambda n=n: self.lake.overwrite(W.conform(tables[n], n), "warehouse", n)
-                          for n in WAREHOUSE_TABLES[1:]], self.parallelism)
-        counts = [(name, self.warehouse(name).count()) for name in WAREHOUSE_TABLES]
+
+        def write(name: str) -> int:
+            seen = Observation()
+            df = W.conform(tables[name], name).observe(seen, F.count(F.lit(1)).alias("n"))
+            self.lake.overwrite(df, "warehouse", name)
+            return int(seen.get["n"])
+
+        written = run_concurrently([lambda n=n: write(n) for n in WAREHOUSE_TABLES[1:]], self.parallelism)
+        counts = [("dim_date", self.warehouse("dim_date").count())] + list(zip(WAREHOUSE_TABLES[1:], written))
         return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
     def layout_fact(self) -> DataFrame:
@@ -163,6 +171,7 @@ class LakeJobs:
         return self._dashboard
 
     def _forget_dashboard(self) -> None:
+        self._laid_out = None
         if self._dashboard is not None:
             self._dashboard.unpersist()
             self._dashboard = None
@@ -173,10 +182,15 @@ class LakeJobs:
                             self.warehouse("dim_customer"), self.warehouse("dim_seller"), purchased)
 
     def laid_out_fact(self) -> DataFrame:
-        """The month-partitioned fact, written by :meth:`layout_fact` on first use."""
-        if not self.lake.exists(self.spark, "warehouse", "fact_order_items_by_month"):
-            return self.layout_fact()
-        return self.warehouse("fact_order_items_by_month").select(*W.FACT_COLUMNS, "purchase_month")
+        """The month-partitioned fact, written by :meth:`layout_fact` on first
+        use.  The frame is kept, so its partition listing is made once."""
+        if self._laid_out is None:
+            if not self.lake.exists(self.spark, "warehouse", "fact_order_items_by_month"):
+                self._laid_out = self.layout_fact()
+            else:
+                self._laid_out = self.warehouse("fact_order_items_by_month").select(*W.FACT_COLUMNS,
+                                                                                     "purchase_month")
+        return self._laid_out
 
     def sliced_view(self, filters) -> DataFrame:
         """The sales view restricted by the sidebar filters.  A date range is

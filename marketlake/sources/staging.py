@@ -38,7 +38,7 @@ def read_staged(spark: SparkSession, lake: Lake, raw_table: str) -> DataFrame:
 
 def ingest_staging(spark: SparkSession, raw: RawSource, lake: Lake,
                    loaded_at: datetime | None = None,
-                   tables: list[str] | None = None, parallelism: int = 4) -> DataFrame:
+                   tables: list[str] | None = None, parallelism: int = 8) -> DataFrame:
     """Load the raw tables into staging, in manifest order.
 
     Each staging table is replaced, schema included.  A missing raw table
