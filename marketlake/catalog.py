@@ -1,10 +1,10 @@
 """Every job and report as a function of ``(spark, raw_dir)``.
 
 ``raw_dir`` is the folder holding the raw feed, one ``<table>.parquet`` per
-raw table.  Reports read a warehouse refreshed from that feed: the first call
-for a feed in a session runs the full refresh into a fresh folder below the
-checkpoint root, later calls in the same session reuse it, as reports read a
-stored warehouse.  Jobs that exist to write tables (staging load, warehouse
+raw table.  Reports read a warehouse loaded from that feed: the first call for
+a feed in a session stages, cleans and loads the star into a fresh folder
+below the checkpoint root, later calls in the same session reuse it, as
+reports read a stored warehouse.  Jobs that exist to write tables (staging load, warehouse
 load, full refresh) run into a fresh folder of their own every time.
 """
 
@@ -43,13 +43,26 @@ def fresh_jobs(spark: SparkSession, raw_dir: str, purpose: str) -> LakeJobs:
     return LakeJobs(spark, RawSource(raw_dir), Lake(new_work_dir(spark, purpose)))
 
 
+STAR_INPUTS = ["customers", "sellers", "orders", "order_items", "products"]
+
+
+def build_star(jobs: LakeJobs) -> LakeJobs:
+    """Stage and clean what the star needs, build the calendar and load the
+    warehouse (payments, reviews and geolocation are not involved)."""
+    jobs.ingest(tables=STAR_INPUTS + ["categories"])
+    run_concurrently([lambda t=t: jobs.clean_job(t) for t in STAR_INPUTS], jobs.parallelism)
+    jobs.calendar_job()
+    jobs.load_warehouse()
+    return jobs
+
+
 def refreshed(spark: SparkSession, raw_dir: str) -> LakeJobs:
-    """The jobs over a warehouse fully refreshed from ``raw_dir`` in this session."""
+    """The jobs over a warehouse loaded from ``raw_dir`` in this session (the
+    first call builds it)."""
     key = (spark.sparkContext.applicationId, raw_dir)
     jobs = _REFRESHED.get(key)
     if jobs is None:
-        jobs = fresh_jobs(spark, raw_dir, "lake")
-        jobs.refresh()
+        jobs = build_star(fresh_jobs(spark, raw_dir, "lake"))
         _REFRESHED[key] = jobs
     return jobs
 
@@ -137,9 +150,8 @@ def load_warehouse(spark, raw_dir):
     """Stage and clean into a fresh store, build the calendar, then run the
     warehouse load; ``(table_name, row_count)``."""
     jobs = fresh_jobs(spark, raw_dir, "warehouse")
-    needed = ["customers", "sellers", "orders", "order_items", "products"]
-    jobs.ingest(tables=needed + ["categories"])
-    run_concurrently([lambda t=t: jobs.clean_job(t) for t in needed], jobs.parallelism)
+    jobs.ingest(tables=STAR_INPUTS + ["categories"])
+    run_concurrently([lambda t=t: jobs.clean_job(t) for t in STAR_INPUTS], jobs.parallelism)
     jobs.calendar_job()
     return jobs.load_warehouse()
 
@@ -426,5 +438,4 @@ def approx_product_imputation(spark, raw_dir):
 
 def review_delivery_impact(spark, raw_dir):
     """Review scores by the delivery outcome of the reviewed order."""
-    jobs = refreshed(spark, raw_dir)
-    return R.review_delivery_impact(jobs.clean("reviews"), jobs.clean("orders"))
+    return R.review_delivery_impact(clean_job(spark, raw_dir, "reviews"), refreshed(spark, raw_dir).clean("orders"))
