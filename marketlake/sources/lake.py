@@ -1,49 +1,87 @@
 """The table store: three layers (staging, clean, warehouse) of Parquet tables
-under one root folder."""
+under one root folder.
+
+Each write of a table goes to a new version folder, and only after the write
+has fully succeeded is the version committed by creating an empty marker
+file.  Readers use the latest committed version.  Replacing a table is
+therefore atomic -- a stopped write is never read -- and nothing is ever
+deleted: earlier versions stay until a retention job the operator runs
+removes them.
+"""
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 LAYERS = ("staging", "clean", "warehouse")
+COMMITS = "_commits"
 
 
 class IncompleteTableError(FileNotFoundError):
-    """A stored table is missing or its last write stopped part-way."""
+    """A stored table has no committed version."""
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def new_version() -> str:
+    """A version name that sorts after every earlier one."""
+    return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def commit_marker(spark: SparkSession, folder: str, name: str) -> None:
+    """Create the empty marker ``<folder>/_commits/<name>``."""
+    fs, path = _fs(spark, f"{folder}/{COMMITS}/{name}")
+    fs.create(path, False).close()
+
+
+def committed(spark: SparkSession, folder: str) -> list[str]:
+    """Names committed under ``folder``, in commit order."""
+    fs, path = _fs(spark, f"{folder}/{COMMITS}")
+    if not fs.exists(path):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(path))
 
 
 @dataclass(frozen=True)
 class Lake:
-    """Parquet tables at ``<root>/<layer>/<table>``."""
+    """Versioned Parquet tables at ``<root>/<layer>/<table>/<version>``."""
 
     root: str
 
-    def path(self, layer: str, table: str) -> str:
+    def table_dir(self, layer: str, table: str) -> str:
         if layer not in LAYERS:
             raise ValueError(f"unknown layer {layer!r}")
         return f"{self.root.rstrip('/')}/{layer}/{table}"
 
+    def path(self, spark: SparkSession, layer: str, table: str) -> str:
+        """Folder of the latest committed version."""
+        versions = committed(spark, self.table_dir(layer, table))
+        if not versions:
+            raise IncompleteTableError(f"{layer}.{table} has no committed version")
+        return f"{self.table_dir(layer, table)}/{versions[-1]}"
+
     def exists(self, spark: SparkSession, layer: str, table: str) -> bool:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(layer, table) + "/_SUCCESS")
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        return bool(committed(spark, self.table_dir(layer, table)))
 
     def read(self, spark: SparkSession, layer: str, table: str) -> DataFrame:
-        """Read a table; a table whose last write did not finish (no success
-        marker) is refused rather than read partially."""
-        if not self.exists(spark, layer, table):
-            raise IncompleteTableError(f"{layer}.{table} is missing or was not completely written")
-        return spark.read.parquet(self.path(layer, table))
+        return spark.read.parquet(self.path(spark, layer, table))
 
     def overwrite(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None,
                   options: dict[str, str] | None = None) -> None:
-        """Replace a table, schema included."""
-        writer = df.write.mode("overwrite")
+        """Replace a table, schema included: write a new version, then commit it."""
+        version = new_version()
+        writer = df.write.mode("errorifexists")
         for k, v in (options or {}).items():
             writer = writer.option(k, v)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, table))
+        writer.parquet(f"{self.table_dir(layer, table)}/{version}")
+        commit_marker(df.sparkSession, self.table_dir(layer, table), version)

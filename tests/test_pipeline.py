@@ -230,3 +230,16 @@ def test_refresh_after_a_stop_repairs_the_store(spark, refreshed, tmp_root):
         a = jobs.lake.read(spark, layer, table).drop("_loaded_at")
         b = stopped.lake.read(spark, layer, table).drop("_loaded_at")
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_table_versions_replace_atomically(spark, tmp_root):
+    lake = Lake(os.path.join(tmp_root, "store"))
+    assert not lake.exists(spark, "clean", "t")
+    lake.overwrite(spark.range(3), "clean", "t")
+    first = lake.path(spark, "clean", "t")
+    lake.overwrite(spark.range(5), "clean", "t")
+    assert lake.read(spark, "clean", "t").count() == 5
+    assert lake.path(spark, "clean", "t") != first and os.path.isdir(first)
+    # A version written without its commit marker (a stopped write) is never read.
+    spark.range(7).write.parquet(os.path.join(lake.table_dir("clean", "t"), "vz-uncommitted"))
+    assert lake.read(spark, "clean", "t").count() == 5
