@@ -58,6 +58,7 @@ class LakeJobs:
     raw: RawSource
     lake: Lake
     parallelism: int = 8
+    cache_budget_bytes: int = 8 << 30
     _dashboard: DataFrame | None = field(default=None, repr=False)
     _laid_out: DataFrame | None = field(default=None, repr=False)
 
@@ -163,17 +164,24 @@ class LakeJobs:
         return back.select(*W.FACT_COLUMNS, "purchase_month")
 
     def dashboard_view(self) -> DataFrame:
-        """The sales view persisted once (memory, spilling to disk) for the
-        many reports that read it in one session, as a dashboard caches its
-        input.  Lost blocks are recomputed from the stored tables."""
+        """The sales view for the many reports of one session.  When the stored
+        fact is at most ``cache_budget_bytes`` the view is persisted once
+        (memory, spilling to disk), as a dashboard caches its input; lost
+        blocks are recomputed from the stored tables.  A larger fact is not
+        cached: each report then runs the star join, with its filters and
+        column pruning pushed into the scans."""
         if self._dashboard is None:
-            self._dashboard = self.sales_view().persist(StorageLevel.MEMORY_AND_DISK)
+            view = self.sales_view()
+            if self.lake.size_bytes(self.spark, "warehouse", "fact_order_items") <= self.cache_budget_bytes:
+                view = view.persist(StorageLevel.MEMORY_AND_DISK)
+            self._dashboard = view
         return self._dashboard
 
     def _forget_dashboard(self) -> None:
         self._laid_out = None
         if self._dashboard is not None:
-            self._dashboard.unpersist()
+            if self._dashboard.is_cached:
+                self._dashboard.unpersist()
             self._dashboard = None
 
     def sales_view(self, fact: DataFrame | None = None, purchased=None) -> DataFrame:

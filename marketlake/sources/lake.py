@@ -71,6 +71,11 @@ class Lake:
     def exists(self, spark: SparkSession, layer: str, table: str) -> bool:
         return bool(committed(spark, self.table_dir(layer, table)))
 
+    def size_bytes(self, spark: SparkSession, layer: str, table: str) -> int:
+        """Bytes on disk of the current version (a metadata call, no scan)."""
+        fs, path = _fs(spark, self.path(spark, layer, table))
+        return int(fs.getContentSummary(path).getLength())
+
     def read(self, spark: SparkSession, layer: str, table: str) -> DataFrame:
         return spark.read.parquet(self.path(spark, layer, table))
 
