@@ -157,9 +157,13 @@ class LakeJobs:
     def layout_fact(self) -> DataFrame:
         """Write the fact partitioned by purchase month (see
         :func:`marketlake.plans.warehouse.layout_fact`) and read it back."""
-        arranged = W.layout_fact(self.warehouse("fact_order_items"))
+        fact = self.warehouse("fact_order_items")
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        arranged = W.layout_fact(fact, parts)
+        # Each range partition writes about rows / parts rows, split over the months it spans.
+        rows_per_file = -(-fact.count() // parts)
         self.lake.overwrite(arranged, "warehouse", "fact_order_items_by_month", partition_by=["purchase_month"],
-                            options=W.layout_write_options())
+                            options=W.layout_write_options(rows_per_file))
         back = self.warehouse("fact_order_items_by_month")
         return back.select(*W.FACT_COLUMNS, "purchase_month")
 

@@ -252,10 +252,16 @@ def with_purchase_month(fact: DataFrame) -> DataFrame:
 LAYOUT_BLOOM_COLUMNS = ["order_id", "customer_key", "product_key", "seller_key"]
 
 
-def layout_write_options() -> dict[str, str]:
+def layout_write_options(rows_per_file: int) -> dict[str, str]:
     """Parquet options for the fact layout: bloom filters on the lookup keys
-    so a selective key filter skips row groups that cannot match."""
-    opts = {"parquet.bloom.filter.enabled#" + c: "true" for c in LAYOUT_BLOOM_COLUMNS}
+    so a selective key filter skips row groups that cannot match, each sized
+    for the distinct keys a file can hold (at most its rows) rather than the
+    1 MB default per column and file."""
+    ndv = str(max(1000, rows_per_file))
+    opts = {}
+    for c in LAYOUT_BLOOM_COLUMNS:
+        opts["parquet.bloom.filter.enabled#" + c] = "true"
+        opts["parquet.bloom.filter.expected.ndv#" + c] = ndv
     opts["parquet.block.size"] = str(64 * 1024 * 1024)
     return opts
 
