@@ -61,6 +61,7 @@ class LakeJobs:
     cache_budget_bytes: int = 8 << 30
     _dashboard: DataFrame | None = field(default=None, repr=False)
     _laid_out: DataFrame | None = field(default=None, repr=False)
+    _frames: dict = field(default_factory=dict, repr=False)
 
     # ------------------------------------------------------------------ inputs
 
@@ -76,7 +77,11 @@ class LakeJobs:
         return self.lake.read(self.spark, "clean", table)
 
     def warehouse(self, table: str) -> DataFrame:
-        return self.lake.read(self.spark, "warehouse", table)
+        """A stored warehouse table.  The frame (and so its file listing) is
+        kept until a load replaces the table."""
+        if table not in self._frames:
+            self._frames[table] = self.lake.read(self.spark, "warehouse", table)
+        return self._frames[table]
 
     # ------------------------------------------------------------------ jobs
 
@@ -112,6 +117,7 @@ class LakeJobs:
         if rows == 0:
             raise ValidationError("dim_date would be empty")
         self.lake.overwrite(cal, "warehouse", "dim_date")
+        self._frames.pop("dim_date", None)
         return rows
 
     def build_warehouse(self) -> dict[str, DataFrame]:
@@ -164,6 +170,7 @@ class LakeJobs:
         rows_per_file = -(-fact.count() // parts)
         self.lake.overwrite(arranged, "warehouse", "fact_order_items_by_month", partition_by=["purchase_month"],
                             options=W.layout_write_options(rows_per_file))
+        self._frames.pop("fact_order_items_by_month", None)
         back = self.warehouse("fact_order_items_by_month")
         return back.select(*W.FACT_COLUMNS, "purchase_month")
 
@@ -183,6 +190,7 @@ class LakeJobs:
 
     def _forget_dashboard(self) -> None:
         self._laid_out = None
+        self._frames.clear()
         if self._dashboard is not None:
             if self._dashboard.is_cached:
                 self._dashboard.unpersist()
