@@ -169,3 +169,11 @@ def _correlation_sql():
 
 
 PROFILE_CORRELATION_SQL = _correlation_sql()
+
+PROFILE_STAGING_SQL = f"""
+WITH m AS ({PROFILE_MISSING_SQL}), c AS ({PROFILE_CARDINALITY_SQL}), d AS ({PROFILE_DUPLICATES_SQL}),
+t AS ({_union([f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{d}' AS data_type" for t in RAW_TABLES
+               for c, d in _cols(t)])})
+SELECT t.table_name, t.column_name, t.data_type, m.row_count, m.null_count, m.null_share, c.distinct_count,
+       d.duplicate_rows
+FROM t JOIN m USING (table_name, column_name) JOIN c USING (table_name, column_name) JOIN d USING (table_name)"""

@@ -126,3 +126,22 @@ UNION ALL SELECT 'purchase_date_key', 'dim_date',
 UNION ALL SELECT 'delivery_date_key', 'dim_date',
        count(*) FILTER (WHERE delivery_date_key IS NOT NULL AND delivery_date_key NOT IN (SELECT date_key FROM dim_date)),
        count(*) FILTER (WHERE delivery_date_key IS NULL) FROM fact_base"""
+
+
+# Row counts of the staging, clean and warehouse tables a refresh writes.
+_STAGING = [("customers", "raw_customers"), ("geolocation", "raw_geolocation"), ("order_items", "raw_order_items"),
+            ("payments", "raw_payments"), ("reviews", "raw_reviews"), ("orders", "raw_orders"),
+            ("products", "raw_products"), ("sellers", "raw_sellers"), ("categories", "raw_categories")]
+_CLEAN = ["customers", "sellers", "orders", "order_items", "payments", "products", "reviews"]
+_WAREHOUSE = ["dim_date", "dim_customer", "dim_product", "dim_seller", "fact_order_items"]
+
+INGEST_STAGING_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {raw}" for name, raw in _STAGING)
+
+LOAD_WAREHOUSE_SQL = f"{WITH_STAR} " + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in _WAREHOUSE)
+
+END_TO_END_REFRESH_SQL = f"{WITH_STAR} " + " UNION ALL ".join(
+    [f"SELECT 'staging' AS layer, '{name}' AS table_name, count(*) AS row_count FROM {raw}" for name, raw in _STAGING]
+    + [f"SELECT 'clean', '{t}', count(*) FROM clean_{t}" for t in _CLEAN]
+    + [f"SELECT 'warehouse', '{t}', count(*) FROM {t}" for t in _WAREHOUSE])
