@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.time import date_key, day_name, iso_weekday, month_name
 from marketlake.operators.keys import dense_key
-from marketlake.operators.validate import Rule, ValidationError, gate, non_negative, not_null, positive, unique, violations
+from marketlake.operators.validate import non_negative, not_null, positive, unique, violations
 
 CALENDAR_START = date(2016, 1, 1)
 CALENDAR_END = date(2026, 12, 31)
@@ -308,6 +308,6 @@ def sales_view(fact: DataFrame, calendar: DataFrame, products: DataFrame, custom
 
 
 __all__ = [
-    "Rule", "ValidationError", "gate", "dim_date", "calendar_span", "dim_customer", "dim_seller", "dim_product",
-    "fact_order_items", "fact_violations", "orphan_keys", "layout_fact", "sales_view",
+    "dim_date", "calendar_span", "dim_customer", "dim_seller", "dim_product", "fact_order_items",
+    "fact_violations", "orphan_keys", "layout_fact", "sales_view", "conform",
 ]
