@@ -121,3 +121,31 @@ def test_grouped_quantiles_match_per_group_interpolation(spark):
         n, qs = got[key]
         assert n == len(part)
         assert np.allclose(qs, np.quantile(part["v"], probs, method="linear"))
+
+
+def test_keep_first_with_a_key_holding_a_third_of_the_rows(spark):
+    # Made-up rows: key "hot" holds a third of them, spread over many partitions.
+    rows = [("hot" if i % 3 == 0 else f"k{i}", 10_000 - i, i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, pos int, v int").repartition(16)
+    got = {r["k"]: r["v"] for r in keep_first(df, ["k"], ["pos"]).collect()}
+    assert len(got) == 1 + 2000
+    assert got["hot"] == max(i for i in range(3000) if i % 3 == 0)
+
+
+def test_reports_do_not_depend_on_the_partitioning(spark, data_dir):
+    import os
+
+    from marketlake import catalog
+    from marketlake.plans import reports as R
+
+    view = catalog.refreshed(spark, os.path.join(data_dir, "sf0.001")).sales_view()
+    before = sorted(map(tuple, R.monthly_revenue(view).collect()))
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = sorted(map(tuple, R.monthly_revenue(view.repartition(1)).collect()))
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = sorted(map(tuple, R.monthly_revenue(view.repartition(13)).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert before == one == many
