@@ -92,21 +92,23 @@ class LakeJobs:
 
     def clean_job(self, table: str, median: str = "exact") -> int:
         """Clean one staging table, validate it and replace the clean table.
-        Returns the number of rows written."""
+        Returns the number of rows in the new table."""
         inputs = {table: self.staging(table)}
         if table == "products":
             inputs["categories"] = self.staging("categories")
             fanout = C.translation_fanout(inputs["categories"]).collect()
             if fanout:
                 raise ValidationError(f"translation lookup repeats names: {[tuple(r) for r in fanout]}")
-        df = clean_frame(table, inputs, median).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            check_types(df, table)
-            gate(violations(df, table, C.RULES[table]))
-            written = Observation()
-            self.lake.overwrite(df.observe(written, F.count(F.lit(1)).alias("n")), "clean", table)
-        finally:
-            df.unpersist()
+        df = clean_frame(table, inputs, median)
+        check_types(df, table)
+        # The rows are computed and written once, as a version readers do not
+        # see; the rules are checked on the written files (only the columns
+        # each rule needs are read) and the version is committed only if every
+        # rule passes.  A failed check leaves the table as it was.
+        written = Observation()
+        version, folder = self.lake.write_version(df.observe(written, F.count(F.lit(1)).alias("n")), "clean", table)
+        gate(violations(self.spark.read.parquet(folder), table, C.RULES[table]))
+        self.lake.commit(self.spark, "clean", table, version)
         return int(written.get["n"])
 
     def calendar_job(self) -> int:

@@ -79,14 +79,26 @@ class Lake:
     def read(self, spark: SparkSession, layer: str, table: str) -> DataFrame:
         return spark.read.parquet(self.path(spark, layer, table))
 
-    def overwrite(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None,
-                  options: dict[str, str] | None = None) -> None:
-        """Replace a table, schema included: write a new version, then commit it."""
+    def write_version(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None,
+                      options: dict[str, str] | None = None) -> tuple[str, str]:
+        """Write a new, not yet committed version; returns (version, folder).
+        Readers do not see it until :meth:`commit`."""
         version = new_version()
+        folder = f"{self.table_dir(layer, table)}/{version}"
         writer = df.write.mode("errorifexists")
         for k, v in (options or {}).items():
             writer = writer.option(k, v)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.table_dir(layer, table)}/{version}")
-        commit_marker(df.sparkSession, self.table_dir(layer, table), version)
+        writer.parquet(folder)
+        return version, folder
+
+    def commit(self, spark: SparkSession, layer: str, table: str, version: str) -> None:
+        """Make a written version the table's current one."""
+        commit_marker(spark, self.table_dir(layer, table), version)
+
+    def overwrite(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None,
+                  options: dict[str, str] | None = None) -> None:
+        """Replace a table, schema included: write a new version, then commit it."""
+        version, _ = self.write_version(df, layer, table, partition_by, options)
+        self.commit(df.sparkSession, layer, table, version)
