@@ -274,3 +274,15 @@ def review_delivery_impact(reviews: DataFrame, orders: DataFrame) -> DataFrame:
                  mean(F.col("review_score")).alias("avg_review_score"),
                  rate(F.col("review_score") <= 2).alias("low_score_rate"),
                  mean(F.col("days_to_deliver")).alias("avg_days_to_deliver")))
+
+
+class EmptySliceError(ValueError):
+    """The chosen filters select no sales rows."""
+
+
+def require_rows(sliced: DataFrame) -> DataFrame:
+    """Stop when a slice is empty, as the dashboard does before drawing its
+    reports; one ``isEmpty`` probe reads at most one row."""
+    if sliced.isEmpty():
+        raise EmptySliceError("no sales match the chosen filters")
+    return sliced

@@ -243,3 +243,16 @@ def test_table_versions_replace_atomically(spark, tmp_root):
     # A version written without its commit marker (a stopped write) is never read.
     spark.range(7).write.parquet(os.path.join(lake.table_dir("clean", "t"), "vz-uncommitted"))
     assert lake.read(spark, "clean", "t").count() == 5
+
+
+def test_an_empty_slice_is_reported(refreshed):
+    from datetime import date
+
+    jobs, _ = refreshed
+    view = jobs.sales_view()
+    assert R.require_rows(R.sales_slice(view, R.SalesFilters(customer_states=["SP"]))).count() == 4
+    with pytest.raises(R.EmptySliceError):
+        R.require_rows(R.sales_slice(view, R.SalesFilters(start=date(2030, 1, 1), end=date(2030, 12, 31))))
+    k = R.executive_kpis(R.sales_slice(view, R.SalesFilters(seller_states=["XX"]))).first()
+    assert k["total_orders"] == 0 and k["avg_order_value"] == 0.0 and k["on_time_rate"] == 0.0
+    assert k["avg_days_to_deliver"] is None
