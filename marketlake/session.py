@@ -7,6 +7,9 @@ which must be a shared file system path on a cluster.
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,28 +56,13 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the Python workers, once per
-    application, as ``--py-files`` would: the package is zipped into a folder
-    below the checkpoint root and added to the context.  Needed before any
-    pandas UDF or grouped-map function defined here runs."""
-    import os
-    import zipfile
-
+    """Make this package importable in the Python workers, once per application,
+    as ``--py-files`` does.  The archive is written on the driver, which serves
+    it to every executor, so the checkpoint folder's file system doesn't matter."""
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = new_work_dir(spark, "pyfiles")
-    local = out_dir[len("file:"):] if out_dir.startswith("file:") else out_dir
-    if "://" in local:
-        raise RuntimeError("ship the package with --py-files when the checkpoint root is not a local path")
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "marketlake.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.join("marketlake", os.path.relpath(full, pkg_dir)))
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(), "marketlake"), "zip", os.path.dirname(package), os.path.basename(package))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
