@@ -20,7 +20,7 @@ from marketlake.llm.rows import ROW, stored, with_row
 
 GOLDEN = (math.sqrt(5) - 1) / 2
 BLOCK_WORDS = 4096
-_CELLS, _CHUNK = 4096, 1 << 16
+_CELLS, _CHUNK = 4096, 1 << 12
 
 
 def _sources(sized: DataFrame, weights: list[int], repeats: int) -> DataFrame:
