@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from marketlake.llm.rows import ROW, map_rows, stored, type_of, with_row
 
 LENGTH, ANCHOR = 200, 64
-POOL_BYTES = 1 << 20
+POOL_BYTES = 1 << 18
 _END = 0xFF  # no byte of UTF-8
 
 
@@ -39,11 +39,11 @@ def _intervals(order: np.ndarray, border: np.ndarray, before: np.ndarray, length
     ``before`` has the byte in front of each suffix."""
     n = len(order)
     valued = np.append(border, True)
-    by_byte = np.argsort(before, kind="stable")
-    moved = np.empty(n, np.int64)  # where the suffix one byte longer stands
+    by_byte = np.argsort(before, kind="stable").astype(np.int32)
+    moved = np.empty(n, np.int32)  # where the suffix one byte longer stands
     moved[by_byte] = np.arange(n)
     same = before[by_byte[1:]] == before[by_byte[:-1]]
-    following, previous = np.full(n, n), np.full(n, -1)
+    following, previous = np.full(n, n, np.int32), np.full(n, -1, np.int32)
     following[by_byte[:-1][same]] = by_byte[1:][same]
     previous[by_byte[1:][same]] = by_byte[:-1][same]
     starts = np.flatnonzero(border)
@@ -116,9 +116,9 @@ def stretches(text: bytes, length: int, anchor: int) -> Iterator[tuple[int, int,
     width = 1
     while width < anchor:  # hashes of strings twice as long, from their halves
         step = min(width, anchor - width)
-        hashed = (hashed[:-step] ^ hashed[:-step] >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) + hashed[step:] * np.uint64(0x94D049BB133111EB)
+        hashed = hashed[:-step] + hashed[step:] * np.uint64(0xBF58476D1CE4E5B9 + 2 * width)
         width += step
-    hashed ^= hashed >> np.uint64(32)
+    hashed = (hashed ^ hashed >> np.uint64(32)) * np.uint64(0x94D049BB133111EB)
     least, width, span = hashed, 1, length - anchor + 1
     while width < span:
         step = min(width, span - width)
@@ -190,7 +190,7 @@ def _search(source: DataFrame, length: int, anchors: tuple[int, ...]) -> tuple[D
                     else:
                         variants[key, content] = [copies, body]
                         size += len(body) + 200
-            if size > 32 * POOL_BYTES:
+            if size > 128 * POOL_BYTES:
                 yield from (("variant", None, *names, None, *held, None) for names, held in variants.items())
                 variants, size = {}, 0
         yield from (("variant", None, *names, None, *held, None) for names, held in variants.items())
@@ -216,7 +216,7 @@ def _search(source: DataFrame, length: int, anchors: tuple[int, ...]) -> tuple[D
     variants = found.where("kind = 'variant'").select("key", "content", "copies", "body")
     if len(anchors) > 1:
         # Many different stretches around one frequent string: file their windows anew, under longer strings.
-        large = stored(variants.groupBy("key").agg(F.sum(F.length("body").cast("bigint")).alias("n")).where(F.col("n") > 16 * POOL_BYTES).select("key"), "large")
+        large = stored(variants.groupBy("key").agg(F.sum(F.length("body").cast("bigint")).alias("n")).where(F.col("n") > 64 * POOL_BYTES).select("key"), "large")
         more = None if large.isEmpty() else stored(variants.join(large, "key", "left_semi"), "large")
         if more is not None:
             variants = variants.join(large, "key", "left_anti")
