@@ -173,7 +173,7 @@ def extract_text(pages: DataFrame, id_column: str = "page_id") -> DataFrame:
     only hashes of their lines travel for the comparison.  Pages without a URL
     are compared with each other.  ``pages`` must be read from files."""
     source = with_row(pages.select(F.col(id_column).alias("id"), "url", "html"))
-    outlines = map_rows(source.select(ROW, "url", "html"), _outlines, {ROW: "bigint", "host": "string", "path": "string", "lines": "binary"})
+    outlines = stored(map_rows(source.select(ROW, "url", "html"), _outlines, {ROW: "bigint", "host": "string", "path": "string", "lines": "binary"}), "outlines")
     placed = stored(dense_key(outlines, ["host", "path", ROW], "place"), "outlines")
 
     def beside(step: int, name: str) -> DataFrame:
