@@ -28,7 +28,8 @@ LETTERS, CONTEXT = 27, 3  # a to z and the border between words
 #: Signs that look like letters.
 LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 SUBSTITUTE_COST, REPEAT_COST, DROP_COST = 1.0, 0.5, 3.0
-SAMPLE_ROWS, MOST_WORDS, LEAST_DOCUMENTS = 20_000, 400, 5
+SAMPLE_ROWS, MOST_WORDS, LEAST_DOCUMENTS = 12_000, 400, 5
+BEGINNINGS = (5, 7)  # letters of a word's beginning that are looked at as well, for inflected forms
 THRESHOLD = 0.7
 
 _TOKEN = re.compile(r"[\w@$!|+]+")
@@ -119,17 +120,20 @@ class _Spellings(dict):
             self.clear()
         disguised = len(token) <= _LONGEST and (not token.isalpha() or _STRETCHED.search(token)) and any(map(str.isalpha, token))
         words = restore(token, self.model).split() if disguised else [token]
-        self[token] = found = tuple(word for word in words if self.known is None or word in self.known)
+        self[token] = found = self._known(words)
         return found
 
+    def _known(self, words: list[str]) -> tuple[str, ...]:
+        forms = (form for word in words for form in (word, *(f"{word[:n]}*" for n in BEGINNINGS if len(word) > n)))
+        return tuple(form for form in forms if self.known is None or form in self.known)
+
     def words(self, text: str) -> Iterator[str]:
-        """The known words of a text, disguised ones restored."""
+        """The known words and beginnings of words in a text, disguised ones restored."""
         text = text.lower()
         for token in _TOKEN.findall(text):
             yield from self[token]
         for spread in _SPREAD.finditer(text):
-            found = restore(spread[0], self.model).split()
-            yield from (word for word in found if self.known is None or word in self.known)
+            yield from self._known(restore(spread[0], self.model).split())
 
 
 class Model(NamedTuple):
