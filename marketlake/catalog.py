@@ -46,13 +46,18 @@ def fresh_jobs(spark: SparkSession, raw_dir: str, purpose: str) -> LakeJobs:
 STAR_INPUTS = ["customers", "sellers", "orders", "order_items", "products"]
 
 
-def build_star(jobs: LakeJobs) -> LakeJobs:
-    """Stage and clean what the star needs, build the calendar and load the
-    warehouse (payments, reviews and geolocation are not involved)."""
+def prepare_star(jobs: LakeJobs) -> LakeJobs:
+    """Stage and clean what the star needs and build the calendar (payments,
+    reviews and geolocation are not involved)."""
     jobs.ingest(tables=STAR_INPUTS + ["categories"])
     run_concurrently([lambda t=t: jobs.clean_job(t) for t in STAR_INPUTS], jobs.parallelism)
     jobs.calendar_job()
-    jobs.load_warehouse()
+    return jobs
+
+
+def build_star(jobs: LakeJobs) -> LakeJobs:
+    """Prepare the star's inputs and load the warehouse."""
+    prepare_star(jobs).load_warehouse()
     return jobs
 
 
@@ -347,9 +352,9 @@ def raw_key_duplicates(spark, raw_dir):
 
 def orphan_fact_keys(spark, raw_dir):
     """Foreign keys of the fact rows as the fact job computes them (before its
-    checks) against the stored dimensions."""
-    jobs = refreshed(spark, raw_dir)
-    customers, products, sellers = (jobs.warehouse(t) for t in ("dim_customer", "dim_product", "dim_seller"))
+    checks, which orphans would stop) against the dimensions."""
+    jobs = prepare_star(fresh_jobs(spark, raw_dir, "orphans"))
+    customers, products, sellers = W.dim_customer(jobs.clean("customers")), W.dim_product(jobs.clean("products")), W.dim_seller(jobs.clean("sellers"))
     fact = W.fact_rows(jobs.clean("order_items"), jobs.clean("orders"), customers, products, sellers)
     return W.orphan_keys(fact, customers, products, sellers, jobs.warehouse("dim_date"))
 

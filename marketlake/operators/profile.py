@@ -263,7 +263,7 @@ def correlations(df: DataFrame, table: str) -> DataFrame:
         both = ~missing(a, ta) & ~missing(b, tb)
         x = F.when(both, F.col(a).cast("double"))
         y = F.when(both, F.col(b).cast("double"))
-        exprs += [F.count_if(both).alias(f"pair_rows__{i}"), F.corr(x, y).alias(f"_corr__{i}")]
+        exprs += [F.count_if(both).alias(f"pair_rows__{i}"), F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y)).alias(f"_corr__{i}")]
     agg = df.agg(*exprs)
     parts = []
     for i, ((a, _), (b, _)) in enumerate(pairs):

@@ -121,15 +121,16 @@ def ab_test_readout(purchases: DataFrame, variant: Column | None = None) -> Data
     se_a = F.lit(v_a / n_a if (v_a is not None and n_a) else None).cast("double")
     se_b = F.col("var_value") / F.col("customers")
     se = se_a + se_b
-    t = (F.col("mean_value") - F.lit(m_a).cast("double")) / F.sqrt(se)
-    dof = (se * se) / ((se_a * se_a) / F.lit(n_a - 1 if n_a else None).cast("double")
-                       + (se_b * se_b) / (F.col("customers") - 1))
+    # Without spread in either variant, or with one customer, there is no test: NULL.
+    t = F.try_divide(F.col("mean_value") - F.lit(m_a).cast("double"), F.sqrt(se))
+    dof = F.try_divide(se * se, F.try_divide(se_a * se_a, F.lit(n_a - 1 if n_a else None).cast("double"))
+                       + F.try_divide(se_b * se_b, F.col("customers") - 1))
     out = stats.withColumns({
-        "lift": F.when(is_b, F.col("mean_value") / F.lit(m_a).cast("double") - 1),
+        "lift": F.when(is_b, F.try_divide("mean_value", F.lit(m_a).cast("double")) - 1),
         "t_stat": F.when(is_b, t),
         "dof": F.when(is_b, dof),
     })
-    return out.withColumn("p_value", F.when(is_b, t_two_sided_p_udf(F.col("t_stat"), F.col("dof")))).select(
+    return out.withColumn("p_value", F.when(is_b & F.col("t_stat").isNotNull(), t_two_sided_p_udf(F.col("t_stat"), F.col("dof")))).select(
         "variant", "customers", "mean_value", "var_value", "lift", "t_stat", "dof", "p_value")
 
 

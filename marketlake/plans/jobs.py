@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +57,6 @@ class LakeJobs:
     raw: RawSource
     lake: Lake
     parallelism: int = 8
-    cache_budget_bytes: int = 8 << 30
     _dashboard: DataFrame | None = field(default=None, repr=False)
     _laid_out: DataFrame | None = field(default=None, repr=False)
     _frames: dict = field(default_factory=dict, repr=False)
@@ -159,6 +157,7 @@ class LakeJobs:
             return int(seen.get["n"])
 
         written = run_concurrently([lambda n=n: write(n) for n in WAREHOUSE_TABLES[1:]], self.parallelism)
+        self.layout_fact()  # date slices read it, so it belongs to the load
         counts = [("dim_date", self.warehouse("dim_date").count())] + list(zip(WAREHOUSE_TABLES[1:], written))
         return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
@@ -177,26 +176,16 @@ class LakeJobs:
         return back.select(*W.FACT_COLUMNS, "purchase_month")
 
     def dashboard_view(self) -> DataFrame:
-        """The sales view for the many reports of one session.  When the stored
-        fact is at most ``cache_budget_bytes`` the view is persisted once
-        (memory, spilling to disk), as a dashboard caches its input; lost
-        blocks are recomputed from the stored tables.  A larger fact is not
-        cached: each report then runs the star join, with its filters and
-        column pruning pushed into the scans."""
+        """The sales view for the reports of one session: the star join, into
+        whose scans each report's filters and columns are pushed."""
         if self._dashboard is None:
-            view = self.sales_view()
-            if self.lake.size_bytes(self.spark, "warehouse", "fact_order_items") <= self.cache_budget_bytes:
-                view = view.persist(StorageLevel.MEMORY_AND_DISK)
-            self._dashboard = view
+            self._dashboard = self.sales_view()
         return self._dashboard
 
     def _forget_dashboard(self) -> None:
         self._laid_out = None
         self._frames.clear()
-        if self._dashboard is not None:
-            if self._dashboard.is_cached:
-                self._dashboard.unpersist()
-            self._dashboard = None
+        self._dashboard = None
 
     def sales_view(self, fact: DataFrame | None = None, purchased=None) -> DataFrame:
         return W.sales_view(fact if fact is not None else self.warehouse("fact_order_items"),

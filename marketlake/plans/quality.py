@@ -52,7 +52,8 @@ def cleaning_audit(spark: SparkSession, staged: Mapping[str, DataFrame], clean:
             tagged = raw.withColumn(C.REJECT, F.lit(None).cast("string"))
         by_reason = {r[0]: r[1] for r in tagged.groupBy(C.REJECT).count().collect()}
         rows_in = sum(by_reason.values())
-        rows_out = clean[table].count()
+        # A repeated translation multiplies products, which are one row per id.
+        rows_out = clean[table].select("product_id").distinct().count() if table == "products" else clean[table].count()
         passed = by_reason.get(None, 0)
         steps = [("rows_in", rows_in)]
         for step in C.AUDIT_STEPS[table]:

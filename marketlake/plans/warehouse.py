@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.time import date_key, day_name, iso_weekday, month_name
@@ -157,18 +157,15 @@ class FactBuild:
 
 
 def fact_rows(clean_items: DataFrame, clean_orders: DataFrame, customers: DataFrame, products: DataFrame,
-              sellers: DataFrame, observe_joined: Observation | None = None) -> DataFrame:
+              sellers: DataFrame) -> DataFrame:
     """The fact before row keys: items joined to their orders, then the three
     surrogate-key lookups.  Orphan items and itemless orders drop out; every
-    order status stays.  ``observe_joined`` counts the rows of the join,
-    before the lookups, in the same pass."""
+    order status stays."""
     orders = clean_orders.select("order_id", "customer_id", "order_purchase_timestamp",
                                  "order_delivered_customer_date", "days_to_deliver", "delivered_on_time",
                                  "has_timeline_issue")
     joined = clean_items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value",
                                 "total_item_value").join(orders, "order_id", "inner")
-    if observe_joined is not None:
-        joined = joined.observe(observe_joined, F.count(F.lit(1)).alias("n"))
     looked_up = (joined
                  .join(customers.select("customer_id", "customer_key"), "customer_id", "left")
                  .join(products.select("product_id", "product_key"), "product_id", "left")
@@ -187,15 +184,15 @@ def fact_rows(clean_items: DataFrame, clean_orders: DataFrame, customers: DataFr
 
 def fact_order_items(clean_items: DataFrame, clean_orders: DataFrame, customers: DataFrame, products: DataFrame,
                      sellers: DataFrame) -> FactBuild:
-    """Build the fact with ``order_item_sk`` 1..N.  The key step checkpoints
-    the rows; the counts before and after the key lookups are observed in
-    that same pass."""
-    before, after = Observation(), Observation()
-    looked_up = fact_rows(clean_items, clean_orders, customers, products, sellers, observe_joined=before)
-    counted = looked_up.observe(after, F.count(F.lit(1)).alias("n"))
+    """Build the fact with ``order_item_sk`` 1..N.  The key step stores the
+    rows.  The rows after the key lookups are counted there and compared with
+    the items that have an order; counts observed while a plan runs would
+    depend on how often its stages run."""
+    looked_up = fact_rows(clean_items, clean_orders, customers, products, sellers)
     # Numbered in (order_id, order_item_id) order so a rerun gives the same keys.
-    fact = dense_key(counted, ["order_id", "order_item_id"], "order_item_sk").select(*FACT_COLUMNS)
-    return FactBuild(fact, int(before.get["n"]), int(after.get["n"]))
+    fact = dense_key(looked_up, ["order_id", "order_item_id"], "order_item_sk").select(*FACT_COLUMNS)
+    with_order = clean_items.select("order_id").join(clean_orders.select("order_id"), "order_id", "left_semi")
+    return FactBuild(fact, with_order.count(), fact.count())
 
 
 def orphan_keys(fact: DataFrame, customers: DataFrame, products: DataFrame, sellers: DataFrame,

@@ -34,8 +34,6 @@ class RawSource:
 
     def exists(self, spark: SparkSession, table: str) -> bool:
         path = self.path(table)
-        if "://" not in path:
-            return os.path.exists(path)
         jvm = spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -61,7 +59,7 @@ class RawSource:
                     SOURCE_ROW: F.col("_metadata.row_index"),
                 })
         elif self.fmt == "csv":
-            df = read_csv(spark, self.path(table), schema)
+            df = read_csv(spark, self.path(table), schema, multi_line=table == "raw_reviews")
             if with_position:
                 df = df.withColumns({
                     SOURCE_FILE: F.input_file_name(),
@@ -72,7 +70,7 @@ class RawSource:
         return df.select(*schema.fieldNames(), *(POSITION if with_position else []))
 
 
-def read_stream(raw: RawSource, spark: SparkSession, table: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_stream(raw: RawSource, spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A raw Parquet table as a stream of its files, with file positions.
 
     The table may be one file or a folder of files arriving over time; a
@@ -80,7 +78,9 @@ def read_stream(raw: RawSource, spark: SparkSession, table: str, max_files_per_t
     if raw.fmt != "parquet":
         raise ValueError("streams are read from Parquet files")
     path = raw.path(table)
-    reader = spark.readStream.schema(raw_schema(table)).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(raw_schema(table))
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if os.path.isfile(path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
@@ -89,12 +89,12 @@ def read_stream(raw: RawSource, spark: SparkSession, table: str, max_files_per_t
         .select(*raw_schema(table).fieldNames(), *POSITION)
 
 
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a headered CSV file whose fields may hold quoted line breaks and
-    doubled quotes, with the declared schema; missing-value tokens become NULL."""
-    text_schema = ", ".join(f"`{f.name}` string" for f in schema.fields)
-    df = (spark.read.option("header", True).option("multiLine", True)
-          .option("escape", '"').schema(text_schema).csv(path))
+def read_csv(spark: SparkSession, path: str, schema, multi_line: bool = True) -> DataFrame:
+    """Read a headered CSV file with doubled quotes, taking the declared columns
+    by their names in the header, in any order; a missing one is an error.
+    Missing-value tokens become NULL.  ``multi_line`` allows line breaks in
+    quoted fields, at the price of one task per file."""
+    df = spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"').csv(path)
     cols = []
     for f in schema.fields:
         c = F.when(~F.col(f.name).isin(CSV_NULL_TOKENS), F.col(f.name))
