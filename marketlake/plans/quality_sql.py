@@ -39,20 +39,22 @@ _SEQ, _INST, _VAL = num("payment_sequential"), num("payment_installments"), \
 _MISSING = f"({_SEQ} IS NULL OR {_INST} IS NULL OR {_VAL} IS NULL)"
 
 
-def _audit(table, raw, steps):
-    """steps: list of (name, count expression over the raw table or None for duplicates)."""
+def _audit(table, raw, steps, out=None):
+    """steps: list of (name, count expression over the raw table or None for duplicates).
+    out: what counts the rows left, by default those of the clean table."""
+    out = out or f"count(*) FROM clean_{table}"
     rows = [f"SELECT '{table}' AS table_name, 'rows_in' AS step, 1 AS step_order, count(*) AS rows FROM {raw}"]
     passed = []
     for i, (name, cond) in enumerate(steps):
         if cond is None:
             kept = " AND ".join(f"NOT ({p})" for p in passed) or "true"
             rows.append(f"SELECT '{table}', '{name}', {i + 2}, (SELECT count(*) FROM {raw} WHERE {kept}) - "
-                        f"(SELECT count(*) FROM clean_{table}) FROM (SELECT 1)")
+                        f"(SELECT {out}) FROM (SELECT 1)")
         else:
             earlier = "".join(f" AND NOT ({p})" for p in passed)
             rows.append(f"SELECT '{table}', '{name}', {i + 2}, count(*) FILTER (WHERE ({cond}){earlier}) FROM {raw}")
             passed.append(cond)
-    rows.append(f"SELECT '{table}', 'rows_out', {len(steps) + 2}, count(*) FROM clean_{table}")
+    rows.append(f"SELECT '{table}', 'rows_out', {len(steps) + 2}, {out}")
     return " UNION ALL ".join(rows)
 
 
@@ -66,7 +68,7 @@ CLEANING_AUDIT_SQL = f"WITH {CLEAN_CTES} SELECT table_name, step, CAST(step_orde
         _audit("payments", "raw_payments", [("missing_number", _MISSING), ("bad_sequence", f"{_SEQ} <= 0"),
                                             ("bad_installments", f"{_INST} < 0"), ("bad_value", f"{_VAL} <= 0"),
                                             ("duplicates", None)]),
-        _audit("products", "raw_products", [("duplicates", None)]),
+        _audit("products", "raw_products", [("duplicates", None)], "count(DISTINCT product_id) FROM raw_products"),
         _audit("reviews", "raw_reviews", [("duplicates", None)]),
     ]) + ")"
 
