@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from marketlake.llm.rows import ROW, stored, with_row
+from marketlake.llm.rows import ROW, stored, whole_rows, with_row
 
 GOLDEN = (math.sqrt(5) - 1) / 2
 BLOCK_WORDS = 4096
@@ -102,4 +102,4 @@ def mixed_documents(docs: DataFrame, weights: list[int], repeats: int = 3) -> Da
     once for each pass over its source that takes words from it.  The document
     at the end of a source's share is taken whole."""
     mix = mix_sources(docs, weights, repeats).where("taken > 0").select(ROW, F.ceil(F.col("taken") / F.col("size")).cast("int").alias("_copies"))
-    return with_row(docs).join(mix, ROW).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    return whole_rows(docs).join(mix, ROW).select("doc", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("doc.*")

@@ -16,6 +16,7 @@ ARROW_TYPES = {
     "bigint": pa.int64(), "int": pa.int32(), "smallint": pa.int16(), "tinyint": pa.int8(), "double": pa.float64(),
     "string": pa.string(), "binary": pa.binary(), "boolean": pa.bool_(), "array<int>": pa.list_(pa.int32()),
 }
+_SCAN_TASKS = "spark.sql.files.minPartitionNum"
 _SLICE_ROWS = 256
 _FLUSH_ROWS, _FLUSH_BYTES = 4096, 8 << 20
 
@@ -64,7 +65,14 @@ def with_row(df: DataFrame) -> DataFrame:
     """Number the rows by their place in the stored table.  Every scan of the
     same files gives the same numbers, retried tasks included, so rows that
     repeat an id, or have none, can still be told apart.  ``df`` must be read
-    from files (see ``stored``)."""
+    from files (see ``stored``).
+
+    How Spark cuts files into tasks depends on the number of cores, which
+    changes when executors come and go.  The number is therefore fixed for the
+    session, unless the session already sets it."""
+    session = df.sparkSession
+    if session.conf.get(_SCAN_TASKS, None) is None:
+        session.conf.set(_SCAN_TASKS, session.sparkContext.defaultParallelism)
     return df.withColumn(ROW, F.monotonically_increasing_id())
 
 
@@ -73,5 +81,11 @@ def type_of(df: DataFrame, column: str) -> str:
 
 
 def keep_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose number is in ``rows``, with the columns of ``docs``."""
-    return with_row(docs).join(rows.select(ROW), ROW, "left_semi").select(*docs.columns)
+    """The rows of ``docs`` whose number is in ``rows``, with the columns of
+    ``docs``, whatever their names."""
+    return whole_rows(docs).join(rows.select(ROW), ROW, "left_semi").select("doc.*")
+
+
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """``doc``, all columns of a row in one, and the row's number."""
+    return with_row(docs.select(F.struct("*").alias("doc")))

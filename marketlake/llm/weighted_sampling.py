@@ -86,7 +86,8 @@ def compare_with_edits(docs: DataFrame, id_column: str = "doc_id", text_column:
     Returns the id, ``n_chars``, ``edited_sha256``, ``fingerprint``,
     ``edited_fingerprint`` and the likeness of the text to its edited copy and
     to the next text, ``near_edited`` and ``near_next``.  Null texts are empty,
-    null ids come last, and rows with the same id follow each other by text.
+    null ids come last, and rows with the same id follow each other by a hash
+    of the text, so that many of them spread over several tasks.
 
     Texts are range-partitioned once and each partition is read in order.  The
     last row of a partition meets the first of the next in a second, small
@@ -111,10 +112,10 @@ def compare_with_edits(docs: DataFrame, id_column: str = "doc_id", text_column:
         for identifier, text, following in rows:
             yield _compared(identifier, text, signature(text), following, signature(following))
 
-    order = [F.col("id").desc_nulls_last(), F.col("text")]
+    order = [F.col("id").desc_nulls_last(), F.xxhash64("text")]
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    sorted_rows = rows.repartitionByRange(parts, order[0]).sortWithinPartitions(*order).select(F.spark_partition_id().alias("part"), "id", "text")
+    sorted_rows = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order).select(F.spark_partition_id().alias("part"), "id", "text")
     walked = stored(map_rows(sorted_rows, walk, digest | {"edge": "string", "part": "int", "edge_id": kind, "edge_text": "string"}), "walk")
 
     first = walked.where("edge = 'first'").select(F.col("part").alias("next"), F.col("edge_text").alias("following"))
