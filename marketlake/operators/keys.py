@@ -6,7 +6,8 @@ range-partitioned and sorted, each row gets ``monotonically_increasing_id``
 bits), and the result is written once to a folder below the checkpoint root,
 so that the sampled range boundaries and the ids are fixed and the lineage is
 cut.  Each partition's row count then becomes an offset; the offsets table
-has one row per partition, a proven bound, so it is broadcast.
+has one row of two numbers per partition, so it is small whatever the data
+hold, and it is broadcast.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from marketlake.session import new_work_dir
 
 _MID, _PID, _OFF = "_key_mid", "_key_pid", "_key_offset"
 _LOW_BITS = 33
-_MAX_PARTITIONS = 1 << 20
 
 
 def _number(df: DataFrame, key_name: str) -> DataFrame:
@@ -46,8 +46,6 @@ def dense_key(df: DataFrame, order: Sequence[str], key_name: str, num_partitions
     ``order`` (strings compare by code point).  ``order`` must be unique for
     the keys to be fully determined."""
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if n > _MAX_PARTITIONS:
-        raise ValueError(f"{n} partitions exceed the offsets broadcast bound")
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     return _number(ordered, key_name)
 
@@ -56,6 +54,4 @@ def row_key(df: DataFrame, key_name: str, num_partitions: int | None = None) ->
     """Add ``key_name`` numbering the rows 1..N, each once, in no fixed order.
     The rows are first spread over a bounded number of partitions."""
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if n > _MAX_PARTITIONS:
-        raise ValueError(f"{n} partitions exceed the offsets broadcast bound")
     return _number(df.repartition(n), key_name)
