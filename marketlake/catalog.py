@@ -10,6 +10,7 @@ load, full refresh) run into a fresh folder of their own every time.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,8 @@ from marketlake.plans import quality as Q
 from marketlake.plans import reports as R
 from marketlake.plans import warehouse as W
 from marketlake.plans.jobs import LakeJobs, clean_frame
-from marketlake.session import new_work_dir
+from marketlake.schemas import LOADED_AT, raw_columns
+from marketlake.session import checkpoint_root, new_work_dir
 from marketlake.streaming import jobs as ST
 from marketlake.sources.lake import Lake
 from marketlake.sources.raw import RawSource
@@ -406,31 +408,41 @@ def changepoint_seasonal_forecast(spark, raw_dir):
 
 # --------------------------------------------------------------------------- streaming
 
-def _stream_dirs(spark, purpose):
-    root = new_work_dir(spark, purpose)
+def _stream_root(spark: SparkSession, raw_dir: str, table: str, purpose: str) -> str:
+    """The folder of a stream's output and progress.  It belongs to the feed, so
+    a later call resumes where the last one ended.  A table that is one file is
+    another feed once that file is replaced."""
+    feed = f"{raw_dir} {RawSource(raw_dir).file_time(spark, table)}"
+    return f"{checkpoint_root(spark)}/marketlake-{purpose}-{hashlib.sha256(feed.encode()).hexdigest()[:16]}"
+
+
+def _stream_dirs(spark, raw_dir, table, purpose):
+    root = _stream_root(spark, raw_dir, table, purpose)
     return f"{root}/out", f"{root}/checkpoint"
 
 
 def stream_ingest_orders(spark, raw_dir):
-    out, ckpt = _stream_dirs(spark, "stream-ingest")
-    from marketlake.schemas import LOADED_AT, raw_columns
-
-    return ST.stream_ingest(spark, RawSource(raw_dir), "raw_orders", out, ckpt).select(
-        *raw_columns("raw_orders"), LOADED_AT)
+    """Append arriving orders to the staging table ``orders``."""
+    root = _stream_root(spark, raw_dir, "raw_orders", "stream-ingest")
+    lake, version = Lake(root), "stream"
+    ST.stream_ingest(spark, RawSource(raw_dir), "raw_orders", f"{lake.table_dir('staging', 'orders')}/{version}", f"{root}/checkpoint")
+    if not lake.exists(spark, "staging", "orders"):
+        lake.commit(spark, "staging", "orders", version)
+    return lake.read(spark, "staging", "orders").select(*raw_columns("raw_orders"), LOADED_AT)
 
 
 def stream_clean_orders(spark, raw_dir):
-    out, ckpt = _stream_dirs(spark, "stream-orders")
+    out, ckpt = _stream_dirs(spark, raw_dir, "raw_orders", "stream-orders")
     return ST.stream_clean_orders(spark, RawSource(raw_dir), out, ckpt)
 
 
 def stream_clean_order_items(spark, raw_dir):
-    out, ckpt = _stream_dirs(spark, "stream-items")
+    out, ckpt = _stream_dirs(spark, raw_dir, "raw_order_items", "stream-items")
     return ST.stream_clean_order_items(spark, RawSource(raw_dir), out, ckpt)
 
 
 def stream_daily_revenue(spark, raw_dir):
-    out, ckpt = _stream_dirs(spark, "stream-daily")
+    out, ckpt = _stream_dirs(spark, raw_dir, "raw_order_items", "stream-daily")
     orders = refreshed(spark, raw_dir).clean("orders")
     return ST.stream_daily_revenue(spark, RawSource(raw_dir), orders, out, ckpt)
 
@@ -438,6 +450,7 @@ def stream_daily_revenue(spark, raw_dir):
 def approx_product_imputation(spark, raw_dir):
     """Clean products with approximate group medians (bounded memory per category)."""
     staged_in = _staged(spark, raw_dir, ["products", "categories"])
+    C.require_single_translations(staged_in["categories"])
     return clean_frame("products", staged_in, median="approx")
 
 

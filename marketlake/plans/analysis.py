@@ -21,11 +21,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from marketlake.functions.stats import t_two_sided_p_udf
 from marketlake.functions.time import iso_weekday
 from marketlake.operators.quantiles import grouped_quantiles
-from marketlake.session import new_work_dir, ship_package
+from marketlake.session import ship_package, stored
 
 SEGMENTS = [(13, "Champions"), (10, "Loyal Customers"), (7, "Potential Customers"), (5, "At Risk Customers")]
 LOWEST_SEGMENT = "Lost Customers"
@@ -56,13 +57,11 @@ def rfm_segments(purchases: DataFrame) -> DataFrame:
     per = purchases.groupBy("customer_unique_id").agg(
         F.max("full_date").alias("_last"), F.count_distinct("order_id").alias("frequency"),
         F.sum("total_item_value").cast("decimal(20,2)").alias("monetary"))
+    # Written once: the latest day, the cut points and the scores are read from the same rows.
+    per = stored(per, "rfm")
     latest = per.agg(F.max("_last")).first()[0]
     as_of = None if latest is None else latest + pd.Timedelta(days=1)
     per = per.withColumn("recency_days", F.datediff(F.lit(as_of), F.col("_last")).cast("int")).drop("_last")
-    # Written once: the cut-point pass and the scoring read the same rows.
-    path = new_work_dir(per.sparkSession, "rfm")
-    per.write.parquet(path)
-    per = per.sparkSession.read.parquet(path)
     measures = ("recency_days", "frequency", "monetary")
     long = per.select(F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v"))
                                           for m in measures])).alias("_m")).select("_m.*")
@@ -113,20 +112,20 @@ def ab_test_readout(purchases: DataFrame, variant: Column | None = None) -> Data
     stats = per.withColumn("variant", assign).groupBy("variant").agg(
         F.count(F.lit(1)).alias("customers"), F.avg("metric").alias("mean_value"),
         F.var_samp("metric").alias("var_value"))
-    # The per-variant statistics are two rows; the control's three numbers
-    # are read as scalars and the treatment row is completed from them.
-    a_row = stats.where(F.col("variant") == "A").first()
-    n_a, m_a, v_a = (a_row["customers"], a_row["mean_value"], a_row["var_value"]) if a_row else (None, None, None)
+    # One row per variant: the control's three numbers are set beside each.
+    n_a, m_a, v_a = (F.max(F.when(F.col("variant") == "A", F.col(c))).over(Window.partitionBy())
+                     for c in ("customers", "mean_value", "var_value"))
+    stats = stats.withColumns({"n_a": n_a, "m_a": m_a, "v_a": v_a})
     is_b = F.col("variant") == "B"
-    se_a = F.lit(v_a / n_a if (v_a is not None and n_a) else None).cast("double")
+    se_a = F.try_divide("v_a", "n_a")
     se_b = F.col("var_value") / F.col("customers")
     se = se_a + se_b
     # Without spread in either variant, or with one customer, there is no test: NULL.
-    t = F.try_divide(F.col("mean_value") - F.lit(m_a).cast("double"), F.sqrt(se))
-    dof = F.try_divide(se * se, F.try_divide(se_a * se_a, F.lit(n_a - 1 if n_a else None).cast("double"))
+    t = F.try_divide(F.col("mean_value") - F.col("m_a"), F.sqrt(se))
+    dof = F.try_divide(se * se, F.try_divide(se_a * se_a, F.col("n_a") - 1)
                        + F.try_divide(se_b * se_b, F.col("customers") - 1))
     out = stats.withColumns({
-        "lift": F.when(is_b, F.try_divide("mean_value", F.lit(m_a).cast("double")) - 1),
+        "lift": F.when(is_b, F.try_divide("mean_value", "m_a") - 1),
         "t_stat": F.when(is_b, t),
         "dof": F.when(is_b, dof),
     })
@@ -187,7 +186,9 @@ def forecast_accuracy(daily: DataFrame, holdout: int = 90) -> DataFrame:
     the held-out days and score them: MAE and MAPE (days with revenue 0 are
     left out of MAPE)."""
     daily, keys = _keyed(daily, ())
-    last = daily.agg(F.max("full_date")).first()[0]
+    first, last = daily.agg(F.min("full_date"), F.max("full_date")).first()
+    if first is None or (last - first).days < holdout + 1:
+        raise ValueError(f"a series must be longer than the {holdout} days held out by two days at least")
     cut = last - pd.Timedelta(days=holdout)
     train = daily.where(F.col("full_date") <= F.lit(cut))
     test = daily.where(F.col("full_date") > F.lit(cut))

@@ -10,7 +10,7 @@ items are filtered before deduplication, products are deduplicated first).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import coerce_number, nan_to_null, round_exact_binary, round_half_even
@@ -18,10 +18,11 @@ from marketlake.functions.text import blank_to_null, location_label, normalize_l
 from marketlake.functions.time import at_or_before, days_between, parse_timestamp, strictly_before
 from marketlake.operators.dedup import drop_exact_repeats, keep_first
 from marketlake.operators.quantiles import grouped_quantiles
-from marketlake.operators.validate import Rule, non_negative, not_null, positive, unique
+from marketlake.operators.validate import Rule, ValidationError, non_negative, not_null, positive, unique
 from marketlake.schemas import LOADED_AT, POSITION
+from marketlake.session import stored
 
-REJECT = "_reject_reason"
+REJECT, PASSED = "_reject_reason", "passed"
 
 CUSTOMER_COLUMNS = ["customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city",
                     "customer_state", LOADED_AT, "customer_city_state"]
@@ -133,11 +134,21 @@ def order_item_total(df: DataFrame) -> DataFrame:
     return df.withColumn("total_item_value", round_half_even(F.col("price") + F.col("freight_value"), 2))
 
 
-def clean_order_items(staged: DataFrame) -> DataFrame:
+def _counted(df: DataFrame, seen: Observation | None, counts: dict[str, Column]) -> DataFrame:
+    """Count rows in the pass that cleans them, where the caller asks for it."""
+    return df if seen is None else df.observe(seen, *[F.count_if(c).alias(name) for name, c in counts.items()])
+
+
+def _rejects(table: str) -> dict[str, Column]:
+    """Rows that each filter of a job removes, and those that pass them all."""
+    return {step: F.col(REJECT) == step for step in AUDIT_STEPS[table][:-1]} | {PASSED: F.col(REJECT).isNull()}
+
+
+def clean_order_items(staged: DataFrame, seen: Observation | None = None) -> DataFrame:
     """Drop bad prices, then bad freight, then keep the first remaining row per
     ``(order_id, order_item_id)`` and add the rounded item total.  Filtering
     first means a rejected row never hides a later valid one."""
-    passed = tag_order_items(staged).where(F.col(REJECT).isNull())
+    passed = _counted(tag_order_items(staged), seen, _rejects("order_items")).where(F.col(REJECT).isNull())
     first = keep_first(passed, ["order_id", "order_item_id"], POSITION)
     return order_item_total(first).select(*ORDER_ITEM_COLUMNS)
 
@@ -165,11 +176,11 @@ def tag_payments(staged: DataFrame) -> DataFrame:
     )
 
 
-def clean_payments(staged: DataFrame) -> DataFrame:
+def clean_payments(staged: DataFrame, seen: Observation | None = None) -> DataFrame:
     """Filter, keep the first row per ``(order_id, payment_sequential)`` and add
     the installment features.  The per-installment value rounds the exact
     binary value (2.675 gives 2.67) and is NULL for zero installments."""
-    passed = tag_payments(staged).where(F.col(REJECT).isNull()).withColumn(
+    passed = _counted(tag_payments(staged), seen, _rejects("payments")).where(F.col(REJECT).isNull()).withColumn(
         "payment_sequential", F.col("_seq").cast("int"))
     first = keep_first(passed, ["order_id", "payment_sequential"], POSITION)
     i, v = F.col("_inst"), F.col("_value")
@@ -198,7 +209,14 @@ def translation_fanout(categories: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1))
 
 
-def prepare_products(staged_products: DataFrame, categories: DataFrame) -> DataFrame:
+def require_single_translations(categories: DataFrame) -> None:
+    """Raise if the lookup would multiply products."""
+    repeated = translation_fanout(categories).collect()
+    if repeated:
+        raise ValidationError(f"translation lookup repeats names: {[tuple(r) for r in repeated]}")
+
+
+def prepare_products(staged_products: DataFrame, categories: DataFrame, seen: Observation | None = None) -> DataFrame:
     """Every product step up to, but not including, the imputation of sizes:
     keep-first, category normalisation and translation, missing flags and the
     removal of sizes <= 0."""
@@ -213,6 +231,7 @@ def prepare_products(staged_products: DataFrame, categories: DataFrame) -> DataF
     sizes = {c: nan_to_null(F.col(c)) for c in PRODUCT_SIZES}
     df = df.withColumns(sizes).withColumn(
         "had_missing_physical_dimension", _any(F.col(c).isNull() for c in PRODUCT_SIZES))
+    df = _counted(df, seen, {f"bad_{c}": F.col(c) <= 0 for c in PRODUCT_SIZES})
     return df.withColumns({c: F.when(F.col(c) > 0, F.col(c)) for c in PRODUCT_SIZES})
 
 
@@ -255,10 +274,13 @@ def finish_products(df: DataFrame) -> DataFrame:
         "has_product_metadata", _any(F.col(c) > 0 for c in PRODUCT_METADATA)).select(*PRODUCT_COLUMNS)
 
 
-def clean_products(staged_products: DataFrame, categories: DataFrame, median: str = "exact") -> DataFrame:
+def clean_products(staged_products: DataFrame, categories: DataFrame, median: str = "exact",
+                   seen: Observation | None = None) -> DataFrame:
     """Deduplicate, normalise and translate categories, repair and impute sizes,
-    zero-fill metadata counts and flag metadata presence."""
-    return finish_products(impute_sizes(prepare_products(staged_products, categories), median))
+    zero-fill metadata counts and flag metadata presence.  The prepared rows are
+    stored, as both the medians and the result are made from them."""
+    prepared = stored(prepare_products(staged_products, categories, seen), "products")
+    return finish_products(impute_sizes(prepared, median))
 
 
 # --------------------------------------------------------------------------- reviews

@@ -19,7 +19,7 @@ from marketlake.operators.validate import ValidationError, gate, violations
 from marketlake.plans import cleaning as C
 from marketlake.plans import warehouse as W
 from marketlake.schemas import RAW_TABLES, STAGING_NAME
-from marketlake.sources.lake import Lake
+from marketlake.sources.lake import Lake, new_version
 from marketlake.sources.raw import RawSource
 from marketlake.sources.staging import ingest_staging, run_concurrently, staged
 
@@ -31,13 +31,19 @@ _RAW_OF = {"customers": "raw_customers", "sellers": "raw_sellers", "orders": "ra
            "reviews": "raw_reviews", "categories": "raw_categories", "geolocation": "raw_geolocation"}
 
 
-def clean_frame(table: str, inputs: dict[str, DataFrame], median: str = "exact") -> DataFrame:
+# Jobs that count what their rules remove while they clean.
+COUNTING = ("order_items", "payments", "products")
+
+
+def clean_frame(table: str, inputs: dict[str, DataFrame], median: str = "exact", seen: Observation | None = None) -> DataFrame:
     """The cleaned rows of ``table`` from its staged inputs (keyed by staging
-    name), before any check."""
+    name), before any check.  ``seen`` receives the counts of a job in ``COUNTING``."""
     if table == "products":
-        return C.clean_products(inputs["products"], inputs["categories"], median)
+        return C.clean_products(inputs["products"], inputs["categories"], median, seen)
+    if table in COUNTING:
+        return {"order_items": C.clean_order_items, "payments": C.clean_payments}[table](inputs[table], seen)
     fn = {"customers": C.clean_customers, "sellers": C.clean_sellers, "orders": C.clean_orders,
-          "order_items": C.clean_order_items, "payments": C.clean_payments, "reviews": C.clean_reviews}[table]
+          "reviews": C.clean_reviews}[table]
     return fn(inputs[table])
 
 
@@ -90,14 +96,14 @@ class LakeJobs:
 
     def clean_job(self, table: str, median: str = "exact") -> int:
         """Clean one staging table, validate it and replace the clean table.
-        Returns the number of rows in the new table."""
+        Returns the number of rows in the new table.  Jobs in ``COUNTING`` also
+        write ``<table>_removed``: rows (for products: sizes) removed per rule."""
         inputs = {table: self.staging(table)}
         if table == "products":
             inputs["categories"] = self.staging("categories")
-            fanout = C.translation_fanout(inputs["categories"]).collect()
-            if fanout:
-                raise ValidationError(f"translation lookup repeats names: {[tuple(r) for r in fanout]}")
-        df = clean_frame(table, inputs, median)
+            C.require_single_translations(inputs["categories"])
+        seen = Observation() if table in COUNTING else None
+        df = clean_frame(table, inputs, median, seen)
         check_types(df, table)
         # The rows are computed and written once, as a version readers do not
         # see; the rules are checked on the written files (only the columns
@@ -106,13 +112,22 @@ class LakeJobs:
         written = Observation()
         version, folder = self.lake.write_version(df.observe(written, F.count(F.lit(1)).alias("n")), "clean", table)
         gate(violations(self.spark.read.parquet(folder), table, C.RULES[table]))
+        rows = int(written.get["n"])
+        if seen is not None:
+            removed = dict(seen.get)
+            if C.PASSED in removed:
+                removed["duplicates"] = removed.pop(C.PASSED) - rows
+            self.lake.overwrite(self.spark.createDataFrame(list(removed.items()), "rule string, removed bigint"), "clean", f"{table}_removed")
         self.lake.commit(self.spark, "clean", table, version)
-        return int(written.get["n"])
+        return rows
+
+    def calendar(self) -> DataFrame:
+        """The calendar: the default range widened to the order dates."""
+        return W.conform(W.dim_date(self.spark, *W.calendar_span(self.clean("orders"))), "dim_date")
 
     def calendar_job(self) -> int:
-        """Rebuild ``dim_date`` over the default range widened to the order dates."""
-        lo, hi = W.calendar_span(self.clean("orders"))
-        cal = W.conform(W.dim_date(self.spark, lo, hi), "dim_date")
+        """Rebuild ``dim_date`` on its own."""
+        cal = self.calendar()
         rows = cal.count()
         if rows == 0:
             raise ValidationError("dim_date would be empty")
@@ -120,10 +135,12 @@ class LakeJobs:
         self._frames.pop("dim_date", None)
         return rows
 
-    def build_warehouse(self) -> dict[str, DataFrame]:
+    def build_warehouse(self, calendar: DataFrame | None = None) -> dict[str, DataFrame]:
         """Compute and validate the three dimensions and the fact from the
-        clean tables and the stored calendar, without writing them."""
-        calendar = self.warehouse("dim_date")
+        clean tables and the calendar (the stored one, unless given), without
+        writing them."""
+        if calendar is None:
+            calendar = self.warehouse("dim_date")
         if calendar.isEmpty():
             raise ValidationError("dim_date has no rows; build the calendar first")
         customers, products, sellers = run_concurrently([
@@ -143,34 +160,42 @@ class LakeJobs:
         return {"dim_date": calendar, "dim_customer": customers, "dim_product": products,
                 "dim_seller": sellers, "fact_order_items": build.fact}
 
-    def load_warehouse(self) -> DataFrame:
-        """Full refresh of the star: every check of the four tables runs before
-        any of them is replaced.  Returns ``(table_name, row_count)``; the
-        counts are observed while the tables are written."""
-        tables = self.build_warehouse()
-        self._forget_dashboard()
+    def load_warehouse(self, calendar: DataFrame | None = None) -> DataFrame:
+        """Full refresh of the star: every check runs before anything is
+        written.  The calendar, the dimensions, the fact and its month layout
+        (which date slices read) are then written under one version and
+        committed together, so a stop leaves the previous warehouse whole.
+        Returns ``(table_name, row_count)``; the counts are observed while the
+        tables are written."""
+        tables = self.build_warehouse(calendar)
+        version = new_version()
 
         def write(name: str) -> int:
             seen = Observation()
             df = W.conform(tables[name], name).observe(seen, F.count(F.lit(1)).alias("n"))
-            self.lake.overwrite(df, "warehouse", name)
+            self.lake.write_version(df, "warehouse", name, version=version)
             return int(seen.get["n"])
 
-        written = run_concurrently([lambda n=n: write(n) for n in WAREHOUSE_TABLES[1:]], self.parallelism)
-        self.layout_fact()  # date slices read it, so it belongs to the load
-        counts = [("dim_date", self.warehouse("dim_date").count())] + list(zip(WAREHOUSE_TABLES[1:], written))
-        return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
+        written = run_concurrently([lambda n=n: write(n) for n in WAREHOUSE_TABLES], self.parallelism)
+        counts = dict(zip(WAREHOUSE_TABLES, written))
+        fact = self.spark.read.parquet(f"{self.lake.table_dir('warehouse', 'fact_order_items')}/{version}")
+        self._write_layout(fact, counts["fact_order_items"], version)
+        self.lake.commit_together(self.spark, "warehouse", version)
+        self._forget_dashboard()
+        return self.spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
+
+    def _write_layout(self, fact: DataFrame, rows: int, version: str) -> None:
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        # Each range partition writes about rows / parts rows, split over the months it spans.
+        self.lake.write_version(W.layout_fact(fact, parts), "warehouse", "fact_order_items_by_month", ["purchase_month"],
+                                W.layout_write_options(-(-rows // parts)), version)
 
     def layout_fact(self) -> DataFrame:
         """Write the fact partitioned by purchase month (see
         :func:`marketlake.plans.warehouse.layout_fact`) and read it back."""
-        fact = self.warehouse("fact_order_items")
-        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        arranged = W.layout_fact(fact, parts)
-        # Each range partition writes about rows / parts rows, split over the months it spans.
-        rows_per_file = -(-fact.count() // parts)
-        self.lake.overwrite(arranged, "warehouse", "fact_order_items_by_month", partition_by=["purchase_month"],
-                            options=W.layout_write_options(rows_per_file))
+        fact, version = self.warehouse("fact_order_items"), new_version()
+        self._write_layout(fact, fact.count(), version)
+        self.lake.commit(self.spark, "warehouse", "fact_order_items_by_month", version)
         self._frames.pop("fact_order_items_by_month", None)
         back = self.warehouse("fact_order_items_by_month")
         return back.select(*W.FACT_COLUMNS, "purchase_month")
@@ -193,14 +218,10 @@ class LakeJobs:
                             self.warehouse("dim_customer"), self.warehouse("dim_seller"), purchased)
 
     def laid_out_fact(self) -> DataFrame:
-        """The month-partitioned fact, written by :meth:`layout_fact` on first
-        use.  The frame is kept, so its partition listing is made once."""
+        """The month-partitioned fact that the load has written.  The frame is
+        kept, so its partition listing is made once."""
         if self._laid_out is None:
-            if not self.lake.exists(self.spark, "warehouse", "fact_order_items_by_month"):
-                self._laid_out = self.layout_fact()
-            else:
-                self._laid_out = self.warehouse("fact_order_items_by_month").select(*W.FACT_COLUMNS,
-                                                                                     "purchase_month")
+            self._laid_out = self.warehouse("fact_order_items_by_month").select(*W.FACT_COLUMNS, "purchase_month")
         return self._laid_out
 
     def sliced_view(self, filters) -> DataFrame:
@@ -221,9 +242,7 @@ class LakeJobs:
         rows = [("staging", r["table_name"], r["row_count"]) for r in self.ingest(loaded_at).collect()]
         cleaned = run_concurrently([lambda t=t: self.clean_job(t) for t in CLEAN_TABLES], self.parallelism)
         rows += [("clean", t, n) for t, n in zip(CLEAN_TABLES, cleaned)]
-        rows.append(("warehouse", "dim_date", self.calendar_job()))
-        rows += [("warehouse", r["table_name"], r["row_count"]) for r in self.load_warehouse().collect()
-                 if r["table_name"] != "dim_date"]
+        rows += [("warehouse", r["table_name"], r["row_count"]) for r in self.load_warehouse(self.calendar()).collect()]
         return self.spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
 
 

@@ -81,24 +81,26 @@ def filter_options(view: DataFrame, filters: SalesFilters) -> DataFrame:
     before it: date bounds of the whole view, years after the date range,
     categories after the years, customer states after the categories and
     seller states after the customer states.  ``(filter_name, value)``."""
-    bounds = view.agg(F.min("full_date").alias("lo"), F.max("full_date").alias("hi"))
-    parts = [bounds.select(F.lit("min_date").alias("filter_name"), F.date_format("lo", "yyyy-MM-dd").alias("value")),
-             bounds.select(F.lit("max_date").alias("filter_name"), F.date_format("hi", "yyyy-MM-dd").alias("value"))]
-    df = view
+    passes = F.lit(True)
     if filters.start is not None and filters.end is not None:
-        df = df.where(F.col("full_date").between(F.lit(filters.start), F.lit(filters.end)))
+        passes = F.col("full_date").between(F.lit(filters.start), F.lit(filters.end))
     steps = (("year", "year", filters.years), ("category", "product_category_name_english", filters.categories),
              ("customer_state", "customer_state", filters.customer_states),
              ("seller_state", "seller_state", filters.seller_states))
+    day = F.date_format("full_date", "yyyy-MM-dd")
+    offers = [F.struct(F.lit("date").alias("name"), day.alias("value"))]
     for name, column, chosen in steps:
-        parts.append(df.where(F.col(column).isNotNull()).select(
-            F.lit(name).alias("filter_name"), F.col(column).cast("string").alias("value")).distinct())
+        offers.append(F.struct(F.lit(name).alias("name"), F.when(passes, F.col(column).cast("string")).alias("value")))
         if chosen:
-            df = df.where(F.col(column).isin(list(chosen)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("value").isNotNull())
+            passes = passes & F.col(column).isin(list(chosen))
+    # One pass: every row offers a value to each list that its own filters leave it in.
+    offered = view.select(F.explode(F.array(*offers)).alias("o")).select("o.*").where(F.col("value").isNotNull())
+    is_date = F.col("name") == "date"
+    ends = offered.groupBy("name", F.when(~is_date, F.col("value")).alias("kept")).agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    both = F.array(F.struct(F.lit("min_date").alias("filter_name"), F.col("lo").alias("value")),
+                   F.struct(F.lit("max_date").alias("filter_name"), F.col("hi").alias("value")))
+    one = F.array(F.struct(F.col("name").alias("filter_name"), F.col("lo").alias("value")))
+    return ends.select(F.explode(F.when(is_date, both).otherwise(one)).alias("o")).select("o.*")
 
 
 # --------------------------------------------------------------------------- headline figures
@@ -204,12 +206,13 @@ def monthly_on_time(view: DataFrame) -> DataFrame:
 def payment_summary(payments: DataFrame) -> DataFrame:
     """Per cleaned payment type: records, distinct orders, total and mean
     value, mean installments and installment share.  Reads the payments
-    table, never the filtered sales view."""
+    table, never the filtered sales view.  Values are summed as decimals."""
+    value = F.col("payment_value").cast("decimal(24,8)")
     return (payments.groupBy("payment_type")
             .agg(F.count(F.lit(1)).alias("payment_records"),
                  F.count_distinct("order_id").alias("order_count"),
-                 F.sum("payment_value").alias("total_payment_value"),
-                 mean(F.col("payment_value")).alias("avg_payment_value"),
+                 F.sum(value).cast("double").alias("total_payment_value"),
+                 mean(value).alias("avg_payment_value"),
                  mean(F.col("payment_installments")).alias("avg_installments"),
                  rate(F.col("is_installment_payment")).alias("installment_payment_rate")))
 

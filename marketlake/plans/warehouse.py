@@ -198,26 +198,27 @@ def fact_order_items(clean_items: DataFrame, clean_orders: DataFrame, customers:
 def orphan_keys(fact: DataFrame, customers: DataFrame, products: DataFrame, sellers: DataFrame,
                 calendar: DataFrame) -> DataFrame:
     """For each of the five foreign keys: fact rows whose key is not NULL and
-    matches no dimension row, and fact rows whose key is NULL.  Each key is
-    one left join against the distinct dimension keys and one aggregate."""
+    matches no dimension row, and fact rows whose key is NULL.  The fact is read
+    once and counted per key before the join, so a key with many rows, or NULL,
+    costs no more than another."""
     specs = [("customer_key", "dim_customer", customers, "customer_key"),
              ("product_key", "dim_product", products, "product_key"),
              ("seller_key", "dim_seller", sellers, "seller_key"),
              ("purchase_date_key", "dim_date", calendar, "date_key"),
              ("delivery_date_key", "dim_date", calendar, "date_key")]
-    parts = []
-    for i, (fk, dim_name, dim, pk) in enumerate(specs):
-        keys = fact.select(F.col(fk).alias("_k"))
-        dim_keys = dim.select(F.col(pk).alias("_dk")).distinct()
-        counts = keys.join(dim_keys, F.col("_k") == F.col("_dk"), "left").agg(
-            F.count_if(F.col("_k").isNotNull() & F.col("_dk").isNull()).alias("orphan_rows"),
-            F.count_if(F.col("_k").isNull()).alias("null_rows"))
-        parts.append(counts.select(F.lit(i).alias("_ord"), F.lit(fk).alias("foreign_key"),
-                                   F.lit(dim_name).alias("dimension"), "orphan_rows", "null_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy("_ord").drop("_ord")
+    used = fact.select(F.explode(F.array(*[
+        F.struct(F.lit(fk).alias("foreign_key"), F.col(fk).cast("bigint").alias("k")) for fk, *_ in specs])).alias("_f")
+    ).groupBy("_f.foreign_key", "_f.k").agg(F.count(F.lit(1)).alias("n"))
+    known = None
+    for fk, _, dim, pk in specs:
+        keys = dim.select(F.lit(fk).alias("foreign_key"), F.col(pk).cast("bigint").alias("k"), F.lit(True).alias("known")).distinct()
+        known = keys if known is None else known.unionByName(keys)
+    counts = used.join(known, ["foreign_key", "k"], "left").groupBy("foreign_key").agg(
+        F.sum(F.when(F.col("k").isNotNull() & F.col("known").isNull(), F.col("n"))).alias("orphan_rows"),
+        F.sum(F.when(F.col("k").isNull(), F.col("n"))).alias("null_rows"))
+    names = fact.sparkSession.createDataFrame([(fk, dimension) for fk, dimension, *_ in specs], "foreign_key string, dimension string")
+    return names.join(counts, "foreign_key", "left").select(
+        "foreign_key", "dimension", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("orphan_rows", "null_rows")])
 
 
 FACT_RULES = (not_null("customer_key", "product_key", "seller_key", "purchase_date_key")

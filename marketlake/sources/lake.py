@@ -7,6 +7,10 @@ file.  Readers use the latest committed version.  Replacing a table is
 therefore atomic -- a stopped write is never read -- and nothing is ever
 deleted: earlier versions stay until a retention job the operator runs
 removes them.
+
+Tables of a layer that belong together are written under one version name and
+committed by a single marker of the layer, so readers see all of them change
+at once.
 """
 
 from __future__ import annotations
@@ -56,20 +60,29 @@ class Lake:
 
     root: str
 
-    def table_dir(self, layer: str, table: str) -> str:
+    def layer_dir(self, layer: str) -> str:
         if layer not in LAYERS:
             raise ValueError(f"unknown layer {layer!r}")
-        return f"{self.root.rstrip('/')}/{layer}/{table}"
+        return f"{self.root.rstrip('/')}/{layer}"
+
+    def table_dir(self, layer: str, table: str) -> str:
+        return f"{self.layer_dir(layer)}/{table}"
 
     def path(self, spark: SparkSession, layer: str, table: str) -> str:
         """Folder of the latest committed version."""
-        versions = committed(spark, self.table_dir(layer, table))
-        if not versions:
-            raise IncompleteTableError(f"{layer}.{table} has no committed version")
-        return f"{self.table_dir(layer, table)}/{versions[-1]}"
+        folder = self.table_dir(layer, table)
+        own = committed(spark, folder)
+        for version in sorted({*own, *committed(spark, self.layer_dir(layer))}, reverse=True):
+            fs, path = _fs(spark, f"{folder}/{version}")
+            if version in own or fs.exists(path):
+                return f"{folder}/{version}"
+        raise IncompleteTableError(f"{layer}.{table} has no committed version")
 
     def exists(self, spark: SparkSession, layer: str, table: str) -> bool:
-        return bool(committed(spark, self.table_dir(layer, table)))
+        try:
+            return bool(self.path(spark, layer, table))
+        except IncompleteTableError:
+            return False
 
     def size_bytes(self, spark: SparkSession, layer: str, table: str) -> int:
         """Bytes on disk of the current version (a metadata call, no scan)."""
@@ -80,10 +93,11 @@ class Lake:
         return spark.read.parquet(self.path(spark, layer, table))
 
     def write_version(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None,
-                      options: dict[str, str] | None = None) -> tuple[str, str]:
+                      options: dict[str, str] | None = None, version: str | None = None) -> tuple[str, str]:
         """Write a new, not yet committed version; returns (version, folder).
-        Readers do not see it until :meth:`commit`."""
-        version = new_version()
+        Readers do not see it until :meth:`commit` or, for tables written under
+        one ``version`` name, :meth:`commit_together`."""
+        version = version or new_version()
         folder = f"{self.table_dir(layer, table)}/{version}"
         writer = df.write.mode("errorifexists")
         for k, v in (options or {}).items():
@@ -97,6 +111,10 @@ class Lake:
         """Make a written version the table's current one."""
         commit_marker(spark, self.table_dir(layer, table), version)
 
+    def commit_together(self, spark: SparkSession, layer: str, version: str) -> None:
+        """Make ``version`` the current one of every table of the layer that has it."""
+        commit_marker(spark, self.layer_dir(layer), version)
+
     def overwrite(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None,
                   options: dict[str, str] | None = None) -> None:
         """Replace a table, schema included: write a new version, then commit it."""

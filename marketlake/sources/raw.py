@@ -18,7 +18,14 @@ CSV_NULL_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN",
 
 
 class MissingInputError(FileNotFoundError):
-    """A raw table the job needs does not exist."""
+    """A raw table the job needs, or one of its columns, does not exist."""
+
+
+def _file_status(spark: SparkSession, path: str):
+    """Hadoop's status of a path, None if nothing is there."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath) if fs.exists(hpath) else None
 
 
 @dataclass(frozen=True)
@@ -33,11 +40,20 @@ class RawSource:
         return f"{self.base_dir.rstrip('/')}/{table}.{self.fmt}"
 
     def exists(self, spark: SparkSession, table: str) -> bool:
-        path = self.path(table)
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        return _file_status(spark, self.path(table)) is not None
+
+    def file_time(self, spark: SparkSession, table: str) -> int | None:
+        """When the table's file was written; None for a folder of files."""
+        status = _file_status(spark, self.path(table))
+        return status.getModificationTime() if status is not None and status.isFile() else None
+
+    def check_columns(self, spark: SparkSession, table: str) -> None:
+        """Raise if the files lack a declared column: reading by a declared
+        schema would give NULL for it."""
+        found = spark.read.format(self.fmt).option("header", True).load(self.path(table)).columns
+        lacking = set(map(str.lower, raw_schema(table).fieldNames())) - set(map(str.lower, found))
+        if lacking:
+            raise MissingInputError(f"raw table {table!r} has no column {', '.join(sorted(lacking))}")
 
     def read(self, spark: SparkSession, table: str, with_position: bool = True) -> DataFrame:
         """Read a raw table by its declared column names and types.
@@ -51,6 +67,8 @@ class RawSource:
         if not self.exists(spark, table):
             raise MissingInputError(f"raw table {table!r} not found at {self.path(table)}")
         schema = raw_schema(table)
+        if self.fmt in ("parquet", "csv"):
+            self.check_columns(spark, table)
         if self.fmt == "parquet":
             df = spark.read.schema(schema).parquet(self.path(table))
             if with_position:
@@ -81,7 +99,8 @@ def read_stream(raw: RawSource, spark: SparkSession, table: str, max_files_per_t
     reader = spark.readStream.schema(raw_schema(table))
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    status = _file_status(spark, path)
+    if status is not None and status.isFile():
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     df = reader.parquet(path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake.schemas import LOADED_AT, POSITION, RAW_TABLES, STAGING_NAME, raw_columns
 from marketlake.sources.lake import Lake
-from marketlake.sources.raw import RawSource
+from marketlake.sources.raw import MissingInputError, RawSource
 
 
 def load_time_literal(loaded_at: datetime | None = None):
@@ -42,25 +42,28 @@ def ingest_staging(spark: SparkSession, raw: RawSource, lake: Lake,
     """Load the raw tables into staging, in manifest order.
 
     Each staging table is replaced, schema included.  A missing raw table
-    raises :class:`~marketlake.sources.raw.MissingInputError` at that table:
-    the inputs are checked in order first, the tables before the missing one
-    are loaded and stay, none after it is touched.  Independent tables load
+    or column raises :class:`~marketlake.sources.raw.MissingInputError` at that
+    table: the inputs are checked in order first, the tables before the faulty
+    one are loaded and stay, none after it is touched.  Independent tables load
     as concurrent Spark jobs.  Row counts are observed during the write, so
     the load reads each raw table once.  Returns ``(table_name, row_count)``.
     """
-    wanted = tables or list(RAW_TABLES)
-    missing = next((t for t in wanted if not raw.exists(spark, t)), None)
-    loadable = wanted if missing is None else wanted[:wanted.index(missing)]
-
-    def load(raw_table: str) -> tuple[str, int]:
-        df = staged(spark, raw, raw_table, loaded_at)
+    frames, fault = {}, None
+    for raw_table in tables or list(RAW_TABLES):
+        try:
+            frames[raw_table] = staged(spark, raw, raw_table, loaded_at)
+        except MissingInputError as error:
+            fault = error
+            break
+
+    def load(raw_table: str, df: DataFrame) -> tuple[str, int]:
         obs = Observation()
         lake.overwrite(df.observe(obs, F.count(F.lit(1)).alias("rows")), "staging", STAGING_NAME[raw_table])
         return STAGING_NAME[raw_table], int(obs.get["rows"])
 
-    counts = run_concurrently([lambda t=t: load(t) for t in loadable], parallelism)
-    if missing is not None:
-        raw.read(spark, missing)  # raises MissingInputError naming the table
+    counts = run_concurrently([lambda item=item: load(*item) for item in frames.items()], parallelism)
+    if fault is not None:
+        raise fault
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

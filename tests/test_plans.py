@@ -23,9 +23,7 @@ def test_keep_first_limits_rows_before_the_shuffle(spark):
     df = spark.range(100).select((F.col("id") % 3).alias("k"), F.col("id").alias("pos"))
     plan = keep_first(df, ["k"], ["pos"])._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
-    df2 = keep_first(df, ["k"], ["pos"])
-    df2.collect()
-    assert "Partial" in df2._jdf.queryExecution().executedPlan().toString() or "WindowGroupLimit" in plan
+    assert plan.rindex("WindowGroupLimit") > plan.index("Exchange")
 
 
 def test_slice_filters_reach_the_scans(jobs):
@@ -53,9 +51,15 @@ def test_reports_use_no_python(jobs):
 
 
 def test_projection_reads_only_needed_columns(jobs):
-    df = R.monthly_revenue(jobs.sales_view())
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert "price" not in text.split("ReadSchema")[1][:300] if "ReadSchema" in text else True
+    plan = R.monthly_revenue(jobs.sales_view())._jdf.queryExecution().executedPlan().toString()
+    read = [part.split("]")[0] for part in plan.split("FileScan parquet [")[1:]]
+    assert len(read) == 5 and any("total_item_value" in columns for columns in read)
+    assert not any("price" in columns or "freight_value" in columns for columns in read)
+
+
+def test_filter_options_read_the_fact_once(jobs):
+    plan = R.filter_options(jobs.sales_view(), catalog.EXAMPLE_OPTIONS)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("purchase_date_key:int") == 1
 
 
 def test_date_slice_prunes_fact_months(jobs):
