@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import xxhash
@@ -22,7 +23,7 @@ from pyspark.sql.window import Window
 from marketlake.llm.rows import map_rows, stored, type_of
 
 SAMPLES = 64
-_TERMS = 4096
+_TERMS, _KEPT_WORDS = 512, 1 << 15
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -33,8 +34,48 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def _uniform(bits: np.ndarray) -> np.ndarray:
-    """Numbers in (0, 1) from the lower 21 bits."""
-    return ((bits & np.uint64(0x1FFFFF)).astype(np.float32) + np.float32(0.5)) * np.float32(2.0**-21)
+    """Two numbers in (0, 1) from each 64-bit integer."""
+    halves = (bits.view(np.uint32) >> np.uint32(9)).view(np.int32).astype(np.float32)
+    halves += np.float32(0.5)
+    halves *= np.float32(2.0**-23)
+    return halves
+
+
+def _gamma(bits: np.ndarray) -> np.ndarray:
+    """One number for each integer, from the gamma distribution of shape 2."""
+    numbers, n = _uniform(bits), bits.shape[1]
+    return -np.log(numbers[:, :n] * numbers[:, n:])
+
+
+class _Draws:
+    """The random numbers of words, drawn when a word is first met and kept while
+    there is room: the edited copy of a text asks for the same words again."""
+
+    def __init__(self, samples: int) -> None:
+        self.steps = np.arange(1, samples + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        self.places: dict[str, int] = {}
+        self.bits = np.empty((_KEPT_WORDS, samples), np.uint64)
+        self.rate, self.cost, self.shift, self.once = np.empty((4, _KEPT_WORDS, samples), np.float32)
+
+    def find(self, words: list[str]) -> np.ndarray:
+        """Where the numbers of each word are, for at most ``_TERMS`` different words."""
+        if len(self.places) + len(words) > _KEPT_WORDS:
+            self.places.clear()
+        new = [word for word in words if word not in self.places]
+        if new:
+            at = slice(len(self.places), len(self.places) + len(new))
+            self.places.update(zip(new, range(at.start, at.stop), strict=True))
+            hashed = np.fromiter((xxhash.xxh3_64_intdigest(word.encode()) for word in new), np.uint64, len(new))
+            self.bits[at] = one = _mixed(hashed[:, None] + self.steps)
+            two = one * np.uint64(0xD6E8FEB86659FD93)
+            two ^= two >> np.uint64(32)
+            self.rate[at], self.cost[at] = _gamma(one), np.log(_gamma(two))
+            self.shift[at] = _uniform(_mixed(two[:, :(one.shape[1] + 1) // 2]))[:, :one.shape[1]]
+            self.once[at] = self.cost[at] - self.rate[at] * (1 - self.shift[at])  # the cost of a word that occurs once
+        return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+
+
+_draws = lru_cache(maxsize=1)(_Draws)
 
 
 def signature(text: str | None, samples: int = SAMPLES) -> np.ndarray:
@@ -42,24 +83,20 @@ def signature(text: str | None, samples: int = SAMPLES) -> np.ndarray:
     counts = Counter((text or "").lower().split())
     if not counts:
         return np.empty(0, np.uint16)
-    hashed = xxhash.xxh3_64_intdigest
-    words = np.fromiter((hashed(word.encode()) for word in counts), np.uint64, len(counts))
-    weights = np.log(np.fromiter(counts.values(), np.float32, len(counts)))
-    steps = np.arange(1, samples + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    draws, words, weights = _draws(samples), list(counts), np.log(np.fromiter(counts.values(), np.float32, len(counts)))
     least, picked = np.full(samples, np.inf, np.float32), np.zeros(samples, np.uint64)
     columns = np.arange(samples)
-    for at in range(0, len(words), _TERMS):
-        one = _mixed(words[at:at + _TERMS, None] + steps)
-        two = _mixed(one)
-        rate = -np.log(_uniform(one) * _uniform(one >> np.uint64(21)))  # gamma of shape 2
-        cost = np.log(-np.log(_uniform(two) * _uniform(two >> np.uint64(21))))
-        shift = _uniform(two >> np.uint64(42))
-        level = np.floor(weights[at:at + _TERMS, None] / rate + shift)
-        cost -= rate * (level - shift + 1)
+    for start in range(0, len(words), _TERMS):
+        at, weight = draws.find(words[start:start + _TERMS]), weights[start:start + _TERMS]
+        cost, level = draws.once[at], np.zeros((len(at), samples), np.float32)
+        often = np.flatnonzero(weight)
+        rate, shift = draws.rate[at[often]], draws.shift[at[often]]
+        level[often] = np.floor(weight[often, None] / rate + shift)
+        cost[often] = draws.cost[at[often]] - rate * (level[often] - shift + 1)
         rows = cost.argmin(0)
         lower = cost[rows, columns] < least
         least[lower] = cost[rows, columns][lower]
-        picked[lower] = (one[rows, columns] + level[rows, columns].astype(np.int64).view(np.uint64))[lower]
+        picked[lower] = (draws.bits[at[rows], columns] + level[rows, columns].astype(np.int64).view(np.uint64))[lower]
     return (_mixed(picked) >> np.uint64(48)).astype(np.uint16)
 
 
