@@ -15,6 +15,7 @@ import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 from os.path import commonprefix
 from urllib.parse import urlsplit
@@ -29,23 +30,36 @@ from marketlake.operators.keys import dense_key
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
-_ASIDE = frozenset("head title script style noscript template nav footer aside form button select textarea iframe object svg canvas dialog menu".split())
+_UNSEEN = frozenset("head title script style noscript template button select textarea iframe object svg canvas".split())
+_ASIDE = frozenset("nav footer aside form dialog menu".split())
 _MAIN = frozenset(("article", "main"))
-_ASIDE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:nav\w*|menu\w*|header|masthead|footer|sidebar\w*|ads?|advert\w*|banner\w*|cookies?|consent|notice\w*|promo\w*|sponsor\w*|comments?|disqus|respond|"
-    r"share|sharing|social|related|breadcrumbs?|newsletter|subscribe|popup|modal|widget\w*|login|signup)(?:$|[\s_-])", re.IGNORECASE)
+_PLACE = r"(?:site|page|main|global|top|bottom|primary|secondary|list|area|box|bar|block|links?|items?|buttons?|form)"
+_TELLING = (r"(?:nav[a-z]*|menu[a-z]*|masthead|footer|sidebar[a-z]*|ads?|advert[a-z]*|banner[a-z]*|cookies?|consent|notice[a-z]*|promo[a-z]*|sponsor[a-z]*|comments?|disqus|respond|"
+            r"share|sharing|social|related|breadcrumbs?|newsletter|subscribe|popup|modal|widget[a-z]*|login|signup)")
+#: A class or id that says nothing else: ``site-footer``, but not ``has-sidebar``.
+_ASIDE_NAME = re.compile(rf"(?:{_PLACE}[_-]+)*{_TELLING}\d*(?:[_-]+(?:{_TELLING}|{_PLACE}|\d+))*")
+_HEADER_NAME = re.compile(rf"(?:{_PLACE}[_-]+)*header")
 _ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar form".split())
 _SPACE = re.compile(r"\s+")
+_SEEN, _SET_ASIDE, _HIDDEN = range(3)
+_OUTSIDE, _IN_MAIN, _IN_ARTICLE, _WRAPPED = range(4)
+
+
+@lru_cache(4096)
+def _named_aside(names: str, marked: bool) -> bool:
+    """Whether a class or id tells that an element is no main text.  A header
+    in an article holds its headline."""
+    return any(_ASIDE_NAME.fullmatch(name) or not marked and _HEADER_NAME.fullmatch(name) for name in names.lower().split())
 
 
 class _Lines(HTMLParser):
-    """Collects ``(inside a marked article, text)`` for each block.  Elements may
-    be left open or closed out of order."""
+    """Collects ``(where it stands, text)`` for each block.  Elements may be left
+    open or closed out of order."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[bool, str]] = []
-        self.open: list[tuple[str, bool, bool]] = [("", False, False)]
+        self.lines: list[tuple[int, str]] = []
+        self.open: list[tuple[str, int, int]] = [("", _SEEN, _OUTSIDE)]
         self.text: list[str] = []
 
     def end_block(self) -> None:
@@ -63,15 +77,24 @@ class _Lines(HTMLParser):
             self.text.append(" ")
         if tag in _VOID:
             return
-        _, aside, main = self.open[-1]
-        if not aside:
-            named = dict(attrs)
-            aside = (tag in _ASIDE or tag == "header" and not main or "hidden" in named or (named.get("role") or "").lower() in _ASIDE_ROLES
-                     or (tag not in ("html", "body") and tag not in _MAIN and bool(_ASIDE_NAME.search(f"{named.get('class') or ''} {named.get('id') or ''}")))
-                     or "display:none" in (named.get("style") or "").replace(" ", "").lower())
-            if aside and tag in _INLINE:
+        _, state, place = self.open[-1]
+        wrapped = state == _SET_ASIDE and tag in _MAIN and place < (_IN_ARTICLE if tag == "article" else _IN_MAIN)
+        if state != _HIDDEN:
+            before, named = state, dict(attrs)
+            if tag in _UNSEEN or "hidden" in named or "display:none" in (named.get("style") or "").replace(" ", "").lower():
+                state = _HIDDEN
+            elif wrapped:
+                state = _SEEN
+            elif (tag in _ASIDE or tag == "header" and not place or (named.get("role") or "").lower() in _ASIDE_ROLES
+                  or (tag not in ("html", "body") and tag not in _MAIN and _named_aside(f"{named.get('class') or ''} {named.get('id') or ''}", place > _OUTSIDE))):
+                state = _SET_ASIDE
+            if state and not before and tag in _INLINE:
                 self.text.append(" ")
-        self.open.append((tag, aside, main or tag in _MAIN))
+        if wrapped:
+            place = _WRAPPED
+        elif tag in _MAIN:
+            place = max(place, _IN_ARTICLE if tag == "article" else _IN_MAIN)
+        self.open.append((tag, state, place))
 
     def _close_open(self, *tags: str) -> None:
         """A new block ends a paragraph or list item that was left open."""
@@ -100,12 +123,22 @@ class _Lines(HTMLParser):
 
 def page_lines(html: str | None) -> tuple[list[str], list[str]]:
     """The lines in marked articles, and the others, both without those of
-    elements that never hold main text."""
+    elements that never hold main text.
+
+    An article inside such an element, say a form around the whole page, counts
+    if no article stands elsewhere and it holds more text than the rest.
+    Otherwise it is a teaser or a comment."""
     reader = _Lines()
     reader.feed(html or "")
     reader.close()
     reader.end_block()
-    return [text for main, text in reader.lines if main], [text for main, text in reader.lines if not main]
+    size = [0] * 4
+    for place, text in reader.lines:
+        size[place] += len(text)
+    marked = {_IN_MAIN, _IN_ARTICLE}
+    if size[_WRAPPED] and not size[_IN_ARTICLE] and size[_WRAPPED] > (size[_IN_MAIN] or size[_OUTSIDE]):
+        marked.add(_WRAPPED)
+    return [text for place, text in reader.lines if place in marked], [text for place, text in reader.lines if place == _OUTSIDE]
 
 
 def common_lines(one: list, other: list) -> list[int]:

@@ -112,3 +112,12 @@ def test_page_texts(spark, tmp_path, rows):
     spark.createDataFrame([row[:3] + ("x",) for row in rows], "page_id long, url string, html string, text string").write.parquet(f"{tmp_path}/pages")
     found = page_text.extract_text(spark.read.parquet(f"{tmp_path}/pages")).collect()
     assert Counter(map(tuple, found)) == Counter((key, url, text, len(text)) for key, url, _, text in rows)
+
+
+@pytest.mark.parametrize(("html", "lines"), [
+    ("<div class='layout has-sidebar'><article><header class='entry-header'><h1>Head</h1></header><p>Body</p></article></div>", ["Head", "Body"]),
+    ("<form id='page'><article><p>Body</p></article></form>", ["Body"]),
+    ("<article><p>Story</p><section class='comments'><article>Nice, nice!</article></section><div class='cookie-banner'>Ok?</div></article>", ["Story"]),
+])
+def test_only_whole_class_names_set_lines_aside(html, lines):
+    assert page_text.page_lines(html)[0] == lines
