@@ -2,11 +2,11 @@
 
 A page is read as lines: the text of one block each.  Lines in elements made
 for other things (menus, forms, adverts, comments and so on) are left out, and
-a page that marks its article keeps the lines in it.  What a page has outside a
-marked article is compared with the page whose URL path is nearest on the same
-host: lines that both have, aligned by their longest common subsequence, belong
-to the site's template and are deleted.  Marked articles are not compared: two
-URLs may carry the same article, and then all of its lines are shared.
+a page that marks its article keeps only the lines in it.  What is left is
+compared with the page whose URL is nearest on the same host and which has
+another text: lines that both have, aligned by their longest common subsequence,
+belong to the site's template and are deleted.  Copies of a page, under whatever
+URL, are never compared with each other.
 """
 
 from __future__ import annotations
@@ -14,10 +14,13 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import groupby
+from operator import itemgetter
 from os.path import commonprefix
+from typing import NamedTuple
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -28,6 +31,10 @@ from pyspark.sql import functions as F
 from marketlake.llm.rows import ROW, map_rows, stored, type_of, with_row
 from marketlake.operators.keys import dense_key
 
+#: Pages are copies from this part of equal letters on; long texts, which no template has, from the second.
+SAME_TEXT, SAME_LONG_TEXT, LONG_TEXT = 0.9, 0.5, 1000
+NEIGHBOURS = 8  # pages looked at on either side for one with another text
+_BLOCK = 512
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 _UNSEEN = frozenset("head title script style noscript template button select textarea iframe object svg canvas".split())
@@ -167,7 +174,7 @@ def common_lines(one: list, other: list) -> list[int]:
 def _address(url: str | None) -> tuple[str, str]:
     try:
         parts = urlsplit(url or "")
-        return (parts.hostname or "", parts.path)
+        return (parts.hostname or "", f"{parts.path}?{parts.query}" if parts.query else parts.path)
     except ValueError:
         return "", url or ""
 
@@ -176,16 +183,57 @@ def _packed(numbers: list[int], kind: str) -> bytes:
     return np.array(numbers, kind).tobytes()
 
 
+def _compared(html: str | None) -> tuple[list[str], list[str]]:
+    """The lines that may be a page's main text, and its others."""
+    lines, others = page_lines(html)
+    return (lines, others) if lines else (others, [])
+
+
 def _outlines(rows: Iterator[tuple]) -> Iterator[tuple]:
     for row, url, html in rows:
-        yield row, *_address(url), _packed([xxhash.xxh3_64_intdigest(line) for line in page_lines(html)[1]], "u8")
+        lines, others = _compared(html)
+        own = _packed([xxhash.xxh3_64_intdigest(line) for line in lines], "u8")
+        yield (row, *_address(url), xxhash.xxh3_64_intdigest(own) - (1 << 63), own, _packed([len(line) for line in lines], "u4"),
+               _packed([xxhash.xxh3_64_intdigest(line) for line in others], "u8"))
+
+
+class _Outline(NamedTuple):
+    host: str
+    path: str
+    content: int
+    lines: list[int]
+    sizes: list[int]
+    others: list[int]
+
+
+def template_lines(page: _Outline, near: Iterable[_Outline]) -> list[int]:
+    """Places of the lines that ``page`` shares with the first of ``near`` that
+    has another text.  A page that holds all of its lines, or nearly the same
+    ones, is a copy and tells nothing about the template."""
+    for other in near:
+        if found := common_lines(page.lines, other.lines + other.others):
+            shared = sum(page.sizes[i] for i in found)
+            if len(found) == len(page.lines) or shared >= (SAME_TEXT if shared < LONG_TEXT else SAME_LONG_TEXT) * max(sum(page.sizes), sum(other.sizes)):
+                continue
+        return found
+    return []
 
 
 def _shared(rows: Iterator[tuple]) -> Iterator[tuple]:
-    for row, host, path, lines, *around in rows:
-        near = [(len(commonprefix([path, other_path])), other) for other_host, other_path, other in (around[:3], around[3:]) if other_host == host]
-        if near and (found := common_lines(np.frombuffer(lines, "u8").tolist(), np.frombuffer(max(near)[1], "u8").tolist())):
-            yield row, _packed(found, "u4")
+    """Rows come by block and place.  A block also holds the neighbours of its
+    first and last pages."""
+    for block, members in groupby(rows, itemgetter(0)):
+        places, pages = [], []
+        for _, place, host, path, content, lines, sizes, others in members:
+            places.append(place)
+            pages.append(_Outline(host, path, content, np.frombuffer(lines, "u8").tolist(), np.frombuffer(sizes, "u4").tolist(), np.frombuffer(others, "u8").tolist()))
+        for at, page in enumerate(pages):
+            if places[at] // _BLOCK != block or not page.lines:
+                continue
+            around = [i for i in range(max(0, at - NEIGHBOURS), min(len(pages), at + NEIGHBOURS + 1)) if i != at and pages[i].host == page.host]
+            around.sort(key=lambda i: (-len(commonprefix([page.path, pages[i].path])), abs(i - at), i))
+            if found := template_lines(page, (pages[i] for i in around)):
+                yield page.host, page.content, _packed(found, "u4")
 
 
 def _texts(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -202,18 +250,18 @@ def extract_text(pages: DataFrame, id_column: str = "page_id") -> DataFrame:
     """One row per row of ``pages``: the id, ``url``, the main ``text`` (blocks
     parted by an empty line, no text: empty) and ``n_chars``.
 
-    Pages are put in URL order by host and path over the whole cluster, and
-    only hashes of their lines travel for the comparison.  Pages without a URL
-    are compared with each other.  ``pages`` must be read from files."""
+    Pages of a host with the same lines are one page for the comparison.  These
+    are put in URL order by host and path over the whole cluster, and only
+    hashes of their lines travel.  Pages without a URL are compared with each
+    other.  ``pages`` must be read from files."""
     source = with_row(pages.select(F.col(id_column).alias("id"), "url", "html"))
-    outlines = stored(map_rows(source.select(ROW, "url", "html"), _outlines, {ROW: "bigint", "host": "string", "path": "string", "lines": "binary"}), "outlines")
-    placed = stored(dense_key(outlines, ["host", "path", ROW], "place"), "outlines")
-
-    def beside(step: int, name: str) -> DataFrame:
-        return placed.select((F.col("place") - step).alias("place"), *[F.col(c).alias(f"{name}_{c}") for c in ("host", "path", "lines")])
-
-    around = placed.where(F.length("lines") > 0).join(beside(-1, "before"), "place", "left").join(beside(1, "after"), "place", "left").drop("place").select(
-        ROW, "host", "path", "lines", "before_host", "before_path", "before_lines", "after_host", "after_path", "after_lines")
-    shared = map_rows(around, _shared, {ROW: "bigint", "shared": "binary"})
+    outlines = stored(map_rows(source.select(ROW, "url", "html"), _outlines, {
+        ROW: "bigint", "host": "string", "path": "string", "content": "bigint", "lines": "binary", "sizes": "binary", "others": "binary"}), "outlines")
+    texts = outlines.groupBy("host", "content").agg(F.min(F.struct("path", ROW, "lines", "sizes", "others")).alias("first")).select("host", "content", "first.*").drop(ROW)
+    placed = dense_key(texts, ["host", "path", "content"], "place")
+    blocks = F.array_distinct(F.transform(F.array(F.lit(-NEIGHBOURS), F.lit(0), F.lit(NEIGHBOURS)), lambda step: F.floor((F.col("place") + step) / _BLOCK)))
+    dealt = placed.select(F.explode(blocks).alias("block"), "place", "host", "path", "content", "lines", "sizes", "others").repartition("block").sortWithinPartitions("block", "place")
+    template = map_rows(dealt, _shared, {"host": "string", "content": "bigint", "shared": "binary"})
+    shared = outlines.select(ROW, "host", "content").join(template, ["host", "content"]).select(ROW, "shared")
     return map_rows(source.join(shared, ROW, "left").select("id", "url", "html", "shared"), _texts,
                     {id_column: type_of(pages, id_column), "url": "string", "text": "string", "n_chars": "bigint"})

@@ -121,3 +121,15 @@ def test_page_texts(spark, tmp_path, rows):
 ])
 def test_only_whole_class_names_set_lines_aside(html, lines):
     assert page_text.page_lines(html)[0] == lines
+
+
+def texts_of(spark, path, pages):
+    spark.createDataFrame([(i, *page) for i, page in enumerate(pages)], "page_id long, url string, html string").write.parquet(path)
+    return [row.text for row in page_text.extract_text(spark.read.parquet(path)).orderBy("page_id").collect()]
+
+
+def test_copies_of_a_page_keep_their_text(spark, tmp_path):
+    story, other = (PAGE.format(f"<div>Site line</div><p>{text}</p>") for text in ("A story told at length", "Something else"))
+    copies = ["http://a.org/s/1", "https://a.org/s/1", "http://a.org/s/1?ref=x", "http://a.org/s/1"]
+    found = texts_of(spark, f"{tmp_path}/pages", [*((url, story) for url in copies), ("http://a.org/t", other), ("http://b.org/s", story), ("https://b.org/s", story)])
+    assert found == ["A story told at length"] * 4 + ["Something else"] + ["Site line\n\nA story told at length"] * 2
