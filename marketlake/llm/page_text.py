@@ -238,11 +238,8 @@ def _shared(rows: Iterator[tuple]) -> Iterator[tuple]:
 
 def _texts(rows: Iterator[tuple]) -> Iterator[tuple]:
     for identifier, url, html, shared in rows:
-        lines, others = page_lines(html)
-        if not lines:
-            template = set(np.frombuffer(shared or b"", "u4").tolist())
-            lines = [line for i, line in enumerate(others) if i not in template]
-        text = "\n\n".join(lines)
+        template = set(np.frombuffer(shared or b"", "u4").tolist())
+        text = "\n\n".join(line for i, line in enumerate(_compared(html)[0]) if i not in template)
         yield identifier, url, text, len(text)
 
 

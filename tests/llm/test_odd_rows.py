@@ -133,3 +133,9 @@ def test_copies_of_a_page_keep_their_text(spark, tmp_path):
     copies = ["http://a.org/s/1", "https://a.org/s/1", "http://a.org/s/1?ref=x", "http://a.org/s/1"]
     found = texts_of(spark, f"{tmp_path}/pages", [*((url, story) for url in copies), ("http://a.org/t", other), ("http://b.org/s", story), ("https://b.org/s", story)])
     assert found == ["A story told at length"] * 4 + ["Something else"] + ["Site line\n\nA story told at length"] * 2
+
+
+def test_template_lines_in_articles_are_deleted(spark, tmp_path):
+    article = "<article><p>{}</p><p>Tell your friends about us</p></article>"
+    stories = ["One story of the day", "Quite another matter", "One story of the day"]
+    assert texts_of(spark, f"{tmp_path}/pages", [(f"http://a.org/{i}", PAGE.format(article.format(story))) for i, story in enumerate(stories)]) == stories
