@@ -4,15 +4,15 @@ The mix is a sequence of slots of equal numbers of words.  Slot i looks at the
 point ``frac(i * golden ratio)`` on a line that the sources divide in
 proportion to their targets, so every stretch of the mix, however short, has
 each source close to its share.  The slots of a source are ranked, and the
-n-th slot takes the n-th block of the source's shuffled documents, which start
-again from the front when a source is repeated.
+n-th slot takes the n-th block of the source's shuffled documents.  A source that
+is repeated starts again from the front, and its blocks and slots go on counting.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -60,46 +60,72 @@ def _before(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
 
 
 def schedule(sources: DataFrame, slots: int) -> DataFrame:
-    """``(source_no, block, slot)``: which slot takes each block of a source."""
+    """``(source_no, block, slot)``: which slot takes each block of a source.  A
+    source too small to be met by a slot shares one with another source."""
     points = (sources.sparkSession.range(slots).withColumnRenamed("id", ROW)
               .withColumn("point", F.expr(f"({ROW} + 1) * {GOLDEN!r}D % 1")).withColumn("cell", F.floor(F.col("point") * _CELLS)))
     shares = (sources.where("takes > 0").withColumn("mixed", F.max("until").over(Window.orderBy(F.lit(0)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
               .select("source_no", (F.col("since") / F.col("mixed")).alias("low"), (F.col("until") / F.col("mixed")).alias("high"))
               .withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * _CELLS), F.floor(F.col("high") * _CELLS)))))
     hits = points.join(shares, "cell").where("point >= low and point < high").select("source_no", ROW, F.lit(1).alias("one"), F.floor(F.col(ROW) / _CHUNK).alias("chunk"))
-    return _before(hits, ROW, "one", "block").select("source_no", "block", F.col(ROW).alias("slot"))
+    met = _before(hits, ROW, "one", "block").select("source_no", "block", F.col(ROW).alias("slot"))
+    missed = sources.where("takes > 0").join(met.select("source_no").distinct(), "source_no", "left_anti")
+    return met.unionByName(missed.select("source_no", F.lit(0).cast("bigint").alias("block"), F.expr(f"bigint(source_no * {GOLDEN!r}D % 1 * {slots})").alias("slot")))
+
+
+def _block_of(word: Column) -> Column:
+    """The block that a word of a source falls into.  The first ``longer`` blocks
+    hold ``width + 1`` words each, the others ``width``."""
+    ahead = F.col("longer") * (F.col("width") + 1)
+    return F.when(word < ahead, F.floor(word / (F.col("width") + 1))).otherwise(F.col("longer") + F.floor((word - ahead) / F.greatest("width", F.lit(1))))
+
+
+def _pieces(docs: DataFrame, weights: list[int], repeats: int, block_words: int, id_column: str, text_column: str, source_column: str) -> DataFrame:
+    """What each slot takes from each document: ``pass``, ``slot`` and ``words``.
+    A document that no slot takes has one row without them."""
+    words = F.coalesce(F.regexp_count(text_column, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
+    sized = stored(with_row(docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), words.alias("size"))), "sizes")
+    sources = stored(_sources(sized, weights, repeats), "sources")
+    slots = stored(schedule(sources, -(-(sources.agg(F.max("until")).first()[0] or 0) // block_words)), "slots")
+    # A source's blocks share its target evenly, so that its slots take all of it.
+    blocks = slots.groupBy("source_no").agg(F.count(F.lit(1)).alias("blocks"))
+    sources = (sources.withColumnRenamed("source", "named").join(blocks, "source_no", "left").fillna(1, ["blocks"])
+               .withColumns({"width": F.expr("takes div blocks"), "longer": F.expr("takes % blocks")}))
+    chunks = max(1, -(-sized.count() // _CHUNK))
+    ordered = (sized.join(sources, F.col("source").eqNullSafe(F.col("named")))
+               .withColumn("place", F.xxhash64(F.lit("mix"), "id", ROW)).withColumn("chunk", F.floor((F.col("place") / 2.0**64 + 0.5) * chunks)))
+    begins = F.col("start") + F.col("source_size") * F.col("pass")
+    passes = (_before(ordered, "place", "size", "start")
+              .withColumn("pass", F.explode_outer(F.filter(F.sequence(F.lit(0), F.lit(repeats - 1)), lambda again: (F.col("size") > 0) & (F.col("start") + F.col("source_size") * again < F.col("takes")))))
+              .withColumn("begins", begins).withColumn("ends", F.least(F.col("begins") + F.col("size"), F.col("takes")))
+              .withColumn("block", F.explode_outer(F.when(F.col("pass").isNotNull(), F.sequence(_block_of(F.col("begins")), _block_of(F.col("ends") - 1))))))
+    first = F.col("block") * F.col("width") + F.least("block", "longer")
+    after = first + F.col("width") + (F.col("block") < F.col("longer")).cast("int")
+    return passes.join(slots, ["source_no", "block"], "left").select(
+        ROW, "id", "size", "source_size", "target", "place", "pass", "slot",
+        F.when(F.col("slot").isNotNull(), F.least("ends", after) - F.greatest("begins", first)).alias("words"))
 
 
 def mix_sources(docs: DataFrame, weights: list[int], repeats: int = 3, block_words: int = BLOCK_WORDS,
                 id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
     """One row per row of ``docs``: the id, ``size`` in words, ``source_size``,
-    ``target`` of its source, ``taken`` (words that the mix takes, repeats
-    counted), ``slot`` (where the mix first takes it; null if it doesn't) and
+    ``target`` of its source, ``taken`` (words that the slots of the mix take,
+    repeats counted), ``slot`` (the first that takes it; null if none does) and
     the row's number.
 
     ``weights`` go to the sources in code point order, null last, and repeat.
     Null and empty texts have no words and are never taken.  The same table
     gives the same mix.  ``docs`` must be read from files."""
-    words = F.coalesce(F.regexp_count(text_column, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
-    sized = stored(with_row(docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), words.alias("size"))), "sizes")
-    sources = stored(_sources(sized, weights, repeats), "sources")
-    n_docs, total = sized.agg(F.count(F.lit(1)), F.sum("size")).first()
-    slots = schedule(sources, -(-(total or 0) // block_words))
-    chunks = max(1, -(-n_docs // _CHUNK))
-    ordered = (sized.join(sources.withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named")))
-               .withColumn("place", F.xxhash64(F.lit("mix"), "id", ROW)).withColumn("chunk", F.floor((F.col("place") / 2.0**64 + 0.5) * chunks)))
-    taken = sum((F.greatest(F.lit(0), F.least("size", F.col("takes") - F.col("start") - F.col("source_size") * again)) for again in range(repeats)), F.lit(0))
-    placed = (_before(ordered, "place", "size", "start").withColumn("taken", taken.cast("bigint"))
-              .withColumn("block", F.when(F.col("taken") > 0, F.floor(F.col("start") / block_words))))
-    last = F.floor(F.col("total") / block_words) + 1  # blocks beyond a source's slots close the mix
-    return placed.join(slots, ["source_no", "block"], "left").select(
-        F.col("id").alias(id_column), "size", "source_size", "target", "taken",
-        F.when(F.col("taken") > 0, F.coalesce("slot", last + F.col("block"))).alias("slot"), ROW)
-
-
-def mixed_documents(docs: DataFrame, weights: list[int], repeats: int = 3) -> DataFrame:
-    """The documents of the mix with the columns of ``docs``: a document appears
-    once for each pass over its source that takes words from it.  The document
-    at the end of a source's share is taken whole."""
-    mix = mix_sources(docs, weights, repeats).where("taken > 0").select(ROW, F.ceil(F.col("taken") / F.col("size")).cast("int").alias("_copies"))
-    return whole_rows(docs).join(mix, ROW).select("doc", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("doc.*")
+    pieces = _pieces(docs, weights, repeats, block_words, id_column, text_column, source_column)
+    return pieces.groupBy(ROW, "id", "size", "source_size", "target").agg(F.coalesce(F.sum("words"), F.lit(0)).cast("bigint").alias("taken"), F.min("slot").alias("slot")).select(
+        F.col("id").alias(id_column), "size", "source_size", "target", "taken", "slot", ROW)
+
+
+def mixed_documents(docs: DataFrame, weights: list[int], repeats: int = 3, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The documents of the mix in the order of its slots, with the columns of
+    ``docs``: a document appears once for each pass over its source that takes
+    words from it, in the first slot that does.  The document at the end of a
+    source's share is taken whole."""
+    pieces = _pieces(docs, weights, repeats, block_words, "doc_id", "text", "source").where("words > 0")
+    mix = pieces.groupBy(ROW, "pass").agg(F.min("slot").alias("_slot"), F.min("place").alias("_place"))
+    return whole_rows(docs).join(mix, ROW).orderBy("_slot", "_place", ROW, "pass").select("doc.*")

@@ -139,3 +139,14 @@ def test_template_lines_in_articles_are_deleted(spark, tmp_path):
     article = "<article><p>{}</p><p>Tell your friends about us</p></article>"
     stories = ["One story of the day", "Quite another matter", "One story of the day"]
     assert texts_of(spark, f"{tmp_path}/pages", [(f"http://a.org/{i}", PAGE.format(article.format(story))) for i, story in enumerate(stories)]) == stories
+
+
+def test_mix_is_interleaved_in_every_pass(spark, tmp_path):
+    # Made-up texts: the small source has to be taken three times.
+    rows = [(i, "one two three four", "a" if i % 10 else "b") for i in range(1000)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    mixed = [row.source for row in mixing.mixed_documents(docs, [1, 1], block_words=16).collect()]
+    assert mixed.count("b") == 300
+    tenths = [mixed[at:at + len(mixed) // 10].count("b") for at in range(0, len(mixed) // 10 * 10, len(mixed) // 10)]
+    assert all(20 <= n <= 40 for n in tenths)
