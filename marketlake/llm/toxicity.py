@@ -14,6 +14,7 @@ import re
 import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterator
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -35,7 +36,7 @@ THRESHOLD = 0.7
 _TOKEN = re.compile(r"[\w@$!|+]+")
 _SPREAD = re.compile(r"(?<![\w@$!|+])(?:[\w@$!|+][ .*_-]){3,}[\w@$!|+](?![\w@$!|+])")
 _STRETCHED = re.compile(r"(.)\1\1")
-_LONGEST = 24
+_LONG_RUN = re.compile(r"(.)\1{3,}")
 
 
 def _letter_table() -> bytes:
@@ -85,7 +86,10 @@ def _readings(token: str) -> Iterator[list[tuple[int, float]]]:
 
 
 def restore(token: str, model: np.ndarray) -> str:
-    """The likeliest plain spelling of a disguised token, words parted by spaces."""
+    """The likeliest plain spelling of a disguised token, words parted by spaces.
+    No word has a letter more than three times in a row, so longer runs are cut
+    to that first: every further sign would cost each spelling the same."""
+    token = _LONG_RUN.sub(r"\1\1\1", token)
     costs, start = -model, (0,) * CONTEXT
     best: dict[tuple, tuple[float, tuple]] = {start: (0.0, ())}
     for options in _readings(token):
@@ -100,7 +104,7 @@ def restore(token: str, model: np.ndarray) -> str:
                 if key not in after or total < after[key][0]:
                     after[key] = total, path
         best = after
-    _, path = min((cost + float(costs[(*context, 0)]), spelt) for context, (cost, spelt) in best.items())
+    _, path = min(((cost + float(costs[(*context, 0)]), spelt) for context, (cost, spelt) in best.items()), key=itemgetter(0))
     letters = []
     while path:
         path, letter = path
@@ -118,7 +122,7 @@ class _Spellings(dict):
     def __missing__(self, token: str) -> tuple[str, ...]:
         if len(self) > 500_000:
             self.clear()
-        disguised = len(token) <= _LONGEST and (not token.isalpha() or _STRETCHED.search(token)) and any(map(str.isalpha, token))
+        disguised = (not token.isalpha() or _STRETCHED.search(token)) and any(map(str.isalpha, token))
         words = restore(token, self.model).split() if disguised else [token]
         self[token] = found = self._known(words)
         return found

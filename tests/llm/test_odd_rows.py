@@ -150,3 +150,15 @@ def test_mix_is_interleaved_in_every_pass(spark, tmp_path):
     assert mixed.count("b") == 300
     tenths = [mixed[at:at + len(mixed) // 10].count("b") for at in range(0, len(mixed) // 10 * 10, len(mixed) // 10)]
     assert all(20 <= n <= 40 for n in tenths)
+
+
+@pytest.fixture(scope="module")
+def spellings(spark):
+    # Made-up texts, from which only letter sequences are counted.
+    letters = toxicity.letter_model(spark.createDataFrame([("the idiot is a blöder idiot and blöd",)] * 50, "text string"))
+    return toxicity._Spellings(letters, {"idiot", "blod", "идиот"})
+
+
+@pytest.mark.parametrize("text", ["idi" + "o" * 40 + "t", "1d" + "i" * 3000 + "0t"])
+def test_long_stretched_words_are_restored(spellings, text):
+    assert list(spellings.words(text)) == ["idiot"]
