@@ -37,6 +37,20 @@ _TOKEN = re.compile(r"[\w@$!|+]+")
 _SPREAD = re.compile(r"(?<![\w@$!|+])(?:[\w@$!|+][ .*_-]){3,}[\w@$!|+](?![\w@$!|+])")
 _STRETCHED = re.compile(r"(.)\1\1")
 _LONG_RUN = re.compile(r"(.)\1{3,}")
+_MARKS = re.compile("[\u0300-\u036f]+")
+_LATIN = re.compile("[a-z]")
+_OTHER_RUN = re.compile(r"([^\W\d_a-z])\1\1+")
+_BETWEEN = re.compile(r"[\W\d_]+")
+#: Signs that look like Cyrillic letters, where they stand between such letters.
+_CYRILLIC = str.maketrans("0346@", "озчба")
+_CYRILLIC_SIGN = re.compile("(?<=[а-я])[0346@]+(?=[а-я])")
+
+
+def fold(text: str) -> str:
+    """Small letters without accents, in every script."""
+    if text.isascii():
+        return text.lower()
+    return unicodedata.normalize("NFC", _MARKS.sub("", unicodedata.normalize("NFKD", text).casefold()))
 
 
 def _letter_table() -> bytes:
@@ -51,7 +65,7 @@ def letter_model(docs: DataFrame, text_column: str = "text") -> np.ndarray:
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
         table, total = _letter_table(), np.zeros(LETTERS ** (CONTEXT + 1), np.int64)
         for (text,) in rows:
-            words = (text or "").encode("latin-1", "replace").translate(table).split(b" ")
+            words = fold(text or "").encode("latin-1", "replace").translate(table).split(b" ")
             codes = np.frombuffer(b"\0\0\0" + b"\0\0\0".join(filter(None, words)) + b"\0", np.uint8).astype(np.int32)
             grams = ((codes[:-3] * LETTERS + codes[1:-2]) * LETTERS + codes[2:-1]) * LETTERS + codes[3:]
             np.add.at(total, grams, 1)
@@ -71,7 +85,7 @@ def letter_model(docs: DataFrame, text_column: str = "text") -> np.ndarray:
 
 def _readings(token: str) -> Iterator[list[tuple[int, float]]]:
     """For each character the letters it may stand for and what that costs; 0 is
-    a border, -1 nothing."""
+    a border, -1 nothing.  A letter of another script stands for itself."""
     last = ""
     for char in token:
         plain = unicodedata.normalize("NFKD", char)[0]
@@ -79,17 +93,28 @@ def _readings(token: str) -> Iterator[list[tuple[int, float]]]:
             options = [(ord(plain) - 96, 0.0)] + [(-1, REPEAT_COST)] * (char == last)
         elif char in LOOK_ALIKES:
             options = [(ord(c) - 96, SUBSTITUTE_COST) for c in LOOK_ALIKES[char]] + [(-1, DROP_COST)]
+        elif char.isalpha():
+            options = [(ord(char), 0.0)]
         else:
             options = [(-1, 0.0), (0, 0.0)]
         last = char if char not in " .*_-" else last
         yield options
 
 
+def _restore_other(token: str) -> str:
+    """``restore`` for tokens without Latin letters, whose sequences the model
+    doesn't know: signs part words unless they part single letters."""
+    parts = _BETWEEN.split(_CYRILLIC_SIGN.sub(lambda signs: signs[0].translate(_CYRILLIC), token))
+    return ("" if max(map(len, parts)) == 1 else " ").join(parts).strip()
+
+
 def restore(token: str, model: np.ndarray) -> str:
     """The likeliest plain spelling of a disguised token, words parted by spaces.
     No word has a letter more than three times in a row, so longer runs are cut
     to that first: every further sign would cost each spelling the same."""
-    token = _LONG_RUN.sub(r"\1\1\1", token)
+    token = _LONG_RUN.sub(r"\1\1\1", _OTHER_RUN.sub(r"\1", fold(token)))
+    if not _LATIN.search(token) and not token.isascii():
+        return _restore_other(token)
     costs, start = -model, (0,) * CONTEXT
     best: dict[tuple, tuple[float, tuple]] = {start: (0.0, ())}
     for options in _readings(token):
@@ -98,6 +123,8 @@ def restore(token: str, model: np.ndarray) -> str:
             for letter, price in options:
                 if letter < 0:
                     key, total, path = context, cost + price, spelt
+                elif letter >= LETTERS:
+                    key, total, path = start, cost + price, (spelt, letter)
                 else:
                     key = (*context[1:], letter) if letter else start
                     total, path = cost + price + float(costs[(*context, letter)]), (spelt, letter)
@@ -108,7 +135,7 @@ def restore(token: str, model: np.ndarray) -> str:
     letters = []
     while path:
         path, letter = path
-        letters.append(chr(letter + 96) if letter else " ")
+        letters.append(chr(letter if letter >= LETTERS else letter + 96) if letter else " ")
     return "".join(reversed(letters))
 
 
@@ -133,7 +160,7 @@ class _Spellings(dict):
 
     def words(self, text: str) -> Iterator[str]:
         """The known words and beginnings of words in a text, disguised ones restored."""
-        text = text.lower()
+        text = fold(text)
         for token in _TOKEN.findall(text):
             yield from self[token]
         for spread in _SPREAD.finditer(text):
