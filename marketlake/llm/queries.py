@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import byte_pairs, exact_dedup, mixing, page_text, repeated_text, secret_scan, sharding, simhash, toxicity, weighted_sampling
+from marketlake.llm import (
+    byte_pairs, centroids, collocations, exact_dedup, license_notices, mixing, page_text, repeated_text, secret_scan, sharding, simhash,
+    toxicity, weighted_sampling)
 
 SHARD_BYTES = 64 << 20
 SOURCE_WEIGHTS = [1, 2, 3]
@@ -72,3 +74,25 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document."""
     return toxicity.score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def license_notices_found(spark: SparkSession, folder: str) -> DataFrame:
+    """The license notices in every document: where the names of licenses stand,
+    and the labels of these and of all notices, changed wording included."""
+    found = license_notices.find_notices(_table(spark, folder, "documents"))
+    certain = F.filter("notices", lambda notice: (notice["notice"] < len(license_notices.NAMES)) & (notice["edits"] == 0))
+    labels = "array_join(array_sort(array_distinct({}.label)), ',')"
+    return found.withColumn("certain", certain).selectExpr(
+        "doc_id", "n_words", "bigint(size(certain)) as n_base", "array_min(certain.word) as first_word", "array_max(certain.word) as last_word",
+        f"{labels.format('certain')} as base_labels", f"{labels.format('notices')} as labels", "coalesce(array_max(notices.likeness), 0D) as score")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding among 16, with distances and inertia."""
+    return centroids.cluster_vectors(_table(spark, folder, "embeddings")).withColumn(
+        "centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.top_phrases(_table(spark, folder, "documents"))
