@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from marketlake.llm.rows import map_rows, type_of
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_MOST_MOVES, _MOST_PAIRS, _MOST_PIECES, _LONG = 500_000, 500_000, 400_000, 64
+_MOST_MOVES, _MOST_PAIRS, _MOST_PIECES, _LONG = 300_000, 300_000, 400_000, 64
+_KEPT_MOVES = 50_000  # by a codec between two tasks
 
 
 def read_ranks(path: str) -> bytes:
@@ -75,6 +76,8 @@ class Transducer:
         key = (before, token)
         fits = self.fits.get(key)
         if fits is None:
+            if len(self.fits) >= _MOST_PAIRS:
+                self.fits.clear()
             one, two = self._ends(before) if before else None, self._ends(token)
             fits = two is not None
             if fits and before:
@@ -118,16 +121,20 @@ class Transducer:
         return step
 
     def encode(self, piece: bytes) -> tuple[int, ...]:
-        """The ids of one piece.  Time grows with its length, memory doesn't."""
+        """The ids of one piece.  Time grows with its length; besides the ids,
+        memory holds a bounded number of moves."""
         if piece in self.ranks:
             return (self.ranks[piece],)
-        if self.n_moves > _MOST_MOVES:
-            self._forget()
-        if len(self.fits) > _MOST_PAIRS:
-            self.fits.clear()
         state, out = self.first, []
         for byte in piece:
-            state, ids = state.get(byte) or self._move(state, byte)
+            step = state.get(byte)
+            if step is None:
+                if self.n_moves >= _MOST_MOVES:  # go on from the same state in a new transducer
+                    key = state[None]
+                    self._forget()
+                    state = self.states.setdefault(key, {None: key})
+                step = self._move(state, byte)
+            state, ids = step
             if ids:
                 out += ids
         return (*out, *[self.ranks[token] for token in state[None][2][-1][1]])
@@ -179,6 +186,8 @@ def codec_of(rank_file: bytes) -> Codec:
     if key not in _CODECS:
         _CODECS.clear()
         _CODECS[key] = Codec(rank_file)
+    if _CODECS[key].transducer.n_moves > _KEPT_MOVES:
+        _CODECS[key].transducer._forget()
     return _CODECS[key]
 
 
@@ -202,7 +211,7 @@ def default_ranks() -> str:
 
 def round_trip(docs: DataFrame, rank_path: str | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Encode every text and decode the ids again.  Returns the id,
-    ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by commas) and
+    ``n_tokens`` (0 for null and empty texts), ``ids_sha256`` (of the decimal ids joined by commas) and
     ``decoded_sha256`` (of the decoded text in UTF-8)."""
     ranks = read_ranks(rank_path or default_ranks())
 

@@ -16,9 +16,18 @@ ARROW_TYPES = {
     "bigint": pa.int64(), "int": pa.int32(), "smallint": pa.int16(), "tinyint": pa.int8(), "double": pa.float64(),
     "string": pa.string(), "binary": pa.binary(), "boolean": pa.bool_(), "array<int>": pa.list_(pa.int32()),
 }
-_SCAN_TASKS = "spark.sql.files.minPartitionNum"
-_SLICE_ROWS = 256
-_FLUSH_ROWS, _FLUSH_BYTES = 4096, 8 << 20
+_SCAN_TASKS, _BATCH_ROWS = "spark.sql.files.minPartitionNum", "spark.sql.execution.arrow.maxRecordsPerBatch"
+_SLICE_ROWS, _BATCH = 256, "1000"
+_FLUSH_ROWS, _FLUSH_BYTES = 4096, 4 << 20
+
+
+def small_batches(df: DataFrame) -> None:
+    """Send whole texts to Python in batches of ``_BATCH`` rows, not Spark's
+    10,000, which an executor holds several times over.  The setting stays for
+    the session, as plans run later; one that the session changed itself is kept."""
+    conf = df.sparkSession.conf
+    if conf.get(_BATCH_ROWS) == "10000":
+        conf.set(_BATCH_ROWS, _BATCH)
 
 
 def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], columns: dict[str, str]) -> DataFrame:
@@ -26,6 +35,7 @@ def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple
     and return the tuples it yields.  ``columns`` names the result's columns
     and their SQL types.  Memory holds a slice of the input and one batch of
     results at a time, whatever the size of the partition."""
+    small_batches(df)
     ship_package(df.sparkSession)
     names, types = list(columns), [ARROW_TYPES[t] for t in columns.values()]
 
@@ -43,7 +53,7 @@ def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple
         held, size = [], 0
         for row in function(rows()):
             held.append(row)
-            size += sum(len(value) for value in row if isinstance(value, (str, bytes, list)))
+            size += sum(8 * len(value) if isinstance(value, list) else len(value) for value in row if isinstance(value, (str, bytes, list)))
             if len(held) >= _FLUSH_ROWS or size >= _FLUSH_BYTES:
                 yield packed(held)
                 held, size = [], 0

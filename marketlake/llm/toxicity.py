@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.rows import map_rows, stored
+from marketlake.llm.rows import map_rows, small_batches, stored
 from marketlake.session import ship_package
 
 LETTERS, CONTEXT = 27, 3  # a to z and the border between words
@@ -242,6 +242,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
 
 def scorer(docs: DataFrame, model: Model) -> Callable[[str], Column]:
     """The model as a column function of a text column."""
+    small_batches(docs)
     ship_package(docs.sparkSession)
 
     @F.pandas_udf("double")

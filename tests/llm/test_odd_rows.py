@@ -2,7 +2,10 @@
 no rows at all, and extra columns named like those the operators use."""
 
 import hashlib
+import os
 import re
+import subprocess
+import sys
 from collections import Counter
 
 import pytest
@@ -167,3 +170,20 @@ def test_long_stretched_words_are_restored(spellings, text):
 @pytest.mark.parametrize(("text", "word"), [("blöd", "blod"), ("blööööd", "blod"), ("b l ö d", "blod"), ("идиот", "идиот"), ("идиооооот", "идиот"), ("и д и о т", "идиот"), ("иди0т_2", "идиот")])
 def test_accents_and_other_scripts_survive_restoring(spellings, text, word):
     assert word in list(spellings.words(text))
+
+
+def test_one_very_long_piece_needs_bounded_memory():
+    # Made-up letters without a space.  A process of its own, so that its peak is the codec's.
+    code = """
+import random
+from marketlake.llm.byte_pairs import Codec, default_ranks, read_ranks
+codec = Codec(read_ranks(default_ranks()))
+text = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz", k=1_000_000))
+ids = codec.encode(text)
+assert codec.decode(ids) == text.encode() and codec.encode(text[:5000])[:1000] == ids[:1000]
+assert codec.transducer.n_moves <= 300_000 and len(codec.transducer.fits) <= 300_000
+print(int(next(line for line in open("/proc/self/status") if line.startswith("VmHWM")).split()[1]) >> 10)
+"""
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    done = subprocess.run([sys.executable, "-c", code], cwd=root, capture_output=True, text=True, check=True)
+    assert int(done.stdout) < 400
