@@ -17,19 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.plans import analysis as A
 from marketlake.plans import cleaning as C
+from marketlake.plans import insights as IN
 from marketlake.plans import profiling as PR
 from marketlake.plans import quality as Q
 from marketlake.plans import reports as R
 from marketlake.plans import warehouse as W
 from marketlake.plans.jobs import LakeJobs, clean_frame
-from marketlake.schemas import LOADED_AT, raw_columns
+from marketlake.schemas import LOADED_AT, RAW_NAME, raw_columns
 from marketlake.session import checkpoint_root, new_work_dir
 from marketlake.streaming import jobs as ST
 from marketlake.sources.lake import Lake
 from marketlake.sources.raw import RawSource
 from marketlake.sources.staging import run_concurrently
 
-_REFRESHED: dict[tuple[str, str], LakeJobs] = {}
+_REFRESHED: dict[tuple, LakeJobs] = {}
 
 # The slice of the sales filters' worked example: purchases in 2021 of three
 # categories by customers in two states.
@@ -63,10 +64,14 @@ def build_star(jobs: LakeJobs) -> LakeJobs:
     return jobs
 
 
+def _feed(spark: SparkSession, raw_dir: str) -> tuple:
+    return spark.sparkContext.applicationId, raw_dir, RawSource(raw_dir).state(spark, [RAW_NAME[t] for t in STAR_INPUTS + ["categories"]])
+
+
 def refreshed(spark: SparkSession, raw_dir: str) -> LakeJobs:
-    """The jobs over a warehouse loaded from ``raw_dir`` in this session (the
-    first call builds it)."""
-    key = (spark.sparkContext.applicationId, raw_dir)
+    """The jobs over a warehouse loaded from ``raw_dir`` in this session.  The
+    first call builds it, and so does the first one after a raw file changed."""
+    key = _feed(spark, raw_dir)
     jobs = _REFRESHED.get(key)
     if jobs is None:
         jobs = build_star(fresh_jobs(spark, raw_dir, "lake"))
@@ -75,7 +80,7 @@ def refreshed(spark: SparkSession, raw_dir: str) -> LakeJobs:
 
 
 def view(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The sales view of the refreshed warehouse, persisted for the session's reports."""
+    """The sales view of the refreshed warehouse."""
     return refreshed(spark, raw_dir).dashboard_view()
 
 
@@ -88,9 +93,9 @@ def ingest_staging(spark, raw_dir):
 
 def end_to_end_refresh(spark, raw_dir):
     """Rebuild staging, clean and warehouse; ``(layer, table_name, row_count)``."""
-    jobs = fresh_jobs(spark, raw_dir, "refresh")
+    feed, jobs = _feed(spark, raw_dir), fresh_jobs(spark, raw_dir, "refresh")
     out = jobs.refresh()
-    _REFRESHED.setdefault((spark.sparkContext.applicationId, raw_dir), jobs)
+    _REFRESHED.setdefault(feed, jobs)
     return out
 
 
@@ -457,3 +462,61 @@ def approx_product_imputation(spark, raw_dir):
 def review_delivery_impact(spark, raw_dir):
     """Review scores by the delivery outcome of the reviewed order."""
     return R.review_delivery_impact(clean_job(spark, raw_dir, "reviews"), refreshed(spark, raw_dir).clean("orders"))
+
+
+# --------------------------------------------------------------------------- customers, sellers, routes, payments
+
+def _clean(spark, raw_dir, *tables):
+    """Cleaned and validated tables, in the order asked for."""
+    jobs = fresh_jobs(spark, raw_dir, "clean")
+    jobs.ingest(tables=list(tables))
+    run_concurrently([lambda t=t: jobs.clean_job(t) for t in tables], jobs.parallelism)
+    return [jobs.clean(t) for t in tables]
+
+
+def customer_address_history(spark, raw_dir):
+    """The addresses of each person and when each was valid."""
+    return IN.address_history(*_clean(spark, raw_dir, "orders", "customers"))
+
+
+def customer_cohort_retention(spark, raw_dir):
+    """How many customers buy again, by the month of their first purchase."""
+    jobs = refreshed(spark, raw_dir)
+    return IN.cohort_retention(jobs.warehouse("fact_order_items"), jobs.warehouse("dim_customer"), jobs.warehouse("dim_date"))
+
+
+def seller_scorecard(spark, raw_dir):
+    """Sales, punctuality and reviews of every seller."""
+    return IN.seller_scorecard(*_clean(spark, raw_dir, "order_items", "orders", "reviews"))
+
+
+def shipping_lane_performance(spark, raw_dir):
+    """Distance, freight and delivery from each seller state to each customer state."""
+    jobs = refreshed(spark, raw_dir)
+    return IN.shipping_lanes(jobs.warehouse("fact_order_items"), jobs.warehouse("dim_customer"), jobs.warehouse("dim_seller"),
+                             RawSource(raw_dir).read(spark, "raw_geolocation", with_position=False))
+
+
+def category_affinity(spark, raw_dir):
+    """Categories that are bought together."""
+    return IN.category_affinity(view(spark, raw_dir))
+
+
+def order_payment_reconciliation(spark, raw_dir):
+    """What each order cost against what was paid."""
+    return IN.payment_reconciliation(*_clean(spark, raw_dir, "order_items", "payments", "orders"))
+
+
+def payment_item_allocation(spark, raw_dir):
+    """Every payment split over the items of its order."""
+    return IN.payment_allocation(*_clean(spark, raw_dir, "payments", "order_items"))
+
+
+def order_backlog(spark, raw_dir):
+    """Open and overdue orders at the end of every day."""
+    return IN.order_backlog(*_clean(spark, raw_dir, "orders"))
+
+
+def product_size_repairs(spark, raw_dir):
+    """Missing and invalid product sizes and where their replacements come from."""
+    return IN.size_repairs(_staged(spark, raw_dir, ["products"])["products"])

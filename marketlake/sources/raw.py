@@ -47,6 +47,18 @@ class RawSource:
         status = _file_status(spark, self.path(table))
         return status.getModificationTime() if status is not None and status.isFile() else None
 
+    def state(self, spark: SparkSession, tables: list[str]) -> tuple:
+        """What tells one delivery of the tables from another: the number of each
+        table's files, their size and the time of the newest."""
+        found = []
+        for table in tables:
+            status = _file_status(spark, self.path(table))
+            files = [] if status is None else [status]
+            if files and status.isDirectory():
+                files = [f for f in status.getPath().getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(status.getPath()) if f.isFile()]
+            found.append((len(files), sum(f.getLen() for f in files), max((f.getModificationTime() for f in files), default=0)))
+        return tuple(found)
+
     def check_columns(self, spark: SparkSession, table: str) -> None:
         """Raise if the files lack a declared column: reading by a declared
         schema would give NULL for it."""

@@ -8,7 +8,7 @@ import pytest
 from marketlake.operators.validate import ValidationError
 
 from marketlake import catalog
-from marketlake.plans import analysis_sql, cleaning_sql, profiling_sql, quality_sql, reports_sql, warehouse_sql
+from marketlake.plans import analysis_sql, cleaning_sql, insights_sql, profiling_sql, quality_sql, reports_sql, warehouse_sql
 from tests.helpers import assert_same, duck
 
 CASES = {
@@ -39,6 +39,15 @@ CASES = {
     "rfm_segments": (catalog.rfm_segments, analysis_sql.RFM_SEGMENTS_SQL),
     "category_revenue_forecast": (catalog.category_revenue_forecast, analysis_sql.CATEGORY_REVENUE_FORECAST_SQL),
     "forecast_accuracy": (catalog.forecast_accuracy, analysis_sql.FORECAST_ACCURACY_SQL),
+    "customer_address_history": (catalog.customer_address_history, insights_sql.ADDRESS_HISTORY_SQL),
+    "customer_cohort_retention": (catalog.customer_cohort_retention, insights_sql.COHORT_RETENTION_SQL),
+    "seller_scorecard": (catalog.seller_scorecard, insights_sql.SELLER_SCORECARD_SQL),
+    "shipping_lane_performance": (catalog.shipping_lane_performance, insights_sql.SHIPPING_LANES_SQL),
+    "category_affinity": (catalog.category_affinity, insights_sql.CATEGORY_AFFINITY_SQL),
+    "order_payment_reconciliation": (catalog.order_payment_reconciliation, insights_sql.PAYMENT_RECONCILIATION_SQL),
+    "payment_item_allocation": (catalog.payment_item_allocation, insights_sql.PAYMENT_ALLOCATION_SQL),
+    "order_backlog": (catalog.order_backlog, insights_sql.ORDER_BACKLOG_SQL),
+    "product_size_repairs": (catalog.product_size_repairs, insights_sql.SIZE_REPAIRS_SQL),
 }
 
 
@@ -46,7 +55,8 @@ CASES = {
 # job -- and everything built on clean products -- must refuse to run there.
 NEEDS_PRODUCTS = {"clean_products", "dim_product", "fact_order_items", "sales_view", "executive_kpis",
                   "monthly_revenue", "top_categories_15", "daily_revenue_by_state", "filter_options", "rfm_segments",
-                  "category_revenue_forecast", "forecast_accuracy"}
+                  "category_revenue_forecast", "forecast_accuracy", "customer_cohort_retention", "shipping_lane_performance",
+                  "category_affinity"}
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
