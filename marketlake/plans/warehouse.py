@@ -114,28 +114,28 @@ def calendar_span(clean_orders: DataFrame, start: date = CALENDAR_START, end: da
 
 # --------------------------------------------------------------------------- dimensions
 
+def dimension_rows(name: str, clean: DataFrame) -> DataFrame:
+    """The distinct attribute rows of a dimension, before they have keys.  Sizes
+    become ``decimal(10,2)`` (half away from zero; a size that does not fit
+    becomes NULL and fails validation)."""
+    columns = {"dim_customer": DIM_CUSTOMER_COLUMNS, "dim_seller": DIM_SELLER_COLUMNS, "dim_product": DIM_PRODUCT_COLUMNS}[name][1:]
+    return clean.select(*[F.col(c).try_cast(MONEY).alias(c) if c in SIZES else c for c in columns]).distinct()
+
+
 def dim_customer(clean_customers: DataFrame) -> DataFrame:
     """Distinct customer attribute rows with ``customer_key`` 1..N in
     ``customer_id`` order."""
-    rows = clean_customers.select(*DIM_CUSTOMER_COLUMNS[1:]).distinct()
-    return dense_key(rows, ["customer_id"], "customer_key").select(*DIM_CUSTOMER_COLUMNS)
+    return dense_key(dimension_rows("dim_customer", clean_customers), ["customer_id"], "customer_key").select(*DIM_CUSTOMER_COLUMNS)
 
 
 def dim_seller(clean_sellers: DataFrame) -> DataFrame:
     """Distinct seller attribute rows with ``seller_key`` 1..N in ``seller_id`` order."""
-    rows = clean_sellers.select(*DIM_SELLER_COLUMNS[1:]).distinct()
-    return dense_key(rows, ["seller_id"], "seller_key").select(*DIM_SELLER_COLUMNS)
+    return dense_key(dimension_rows("dim_seller", clean_sellers), ["seller_id"], "seller_key").select(*DIM_SELLER_COLUMNS)
 
 
 def dim_product(clean_products: DataFrame) -> DataFrame:
-    """Distinct product attribute rows, sizes as ``decimal(10,2)`` (half away
-    from zero; a size that does not fit becomes NULL and fails validation),
-    with ``product_key`` 1..N in ``product_id`` order."""
-    rows = clean_products.select(
-        "product_id", "product_category_name", "product_category_name_english",
-        *[F.col(c).try_cast(MONEY).alias(c) for c in SIZES], "has_product_metadata",
-    ).distinct()
-    return dense_key(rows, ["product_id"], "product_key").select(*DIM_PRODUCT_COLUMNS)
+    """Distinct product attribute rows with ``product_key`` 1..N in ``product_id`` order."""
+    return dense_key(dimension_rows("dim_product", clean_products), ["product_id"], "product_key").select(*DIM_PRODUCT_COLUMNS)
 
 
 DIMENSION_RULES = {

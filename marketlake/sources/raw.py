@@ -73,8 +73,9 @@ class RawSource:
         With ``with_position`` the frame also carries ``_source_file`` and
         ``_source_row``: the file a row came from and its index in that file.
         Parquet exposes the index as ``_metadata.row_index``; a CSV file is read
-        whole by one task (multi-line records make it unsplittable), so a
-        monotonically increasing id preserves its order.
+        whole by one task, as any field may hold line breaks, so a monotonically
+        increasing id preserves its order.  Large CSV tables come as folders of
+        many files.
         """
         if not self.exists(spark, table):
             raise MissingInputError(f"raw table {table!r} not found at {self.path(table)}")
@@ -89,7 +90,7 @@ class RawSource:
                     SOURCE_ROW: F.col("_metadata.row_index"),
                 })
         elif self.fmt == "csv":
-            df = read_csv(spark, self.path(table), schema, multi_line=table == "raw_reviews")
+            df = read_csv(spark, self.path(table), schema)
             if with_position:
                 df = df.withColumns({
                     SOURCE_FILE: F.input_file_name(),
