@@ -7,13 +7,17 @@ compared with the page whose URL is nearest on the same host and which has
 another text: lines that both have, aligned by their longest common subsequence,
 belong to the site's template and are deleted.  Copies of a page, under whatever
 URL, are never compared with each other.
+
+Two articles may well share a sentence.  In marked articles a shared line is
+therefore deleted only at the beginning or end, and only if most articles of the
+host share it there with their neighbours.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -34,6 +38,7 @@ from marketlake.operators.keys import dense_key
 #: Pages are copies from this part of equal letters on; long texts, which no template has, from the second.
 SAME_TEXT, SAME_LONG_TEXT, LONG_TEXT = 0.9, 0.5, 1000
 NEIGHBOURS = 8  # pages looked at on either side for one with another text
+LEAST_ARTICLES = 3  # that begin or end with a line, for it to be the template's
 _BLOCK = 512
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
@@ -50,6 +55,7 @@ _ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search dia
 _SPACE = re.compile(r"\s+")
 _SEEN, _SET_ASIDE, _HIDDEN = range(3)
 _OUTSIDE, _IN_MAIN, _IN_ARTICLE, _WRAPPED = range(4)
+_ANYWHERE, _BEGINNING, _END = range(3)
 
 
 @lru_cache(4096)
@@ -67,6 +73,7 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[int, str]] = []
         self.open: list[tuple[str, int, int]] = [("", _SEEN, _OUTSIDE)]
+        self.names = Counter()  # of open elements, so that a tag without a partner costs no search
         self.text: list[str] = []
 
     def end_block(self) -> None:
@@ -102,13 +109,20 @@ class _Lines(HTMLParser):
         elif tag in _MAIN:
             place = max(place, _IN_ARTICLE if tag == "article" else _IN_MAIN)
         self.open.append((tag, state, place))
+        self.names[tag] += 1
+
+    def _close(self, at: int) -> None:
+        self.names.subtract(name for name, _, _ in self.open[at:])
+        del self.open[at:]
 
     def _close_open(self, *tags: str) -> None:
         """A new block ends a paragraph or list item that was left open."""
+        if not any(self.names[tag] for tag in tags):
+            return
         for at in range(len(self.open) - 1, 0, -1):
             name = self.open[at][0]
             if name in tags:
-                del self.open[at:]
+                self._close(at)
                 return
             if name not in _INLINE:
                 return
@@ -116,9 +130,11 @@ class _Lines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
             self.end_block()
+        if not self.names[tag]:
+            return
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] == tag:
-                del self.open[at:]
+                self._close(at)
                 return
             if tag in _INLINE and self.open[at][0] not in _INLINE:
                 return
@@ -148,22 +164,31 @@ def page_lines(html: str | None) -> tuple[list[str], list[str]]:
     return [text for place, text in reader.lines if place in marked], [text for place, text in reader.lines if place == _OUTSIDE]
 
 
+def _numbered(lines: list) -> Iterator[tuple]:
+    seen = Counter()
+    for line in lines:
+        seen[line] += 1
+        yield line, seen[line]
+
+
 def common_lines(one: list, other: list) -> list[int]:
-    """Places in ``one`` of a longest common subsequence with ``other``."""
-    places = defaultdict(list)
-    for j, line in enumerate(other):
-        places[line].append(j)
+    """Places in ``one`` of a longest common subsequence with ``other``.  Of a line
+    that repeats, the n-th copies correspond, so that time grows with the number
+    of lines and not with its square."""
+    places = {line: j for j, line in enumerate(_numbered(other))}
     ends: list[int] = []  # smallest end in ``other`` of a common subsequence of each length
     steps: list[tuple] = []
-    for i, line in enumerate(one):
-        for j in reversed(places.get(line, ())):
-            at = bisect_left(ends, j)
-            step = (i, steps[at - 1] if at else None)
-            if at == len(ends):
-                ends.append(j)
-                steps.append(step)
-            else:
-                ends[at], steps[at] = j, step
+    for i, line in enumerate(_numbered(one)):
+        j = places.get(line)
+        if j is None:
+            continue
+        at = bisect_left(ends, j)
+        step = (i, steps[at - 1] if at else None)
+        if at == len(ends):
+            ends.append(j)
+            steps.append(step)
+        else:
+            ends[at], steps[at] = j, step
     found, step = [], steps[-1] if steps else None
     while step:
         found.append(step[0])
@@ -183,18 +208,19 @@ def _packed(numbers: list[int], kind: str) -> bytes:
     return np.array(numbers, kind).tobytes()
 
 
-def _compared(html: str | None) -> tuple[list[str], list[str]]:
-    """The lines that may be a page's main text, and its others."""
+def _compared(html: str | None) -> tuple[list[str], list[str], bool]:
+    """The lines that may be a page's main text, its others, and whether the
+    page marks an article."""
     lines, others = page_lines(html)
-    return (lines, others) if lines else (others, [])
+    return (lines, others, True) if lines else (others, [], False)
 
 
 def _outlines(rows: Iterator[tuple]) -> Iterator[tuple]:
     for row, url, html in rows:
-        lines, others = _compared(html)
+        lines, others, marked = _compared(html)
         own = _packed([xxhash.xxh3_64_intdigest(line) for line in lines], "u8")
         yield (row, *_address(url), xxhash.xxh3_64_intdigest(own) - (1 << 63), own, _packed([len(line) for line in lines], "u4"),
-               _packed([xxhash.xxh3_64_intdigest(line) for line in others], "u8"))
+               _packed([xxhash.xxh3_64_intdigest(line) for line in others], "u8"), marked)
 
 
 class _Outline(NamedTuple):
@@ -204,6 +230,8 @@ class _Outline(NamedTuple):
     lines: list[int]
     sizes: list[int]
     others: list[int]
+    marked: bool
+    copies: int
 
 
 def template_lines(page: _Outline, near: Iterable[_Outline]) -> list[int]:
@@ -219,33 +247,46 @@ def template_lines(page: _Outline, near: Iterable[_Outline]) -> list[int]:
     return []
 
 
+def _at_ends(places: list[int], lines: int) -> Iterator[tuple[int, int]]:
+    """Those of ascending ``places`` that begin or end a page without a gap."""
+    for n, place in enumerate(places):
+        if place != n:
+            break
+        yield place, _BEGINNING
+    for n, place in enumerate(reversed(places), 1):
+        if place != lines - n:
+            break
+        yield place, _END
+
+
 def _shared(rows: Iterator[tuple]) -> Iterator[tuple]:
     """Rows come by block and place.  A block also holds the neighbours of its
     first and last pages."""
     for block, members in groupby(rows, itemgetter(0)):
         places, pages = [], []
-        for _, place, host, path, content, lines, sizes, others in members:
+        for _, place, host, path, content, lines, sizes, others, marked, copies in members:
             places.append(place)
-            pages.append(_Outline(host, path, content, np.frombuffer(lines, "u8").tolist(), np.frombuffer(sizes, "u4").tolist(), np.frombuffer(others, "u8").tolist()))
+            pages.append(_Outline(host, path, content, np.frombuffer(lines, "u8").tolist(), np.frombuffer(sizes, "u4").tolist(), np.frombuffer(others, "u8").tolist(), marked, copies))
         for at, page in enumerate(pages):
             if places[at] // _BLOCK != block or not page.lines:
                 continue
             around = [i for i in range(max(0, at - NEIGHBOURS), min(len(pages), at + NEIGHBOURS + 1)) if i != at and pages[i].host == page.host]
             around.sort(key=lambda i: (-len(commonprefix([page.path, pages[i].path])), abs(i - at), i))
             if found := template_lines(page, (pages[i] for i in around)):
-                yield page.host, page.content, _packed(found, "u4")
+                for at_line, where in _at_ends(found, len(page.lines)) if page.marked else ((i, _ANYWHERE) for i in found):
+                    yield page.host, page.content, at_line, page.lines[at_line] - (1 << 63), where, page.copies
 
 
 def _texts(rows: Iterator[tuple]) -> Iterator[tuple]:
     for identifier, url, html, shared in rows:
-        template = set(np.frombuffer(shared or b"", "u4").tolist())
+        template = set(shared or ())
         text = "\n\n".join(line for i, line in enumerate(_compared(html)[0]) if i not in template)
         yield identifier, url, text, len(text)
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id") -> DataFrame:
     """One row per row of ``pages``: the id, ``url``, the main ``text`` (blocks
-    parted by an empty line, no text: empty) and ``n_chars``.
+    parted by an empty line, no text: empty) and ``n_chars``.  Null html is empty.
 
     Pages of a host with the same lines are one page for the comparison.  These
     are put in URL order by host and path over the whole cluster, and only
@@ -253,12 +294,18 @@ def extract_text(pages: DataFrame, id_column: str = "page_id") -> DataFrame:
     other.  ``pages`` must be read from files."""
     source = with_row(pages.select(F.col(id_column).alias("id"), "url", "html"))
     outlines = stored(map_rows(source.select(ROW, "url", "html"), _outlines, {
-        ROW: "bigint", "host": "string", "path": "string", "content": "bigint", "lines": "binary", "sizes": "binary", "others": "binary"}), "outlines")
-    texts = outlines.groupBy("host", "content").agg(F.min(F.struct("path", ROW, "lines", "sizes", "others")).alias("first")).select("host", "content", "first.*").drop(ROW)
+        ROW: "bigint", "host": "string", "path": "string", "content": "bigint", "lines": "binary", "sizes": "binary", "others": "binary", "marked": "boolean"}), "outlines")
+    texts = outlines.groupBy("host", "content").agg(
+        F.min(F.struct("path", ROW, "lines", "sizes", "others", "marked")).alias("first"), F.count(F.lit(1)).alias("copies")).select("host", "content", "first.*", "copies").drop(ROW)
     placed = dense_key(texts, ["host", "path", "content"], "place")
     blocks = F.array_distinct(F.transform(F.array(F.lit(-NEIGHBOURS), F.lit(0), F.lit(NEIGHBOURS)), lambda step: F.floor((F.col("place") + step) / _BLOCK)))
-    dealt = placed.select(F.explode(blocks).alias("block"), "place", "host", "path", "content", "lines", "sizes", "others").repartition("block").sortWithinPartitions("block", "place")
-    template = map_rows(dealt, _shared, {"host": "string", "content": "bigint", "shared": "binary"})
-    shared = outlines.select(ROW, "host", "content").join(template, ["host", "content"]).select(ROW, "shared")
+    dealt = placed.select(F.explode(blocks).alias("block"), "place", "host", "path", "content", "lines", "sizes", "others", "marked", "copies").repartition("block").sortWithinPartitions("block", "place")
+    found = stored(map_rows(dealt, _shared, {"host": "string", "content": "bigint", "place": "int", "line": "bigint", "at": "int", "copies": "bigint"}), "shared-lines")
+    articles = outlines.where("marked").groupBy("host").agg(F.count(F.lit(1)).alias("articles"))
+    usual = found.where(F.col("at") != _ANYWHERE).groupBy("host", "line", "at").agg(F.sum("copies").alias("having")).join(articles, "host").where(
+        (F.col("having") >= LEAST_ARTICLES) & (2 * F.col("having") > F.col("articles"))).select("host", "line", "at")
+    template = found.where(F.col("at") == _ANYWHERE).unionByName(found.join(usual, ["host", "line", "at"], "left_semi"))
+    places = template.groupBy("host", "content").agg(F.collect_set("place").alias("shared"))
+    shared = outlines.select(ROW, "host", "content").join(places, ["host", "content"]).select(ROW, "shared")
     return map_rows(source.join(shared, ROW, "left").select("id", "url", "html", "shared"), _texts,
                     {id_column: type_of(pages, id_column), "url": "string", "text": "string", "n_chars": "bigint"})

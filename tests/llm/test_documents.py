@@ -6,6 +6,7 @@ import os
 import re
 import zlib
 from collections import Counter, defaultdict
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +15,7 @@ import xxhash
 
 from marketlake.llm import queries
 from marketlake.llm.byte_pairs import SPLIT_PATTERN, default_ranks, read_ranks
+from marketlake.llm.page_text import page_lines
 
 SPACE = "[\x20\x09-\x0d]+"
 
@@ -139,6 +141,23 @@ def test_fingerprints_estimate_similarity(spark, folder, docs):
     assert all(len(prints) == 1 for prints in by_text.values())
 
 
+def test_page_texts_lose_only_what_most_pages_of_a_host_share(spark, folder):
+    pages = pq.read_table(f"{folder}/pages.parquet").to_pylist()
+    read = [(urlsplit(page["url"] or "").hostname or "", *page_lines(page["html"])) for page in pages]
+    having, size = Counter((host, line) for host, marked, _ in read for line in set(marked)), Counter(host for host, marked, _ in read if marked)
+    found = defaultdict(list)
+    for row in queries.page_texts(spark, folder).collect():
+        assert row.n_chars == len(row.text)
+        found[row.page_id, row.url].append(row.text)
+    for page, (host, marked, others) in zip(pages, read, strict=True):
+        shared = {line for line in marked if having[host, line] >= 3 and 2 * having[host, line] > size[host]}
+        texts = [text.split("\n\n") if text else [] for text in found[page["page_id"], page["url"]]]
+        if marked:
+            assert any([line for line in text if line not in shared] == [line for line in marked if line not in shared] for text in texts)
+        else:
+            assert any(set(text) <= set(others) for text in texts)
+
+
 def test_tokens(spark, folder, docs):
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, read_ranks(default_ranks()).splitlines())}
     encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})

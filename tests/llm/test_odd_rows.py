@@ -6,6 +6,7 @@ import os
 import re
 import subprocess
 import sys
+import time
 from collections import Counter
 
 import pytest
@@ -187,3 +188,21 @@ print(int(next(line for line in open("/proc/self/status") if line.startswith("Vm
     root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     done = subprocess.run([sys.executable, "-c", code], cwd=root, capture_output=True, text=True, check=True)
     assert int(done.stdout) < 400
+
+
+def test_sentences_that_articles_share_by_chance_stay(spark, tmp_path):
+    # Made-up stories: neighbours have a sentence in common, in the middle or at
+    # an end; all of them begin and end with the same line.
+    stories = [["It rained", f"Story {i}", "Nobody was hurt"] if i % 4 < 2 else [f"Story {i}", "It rained", f"End {i}"] for i in range(8)]
+    pages = [(f"http://a.org/{i}", PAGE.format("<article>" + "".join(f"<p>{line}</p>" for line in ["By our staff", *story, "Tell your friends"]) + "</article>")) for i, story in enumerate(stories)]
+    assert texts_of(spark, f"{tmp_path}/pages", pages) == ["\n\n".join(story) for story in stories]
+    assert texts_of(spark, f"{tmp_path}/two", [("http://b.org/1", PAGE.format("<article><p>It rained</p><p>One</p></article>")),
+                                               ("http://b.org/2", PAGE.format("<article><p>It rained</p><p>Two</p></article>"))]) == ["It rained\n\nOne", "It rained\n\nTwo"]
+
+
+@pytest.mark.parametrize("html", ["<p>same</p>" * 100_000, "<div>" * 100_000 + "</p></b>" * 100_000, "<b>" * 100_000 + "<p>x" * 100_000, "<li>x" * 100_000])
+def test_time_grows_with_a_page_and_not_with_its_square(html):
+    start = time.process_time()
+    lines = page_text.page_lines(html)[1]
+    assert page_text.common_lines(lines, lines[1:]) == list(range(max(0, len(lines) - 1)))
+    assert time.process_time() - start < 20
