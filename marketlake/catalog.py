@@ -91,6 +91,14 @@ def ingest_staging(spark, raw_dir):
     return fresh_jobs(spark, raw_dir, "staging").ingest()
 
 
+def load_csv_feed(spark, csv_dir):
+    """Load the nine raw tables from ``<table>.csv`` files into staging, columns
+    taken by their names in the header, and report what each column holds."""
+    jobs = LakeJobs(spark, RawSource(csv_dir, "csv"), Lake(new_work_dir(spark, "csv-feed")))
+    jobs.ingest()
+    return PR.column_contents({name: jobs.staging(name).select(*raw_columns(raw)) for name, raw in RAW_NAME.items()})
+
+
 def end_to_end_refresh(spark, raw_dir):
     """Rebuild staging, clean and warehouse; ``(layer, table_name, row_count)``."""
     feed, jobs = _feed(spark, raw_dir), fresh_jobs(spark, raw_dir, "refresh")

@@ -15,7 +15,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -152,12 +154,12 @@ def trend_weekday_fit(daily: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     df = daily.withColumn("y", F.col("revenue").cast("double"))
     first = df.groupBy(*keys).agg(F.min("full_date").alias("_first"))
     df = df.join(first, list(keys)).withColumn("t", F.datediff("full_date", "_first").cast("double"))
-    line = df.groupBy(*keys).agg(F.regr_intercept("y", "t").alias("a"), F.regr_slope("y", "t").alias("b"),
-                                 F.first("_first").alias("_first"), F.max("full_date").alias("_last"))
     # A single fitted day has no slope: the line is flat at its value.
+    line = df.groupBy(*keys).agg(F.coalesce(F.regr_intercept("y", "t"), F.avg("y")).alias("a"), F.regr_slope("y", "t").alias("b"),
+                                 F.first("_first").alias("_first"), F.max("full_date").alias("_last"))
     line = line.withColumn("b", F.coalesce("b", F.lit(0.0)))
     resid = df.join(line.select(*keys, "a", "b"), list(keys)).withColumn(
-        "r", F.col("y") - (F.coalesce(F.col("a"), F.col("y")) + F.col("b") * F.col("t")))
+        "r", F.col("y") - (F.col("a") + F.col("b") * F.col("t")))
     effects = resid.groupBy(*keys, iso_weekday(F.col("full_date")).alias("dow")).agg(F.avg("r").alias("effect"))
     return line, effects
 
@@ -215,30 +217,47 @@ def fourier_design(t: np.ndarray, weekly: int = 3, yearly: int = 10) -> np.ndarr
     return np.column_stack([np.ones_like(t), t] + _fourier(t, 7.0, weekly) + _fourier(t, 365.25, yearly))
 
 
+def _reduced(x: np.ndarray) -> np.ndarray:
+    """The triangular factor of a QR decomposition: as many rows as columns at
+    most, and the same least-squares problem."""
+    return np.linalg.qr(x, mode="r") if len(x) > x.shape[1] else x
+
+
 def fourier_forecast(daily: DataFrame, keys: Sequence[str] = (), horizon: int = 90) -> DataFrame:
     """Least-squares fit of trend plus 3 weekly and 10 yearly Fourier pairs per
     series (minimum-norm solution when not unique), forecast ``horizon`` days.
-    Each series is one group of at most one row per day, fitted with NumPy on
-    an executor."""
+
+    Each task reduces its days of a series to a small triangular matrix.  Only
+    these matrices meet in one group, where they give the solution that all days
+    together would."""
     ship_package(daily.sparkSession)
     daily, keys = _keyed(daily, keys)
+    ends = daily.groupBy(*keys).agg(F.min("full_date").alias("_first"), F.max("full_date").alias("_last"))
     key_schema = ", ".join(f"`{k}` {t}" for k, t in daily.select(*keys).dtypes)
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("full_date")
-        dates = pd.to_datetime(pdf["full_date"])
-        t = ((dates - dates.iloc[0]).dt.days).to_numpy(dtype=float)
-        coef, *_ = np.linalg.lstsq(fourier_design(t), pdf["revenue"].astype(float).to_numpy(), rcond=None)
-        future = pd.date_range(dates.iloc[-1] + pd.Timedelta(days=1), periods=horizon, freq="D")
-        tf = ((future - dates.iloc[0]).days).to_numpy(dtype=float)
-        out = pd.DataFrame({"full_date": future.date, "yhat": fourier_design(tf) @ coef})
-        for k in keys:
-            out.insert(0, k, pdf[k].iloc[0])
+    same = reduce(lambda x, y: x & y, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
+    timed = daily.join(ends.select(*[F.col(k).alias(f"_of_{k}") for k in keys], "_first", "_last"), same).select(
+        *keys, "_first", "_last", F.datediff("full_date", "_first").cast("double").alias("t"), F.col("revenue").cast("double").alias("y"))
+
+    def reduced(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            for _, days in part.groupby([*keys, "_first", "_last"], dropna=False, sort=False):
+                out = days[[*keys, "_first", "_last"]].head(1).copy()
+                out["rows"] = [_reduced(np.column_stack([fourier_design(days["t"].to_numpy()), days["y"]])).ravel()]
+                yield out
+
+    def fit(part: pd.DataFrame) -> pd.DataFrame:
+        width = fourier_design(np.zeros(1)).shape[1] + 1
+        rows = _reduced(np.vstack([row.reshape(-1, width) for row in part["rows"]]))
+        coef, *_ = np.linalg.lstsq(rows[:, :-1], rows[:, -1], rcond=None)
+        first, last = pd.Timestamp(part["_first"].iloc[0]), pd.Timestamp(part["_last"].iloc[0])
+        future = pd.date_range(last + pd.Timedelta(days=1), periods=horizon, freq="D")
+        out = pd.DataFrame({"full_date": future.date, "yhat": fourier_design((future - first).days.to_numpy(dtype=float)) @ coef})
+        for k in reversed(keys):
+            out.insert(0, k, part[k].iloc[0])
         return out
 
-    schema = f"{key_schema}, full_date date, yhat double"
-    out = daily.select(*keys, "full_date", F.col("revenue").cast("double").alias("revenue")).groupBy(*keys) \
-        .applyInPandas(fit, schema)
+    matrices = timed.mapInPandas(reduced, f"{key_schema}, _first date, _last date, rows array<double>")
+    out = matrices.groupBy(*keys).applyInPandas(fit, f"{key_schema}, full_date date, yhat double")
     return out.drop(SERIES) if SERIES in keys else out
 
 
@@ -274,16 +293,15 @@ def _changepoint_fit(t: np.ndarray, y: np.ndarray, cps: np.ndarray, seasonal: np
 def changepoint_forecast(daily: DataFrame, keys: Sequence[str] = (), horizon: int = 90,
                          n_changepoints: int = 25, changepoint_range: float = 0.8,
                          changepoint_prior_scale: float = 0.05, seasonality_prior_scale: float = 10.0,
-                         interval_width: float = 0.8, samples: int = 500, seed: int = 0) -> DataFrame:
+                         interval_width: float = 0.8) -> DataFrame:
     """Piecewise-linear trend with up to ``n_changepoints`` rate changes in the
     first ``changepoint_range`` of the history, weekly (order 3) and yearly
-    (order 10) seasonality, and uncertainty bands from simulated future rate
-    changes and noise.  Returns ``(keys..., full_date, yhat, yhat_lower,
+    (order 10) seasonality, and uncertainty bands from the variance of future
+    rate changes and noise.  Returns ``(keys..., full_date, yhat, yhat_lower,
     yhat_upper, trend)`` for ``horizon`` days after each series' last day."""
     ship_package(daily.sparkSession)
     daily, keys = _keyed(daily, keys)
     key_schema = ", ".join(f"`{k}` {t}" for k, t in daily.select(*keys).dtypes)
-    lo_q, hi_q = (1 - interval_width) / 2, (1 + interval_width) / 2
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("full_date")
@@ -307,25 +325,15 @@ def changepoint_forecast(daily: DataFrame, keys: Sequence[str] = (), horizon: in
                                           if n_cp else 0.0)
         season = fourier_design(fdays)[:, 2:] @ beta[2 + n_cp:]
         yhat = trend + season
-        # Future rate changes: as frequent as in the history, sized like the
-        # fitted ones (Laplace), plus observation noise.
-        rng = np.random.default_rng(seed)
-        mean_delta = float(np.mean(np.abs(beta[2:2 + n_cp]))) if n_cp else 0.0
-        rate = n_cp / 1.0
-        sims = np.empty((samples, horizon))
+        # The spread of a day: noise, and rate changes as frequent and as large as
+        # the fitted ones (Laplace), each of which moves the trend from its day on.
+        size = float(np.mean(np.abs(beta[2:2 + n_cp]))) if n_cp else 0.0
         step = np.diff(np.concatenate([[t[-1]], ft]))
-        for i in range(samples):
-            changes = rng.random(horizon) < rate * step
-            deltas = np.where(changes, rng.laplace(0.0, mean_delta or 1e-12, horizon), 0.0)
-            slope_shift = np.cumsum(deltas)
-            extra = np.cumsum(slope_shift * step)
-            sims[i] = trend + extra + season + rng.normal(0.0, sigma, horizon)
-        out = pd.DataFrame({
-            "full_date": future.date, "yhat": yhat * scale,
-            "yhat_lower": np.quantile(sims, lo_q, axis=0) * scale,
-            "yhat_upper": np.quantile(sims, hi_q, axis=0) * scale,
-            "trend": trend * scale,
-        })
+        ahead = np.maximum(ft[:, None] - ft[None, :] + step[None, :], 0.0)
+        spread = np.sqrt(sigma ** 2 + (2 * size ** 2 * np.minimum(n_cp * step, 1.0) * ahead ** 2).sum(1))
+        reach = NormalDist().inv_cdf((1 + interval_width) / 2) * spread
+        out = pd.DataFrame({"full_date": future.date, "yhat": yhat * scale, "yhat_lower": (yhat - reach) * scale,
+                            "yhat_upper": (yhat + reach) * scale, "trend": trend * scale})
         for key in keys:
             out.insert(0, key, pdf[key].iloc[0])
         return out

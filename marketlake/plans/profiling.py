@@ -83,6 +83,13 @@ def profile_correlation(tables):
     return each_table(tables, P.correlations)
 
 
+def column_contents(tables):
+    """Per column: the table's rows, missing values and distinct present values."""
+    distinct = profile_cardinality(tables).select("table_name", "column_name", F.col("distinct_count").alias("distinct_values"))
+    return profile_missing(tables).join(distinct, ["table_name", "column_name"]).select(
+        "table_name", "column_name", "row_count", F.col("null_count").alias("missing_values"), "distinct_values")
+
+
 def profile_staging(tables):
     """Per column: stored type, missing values, distinct present values and
     the table's exact duplicate rows, in one report."""

@@ -25,6 +25,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.enableVectorizedReader": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Streams keep a row per key; RocksDB holds them on disk, not in the heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -41,12 +43,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable: the context's checkpoint folder is
-    taken from ``spark.checkpoint.dir``."""
-    checkpoint_root(spark)
-
-
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/marketlake-{purpose}-{uuid.uuid4().hex[:12]}"
