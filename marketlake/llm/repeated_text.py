@@ -30,6 +30,7 @@ from marketlake.llm.rows import ROW, map_rows, stored, type_of, with_row
 
 LENGTH, ANCHOR = 200, 64
 POOL_BYTES = 1 << 18
+LARGE_BYTES = 2 << 20  # of different surroundings of one string, from which on longer strings are used
 _END = 0xFF  # no byte of UTF-8
 
 
@@ -216,7 +217,7 @@ def _search(source: DataFrame, length: int, anchors: tuple[int, ...]) -> tuple[D
     variants = found.where("kind = 'variant'").select("key", "content", "copies", "body")
     if len(anchors) > 1:
         # Many different stretches around one frequent string: file their windows anew, under longer strings.
-        large = stored(variants.groupBy("key").agg(F.sum(F.length("body").cast("bigint")).alias("n")).where(F.col("n") > 64 * POOL_BYTES).select("key"), "large")
+        large = stored(variants.groupBy("key").agg(F.sum(F.length("body").cast("bigint")).alias("n")).where(F.col("n") > LARGE_BYTES).select("key"), "large")
         more = None if large.isEmpty() else stored(variants.join(large, "key", "left_semi"), "large")
         if more is not None:
             variants = variants.join(large, "key", "left_anti")
