@@ -216,10 +216,10 @@ def _compared(html: str | None) -> tuple[list[str], list[str], bool]:
 
 
 def _outlines(rows: Iterator[tuple]) -> Iterator[tuple]:
-    for row, url, html in rows:
+    for row, identifier, url, html in rows:
         lines, others, marked = _compared(html)
         own = _packed([xxhash.xxh3_64_intdigest(line) for line in lines], "u8")
-        yield (row, *_address(url), xxhash.xxh3_64_intdigest(own) - (1 << 63), own, _packed([len(line) for line in lines], "u4"),
+        yield (row, identifier, url, "\n\n".join(lines), *_address(url), xxhash.xxh3_64_intdigest(own) - (1 << 63), own, _packed([len(line) for line in lines], "u4"),
                _packed([xxhash.xxh3_64_intdigest(line) for line in others], "u8"), marked)
 
 
@@ -277,24 +277,18 @@ def _shared(rows: Iterator[tuple]) -> Iterator[tuple]:
                     yield page.host, page.content, at_line, page.lines[at_line] - (1 << 63), where, page.copies
 
 
-def _texts(rows: Iterator[tuple]) -> Iterator[tuple]:
-    for identifier, url, html, shared in rows:
-        template = set(shared or ())
-        text = "\n\n".join(line for i, line in enumerate(_compared(html)[0]) if i not in template)
-        yield identifier, url, text, len(text)
-
-
 def extract_text(pages: DataFrame, id_column: str = "page_id") -> DataFrame:
     """One row per row of ``pages``: the id, ``url``, the main ``text`` (blocks
     parted by an empty line, no text: empty) and ``n_chars``.  Null html is empty.
 
     Pages of a host with the same lines are one page for the comparison.  These
-    are put in URL order by host and path over the whole cluster, and only
-    hashes of their lines travel.  Pages without a URL are compared with each
-    other.  ``pages`` must be read from files."""
+    are put in URL order by host and path over the whole cluster.  Every page is
+    parsed once; hashes of lines and main texts travel, html doesn't.  Pages
+    without a URL are compared with each other.  ``pages`` must be read from
+    files."""
     source = with_row(pages.select(F.col(id_column).alias("id"), "url", "html"))
-    outlines = stored(map_rows(source.select(ROW, "url", "html"), _outlines, {
-        ROW: "bigint", "host": "string", "path": "string", "content": "bigint", "lines": "binary", "sizes": "binary", "others": "binary", "marked": "boolean"}), "outlines")
+    outlines = stored(map_rows(source.select(ROW, "id", "url", "html"), _outlines, {
+        ROW: "bigint", "id": type_of(pages, id_column), "url": "string", "text": "string", "host": "string", "path": "string", "content": "bigint", "lines": "binary", "sizes": "binary", "others": "binary", "marked": "boolean"}), "outlines")
     texts = outlines.groupBy("host", "content").agg(
         F.min(F.struct("path", ROW, "lines", "sizes", "others", "marked")).alias("first"), F.count(F.lit(1)).alias("copies")).select("host", "content", "first.*", "copies").drop(ROW)
     placed = dense_key(texts, ["host", "path", "content"], "place")
@@ -302,10 +296,12 @@ def extract_text(pages: DataFrame, id_column: str = "page_id") -> DataFrame:
     dealt = placed.select(F.explode(blocks).alias("block"), "place", "host", "path", "content", "lines", "sizes", "others", "marked", "copies").repartition("block").sortWithinPartitions("block", "place")
     found = stored(map_rows(dealt, _shared, {"host": "string", "content": "bigint", "place": "int", "line": "bigint", "at": "int", "copies": "bigint"}), "shared-lines")
     articles = outlines.where("marked").groupBy("host").agg(F.count(F.lit(1)).alias("articles"))
-    usual = found.where(F.col("at") != _ANYWHERE).groupBy("host", "line", "at").agg(F.sum("copies").alias("having")).join(articles, "host").where(
+    ends = found.where(F.col("at") != _ANYWHERE).select("host", "content", "line", "at", "copies").distinct()  # a page may repeat a line
+    usual = ends.groupBy("host", "line", "at").agg(F.sum("copies").alias("having")).join(articles, "host").where(
         (F.col("having") >= LEAST_ARTICLES) & (2 * F.col("having") > F.col("articles"))).select("host", "line", "at")
     template = found.where(F.col("at") == _ANYWHERE).unionByName(found.join(usual, ["host", "line", "at"], "left_semi"))
     places = template.groupBy("host", "content").agg(F.collect_set("place").alias("shared"))
-    shared = outlines.select(ROW, "host", "content").join(places, ["host", "content"]).select(ROW, "shared")
-    return map_rows(source.join(shared, ROW, "left").select("id", "url", "html", "shared"), _texts,
-                    {id_column: type_of(pages, id_column), "url": "string", "text": "string", "n_chars": "bigint"})
+    # Blocks hold no line breaks, so the stored text can be parted again.
+    left = F.expr("array_join(filter(split(text, '\\n\\n'), (line, i) -> not array_contains(shared, i)), '\\n\\n')")
+    return outlines.select("id", "url", "text", "host", "content").join(places, ["host", "content"], "left").select(
+        F.col("id").alias(id_column), "url", F.when(F.col("shared").isNull(), F.col("text")).otherwise(left).alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))
