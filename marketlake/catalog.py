@@ -21,6 +21,7 @@ from marketlake.plans import insights as IN
 from marketlake.plans import profiling as PR
 from marketlake.plans import quality as Q
 from marketlake.plans import reports as R
+from marketlake.plans import review_risk
 from marketlake.plans import warehouse as W
 from marketlake.plans.jobs import LakeJobs, clean_frame
 from marketlake.schemas import LOADED_AT, RAW_NAME, raw_columns
@@ -525,6 +526,24 @@ def order_backlog(spark, raw_dir):
     return IN.order_backlog(*_clean(spark, raw_dir, "orders"))
 
 
+def dashboard_cube(spark, raw_dir):
+    """The headline figures for every selection of the dashboard, kept as the
+    warehouse table ``sales_cube``."""
+    jobs = refreshed(spark, raw_dir)
+    jobs.lake.overwrite(R.sales_cube(jobs.dashboard_view()), "warehouse", "sales_cube")
+    return jobs.lake.read(spark, "warehouse", "sales_cube")
+
+
+def review_complaint_terms(spark, raw_dir):
+    """The words of bad reviews."""
+    return IN.complaint_terms(*_clean(spark, raw_dir, "reviews"))
+
+
+def low_review_risk(spark, raw_dir):
+    """The chance of a bad review for every delivered order purchased since 2022."""
+    return review_risk.low_review_risk(*_clean(spark, raw_dir, "orders", "order_items", "reviews"), rated_from=date(2022, 1, 1))
+
+
 def product_size_repairs(spark, raw_dir):
     """Missing and invalid product sizes and where their replacements come from."""
     return IN.size_repairs(_staged(spark, raw_dir, ["products"])["products"])

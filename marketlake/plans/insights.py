@@ -179,6 +179,26 @@ def payment_allocation(payments: DataFrame, items: DataFrame) -> DataFrame:
     return paid.select("order_id", "payment_sequential", "order_item_id", "payment_type", (part.cast("decimal(20,0)") / 100).cast(CENTS).alias("allocated_value"))
 
 
+# --------------------------------------------------------------------------- reviews
+
+#: A letter and all letters and combining marks after it, in any script.
+WORD = r"\p{L}[\p{L}\p{M}]*"
+
+
+def complaint_terms(reviews: DataFrame) -> DataFrame:
+    """How often each word of review titles and messages comes with one or two
+    stars.  A review counts once for each of its words."""
+    low = F.col("review_score") <= 2
+    written = reviews.where("review_comment_title is not null or review_comment_message is not null")
+    found = F.regexp_extract_all(F.concat_ws("\n", "review_comment_title", "review_comment_message"), F.lit(WORD), F.lit(0))
+    terms = written.select("review_score", F.explode(F.array_distinct(F.transform(found, F.lower))).alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("review_count"), F.count_if(low).alias("low_review_count"), _mean(F.col("review_score")).alias("avg_review_score"))
+    overall = written.agg((F.count_if(low) / F.count(F.lit(1))).alias("low_share"))  # one row
+    return terms.join(F.broadcast(overall)).select(
+        "word", "review_count", "low_review_count", "avg_review_score",
+        F.try_divide(F.col("low_review_count") / F.col("review_count"), F.col("low_share")).alias("lift"))
+
+
 # --------------------------------------------------------------------------- open orders and product repairs
 
 def order_backlog(orders: DataFrame) -> DataFrame:

@@ -101,3 +101,12 @@ SIZE_REPAIRS_SQL = f"WITH {CLEAN_CTES}\n" + "\nUNION ALL\n".join(f"""
 SELECT '{size}' AS size_column, count(*) AS products, count(*) FILTER (_raw_{size} IS NULL) AS missing_values, count(*) FILTER (_raw_{size} <= 0) AS invalid_values,
        count(*) FILTER ({size} IS NULL AND m_{size} IS NOT NULL) AS filled_from_category, count(*) FILTER ({size} IS NULL AND m_{size} IS NULL) AS filled_from_all
 FROM (SELECT n.*, CASE WHEN _raw_{size} > 0 THEN _raw_{size} END AS {size} FROM n_products n) LEFT JOIN cat_medians USING (product_category_name)""" for size in _SIZES)
+
+COMPLAINT_TERMS_SQL = f"""
+WITH {CLEAN_CTES},
+r AS (SELECT row_number() OVER () AS id, review_score AS score, concat_ws(chr(10), review_comment_title, review_comment_message) AS words
+      FROM clean_reviews WHERE has_review_title OR has_review_message),
+w AS (SELECT DISTINCT id, score, lower(unnest(regexp_extract_all(words, '\\p{{L}}[\\p{{L}}\\p{{M}}]*'))) AS word FROM r)
+SELECT word, count(*) AS review_count, count(*) FILTER (score <= 2) AS low_review_count, avg(score) AS avg_review_score,
+       count(*) FILTER (score <= 2) / count(*) / nullif((SELECT avg((score <= 2)::INT) FROM r), 0) AS lift
+FROM w GROUP BY word"""

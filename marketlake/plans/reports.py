@@ -126,6 +126,44 @@ def executive_kpis(view: DataFrame) -> DataFrame:
     )
 
 
+CUBE_CHOICES = ["year", "product_category_name_english", "customer_state", "seller_state"]
+
+
+def sales_cube(view: DataFrame) -> DataFrame:
+    """The headline figures for every choice of year, category, customer state
+    and seller state; NULL where a choice is left open.
+
+    The items are shuffled once, by order.  An order has one year and one
+    customer, so only its categories and seller states can repeat it within a
+    selection.  It is therefore marked once per category, once per seller state,
+    once per pair of both and once in all.  These marks add up like money does:
+    the sixteen kinds of selection are summed from one row per combination of
+    choices, not from the items."""
+    category, seller = "product_category_name_english", "seller_state"
+    lines = view.select("order_id", *CUBE_CHOICES, "total_item_value", "delivery_date_key", "days_to_deliver", "delivered_on_time").repartition("order_id")
+    days = F.when(_delivered(), F.col("days_to_deliver"))
+    sums = {"total_revenue": F.sum(_revenue()), "items_sold": F.count(F.lit(1)), "delivered_items": F.count_if(_delivered()),
+            "on_time": F.count_if(_delivered() & F.col("delivered_on_time")), "days": F.sum(days), "timed": F.count(days)}
+    per_order = lines.groupBy("order_id", *CUBE_CHOICES).agg(*[value.alias(name) for name, value in sums.items()])
+
+    def first(among: list[str], by: list[str]) -> Column:
+        return (F.row_number().over(Window.partitionBy("order_id", *among).orderBy(*by)) == 1).cast("bigint")
+
+    marks = {"orders": first([], [category, seller]), "orders_by_category": first([category], [seller]),
+             "orders_by_seller": first([seller], [category]), "orders_by_both": F.lit(1).cast("bigint")}
+    cells = per_order.withColumns(marks).groupBy(*CUBE_CHOICES).agg(*[F.sum(name).alias(name) for name in (*sums, *marks)])
+    cube = cells.cube(*CUBE_CHOICES).agg(
+        *[F.sum(name).alias(name) for name in (*sums, *marks)], F.grouping(category).alias("any_category"), F.grouping(seller).alias("any_seller"))
+    orders = (F.when((F.col("any_category") == 1) & (F.col("any_seller") == 1), F.col("orders")).when(F.col("any_seller") == 1, F.col("orders_by_category"))
+              .when(F.col("any_category") == 1, F.col("orders_by_seller")).otherwise(F.col("orders_by_both")))
+    return cube.withColumn("total_orders", orders).select(
+        *CUBE_CHOICES, F.col("total_revenue").cast("decimal(20,2)").alias("total_revenue"), "total_orders", "items_sold",
+        safe_ratio(F.col("total_revenue"), F.col("total_orders")).alias("avg_order_value"),
+        "delivered_items", (F.col("items_sold") - F.col("delivered_items")).alias("undelivered_items"),
+        F.try_divide(F.col("days").cast("double"), F.col("timed")).alias("avg_days_to_deliver"),
+        F.coalesce(F.try_divide(100.0 * F.col("on_time"), F.col("delivered_items")), F.lit(0.0)).alias("on_time_rate"))
+
+
 def monthly_revenue(view: DataFrame) -> DataFrame:
     """Revenue, distinct orders and mean item value per purchase month; months
     without rows are absent."""

@@ -26,6 +26,8 @@ FROM {{src}} GROUP BY year, month_num, month_name"""
 
 EXECUTIVE_KPIS_SQL = WITH_STAR + EXECUTIVE_KPIS_BODY.format(src="sales_view")
 MONTHLY_REVENUE_SQL = WITH_STAR + MONTHLY_REVENUE_BODY.format(src="sales_view")
+SALES_CUBE_SQL = (WITH_STAR + EXECUTIVE_KPIS_BODY.format(src="sales_view").replace("SELECT", "SELECT year, product_category_name_english, customer_state, seller_state,", 1)
+                  + " GROUP BY CUBE (year, product_category_name_english, customer_state, seller_state) HAVING count(*) > 0")
 
 CATEGORY_PERFORMANCE_SQL = f"""{WITH_STAR}
 SELECT product_category_name_english, {_REV} AS total_revenue, count(DISTINCT order_id) AS order_count,

@@ -47,6 +47,8 @@ CASES = {
     "order_payment_reconciliation": (catalog.order_payment_reconciliation, insights_sql.PAYMENT_RECONCILIATION_SQL),
     "payment_item_allocation": (catalog.payment_item_allocation, insights_sql.PAYMENT_ALLOCATION_SQL),
     "order_backlog": (catalog.order_backlog, insights_sql.ORDER_BACKLOG_SQL),
+    "review_complaint_terms": (catalog.review_complaint_terms, insights_sql.COMPLAINT_TERMS_SQL),
+    "dashboard_cube": (catalog.dashboard_cube, reports_sql.SALES_CUBE_SQL),
     "product_size_repairs": (catalog.product_size_repairs, insights_sql.SIZE_REPAIRS_SQL),
 }
 
@@ -56,7 +58,7 @@ CASES = {
 NEEDS_PRODUCTS = {"clean_products", "dim_product", "fact_order_items", "sales_view", "executive_kpis",
                   "monthly_revenue", "top_categories_15", "daily_revenue_by_state", "filter_options", "rfm_segments",
                   "category_revenue_forecast", "forecast_accuracy", "customer_cohort_retention", "shipping_lane_performance",
-                  "category_affinity"}
+                  "category_affinity", "dashboard_cube"}
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
