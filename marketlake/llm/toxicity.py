@@ -5,7 +5,8 @@ or stretched ones (``idiooot``) are read as the output of a noisy channel: each
 sign may stand for several letters, a repeated letter or a separator for none.
 The Viterbi algorithm finds the likeliest spelling under a model of letter
 sequences, which is counted over all documents.  A logistic model then scores
-the words of the restored text.
+the words of the restored text, by how often each occurs and by how dense it
+is: some words mark a text at once, others only where they pile up.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ LETTERS, CONTEXT = 27, 3  # a to z and the border between words
 LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 SUBSTITUTE_COST, REPEAT_COST, DROP_COST = 1.0, 0.5, 3.0
 SAMPLE_ROWS, MOST_WORDS, LEAST_DOCUMENTS = 12_000, 400, 5
+#: Toxic documents are rare; each counts this often when the weights are fitted.
+TOXIC_TIMES = 3.0
+MOST_HITS, SHORT_TEXT = 3, 30  # a word counts at most so often; words added to a text's length, so that single hits in short texts aren't dense
 BEGINNINGS = (5, 7)  # letters of a word's beginning that are looked at as well, for inflected forms
 THRESHOLD = 0.7
 
@@ -158,24 +162,30 @@ class _Spellings(dict):
         forms = (form for word in words for form in (word, *(f"{word[:n]}*" for n in BEGINNINGS if len(word) > n)))
         return tuple(form for form in forms if self.known is None or form in self.known)
 
-    def words(self, text: str) -> Iterator[str]:
-        """The known words and beginnings of words in a text, disguised ones restored."""
+    def words(self, text: str) -> Iterator[tuple[str, int, float]]:
+        """The known words and beginnings of words in a text, disguised ones
+        restored, with their number and their number per 100 words."""
         text = fold(text)
-        for token in _TOKEN.findall(text):
-            yield from self[token]
+        tokens = _TOKEN.findall(text)
+        found = Counter(word for token in tokens for word in self[token])
         for spread in _SPREAD.finditer(text):
-            yield from self._known(restore(spread[0], self.model).split())
+            found.update(self._known(restore(spread[0], self.model).split()))
+        for word, n in found.items():
+            yield word, min(n, MOST_HITS), min(100 * n / (len(tokens) + SHORT_TEXT), MOST_HITS)
 
 
 class Model(NamedTuple):
     letters: np.ndarray
-    weights: dict[str, float]
+    weights: dict[str, tuple[float, float]]  # for a word's number and for its density
     bias: float
 
     def scores(self, texts: Iterator[str | None]) -> Iterator[float]:
         spellings = _Spellings(self.letters, set(self.weights))
         for text in texts:
-            total = self.bias + sum(self.weights[word] * min(n, 3) for word, n in Counter(spellings.words(text or "")).items())
+            total = self.bias
+            for word, n, density in spellings.words(text or ""):
+                by_number, by_density = self.weights[word]
+                total += by_number * n + by_density * density
             yield float(1 / (1 + np.exp(-total)))
 
 
@@ -184,14 +194,14 @@ def held_out(id_column: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, strength: float = 2.0) -> tuple[np.ndarray, float]:
-    """Ridge logistic regression by Newton's method."""
+def _logistic(x: np.ndarray, y: np.ndarray, times: np.ndarray, strength: float = 0.5) -> tuple[np.ndarray, float]:
+    """Ridge logistic regression by Newton's method; row i counts ``times[i]`` times."""
     x = np.hstack([x, np.ones((len(x), 1))])
     ridge, w = np.full(x.shape[1], strength), np.zeros(x.shape[1])
     ridge[-1] = 1e-3
     for _ in range(25):
         p = 1 / (1 + np.exp(-x @ w))
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-9)[:, None]).T @ x + np.diag(ridge), x.T @ (y - p) - ridge * w)
+        step = np.linalg.solve((x * (times * p * (1 - p) + 1e-9)[:, None]).T @ x + np.diag(ridge), x.T @ (times * (y - p)) - ridge * w)
         w += step
         if abs(step).max() < 1e-4:
             break
@@ -205,7 +215,9 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     Without labels of both kinds, every text scores 0.
 
     The sample is the part of the labelled ids with the smallest hashes, so its
-    size doesn't grow with the corpus, and it is broadcast."""
+    size doesn't grow with the corpus, and it is broadcast.  The model knows the
+    ``MOST_WORDS`` words that mark toxic documents of the sample most surely, out
+    of those in at least ``LEAST_DOCUMENTS`` of them."""
     letters = letter_model(docs)
     marked = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     share = min(1.0, sample_rows / max(1, marked.count()))
@@ -214,11 +226,11 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     def words(rows: Iterator[tuple]) -> Iterator[tuple]:
         spellings = _Spellings(letters, None)
         for row, toxic, text in rows:
-            for word, n in Counter(spellings.words(text or "")).items():
-                yield row, toxic, word, min(n, 3)
+            for word, n, density in spellings.words(text or ""):
+                yield row, toxic, word, n, density
 
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(F.monotonically_increasing_id().alias("row"), "toxic", "text")
-    found = stored(map_rows(rows, words, {"row": "bigint", "toxic": "int", "word": "string", "n": "int"}), "words")
+    found = stored(map_rows(rows, words, {"row": "bigint", "toxic": "int", "word": "string", "n": "int", "density": "double"}), "words")
     sizes = dict(found.select("row", "toxic").distinct().groupBy("toxic").count().collect())
     if not sizes.get(0) or not sizes.get(1):
         return Model(letters, {}, -100.0)
@@ -228,16 +240,17 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     certain = odds / F.sqrt(1 / (F.col("bad") + 0.5) + 1 / (F.col("all") - F.col("bad") + 0.5))
     chosen = [row[0] for row in rates.where(odds > 1).orderBy(certain.desc(), "word").limit(MOST_WORDS).select("word").collect()]
     place = {word: i for i, word in enumerate(chosen)}
-    hits = found.where(F.col("word").isin(chosen)).groupBy("row", "toxic").agg(F.collect_list(F.struct("word", "n"))).collect()
-    x, y = np.zeros((len(hits), len(chosen))), np.array([toxic for _, toxic, _ in hits], float)
-    for i, (_, _, pairs) in enumerate(hits):
-        for word, n in pairs:
-            x[i, place[word]] = n
-    # Documents without any chosen word are alike: they enter as one weighted kind.
-    rest = [int(clean - (y == 0).sum()), int(toxic - (y == 1).sum())]
-    x, y = np.vstack([x, np.zeros((sum(rest), len(chosen)))]), np.concatenate([y, np.zeros(rest[0]), np.ones(rest[1])])
-    weights, bias = _logistic(x, y)
-    return Model(letters, {word: float(weight) for word, weight in zip(chosen, weights, strict=True) if weight > 0}, bias)
+    hits = found.where(F.col("word").isin(chosen)).groupBy("row", "toxic").agg(F.collect_list(F.struct("word", "n", "density"))).collect()
+    # Documents without any chosen word are alike: the last two rows stand for all clean and all toxic ones.
+    x, y = np.zeros((len(hits) + 2, 2 * len(chosen))), np.array([*(toxic for _, toxic, _ in hits), 0, 1], float)
+    for i, (_, _, found_words) in enumerate(hits):
+        for word, n, density in found_words:
+            x[i, place[word]], x[i, len(chosen) + place[word]] = n, density
+    times = np.ones(len(y))
+    times[-2:] = clean - (y[:-2] == 0).sum(), toxic - (y[:-2] == 1).sum()
+    weights, bias = _logistic(x, y, np.where(y == 1, TOXIC_TIMES, 1.0) * times)
+    pairs = np.maximum(weights, 0).reshape(2, -1).T.tolist()
+    return Model(letters, {word: (n, density) for word, (n, density) in zip(chosen, pairs, strict=True) if n or density}, bias)
 
 
 def scorer(docs: DataFrame, model: Model) -> Callable[[str], Column]:

@@ -203,3 +203,11 @@ def test_toxicity_on_unseen_documents(spark, folder, docs):
     toxic = [row for row in unseen if labels[row.doc_id]]
     assert sum(row.predicted for row in toxic) >= 0.5 * len(toxic)
     assert sum(row.predicted for row in unseen if not labels[row.doc_id]) <= 0.03 * len(unseen)
+
+
+def test_most_unseen_toxic_documents_are_found(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic is not null").select("doc_id", "toxic")
+    unseen = queries.toxic_documents(spark, folder).where("held_out").join(labels, "doc_id").groupBy("toxic").avg("predicted")
+    found = dict(unseen.collect())
+    assert found[1] >= 0.9 and found[0] <= 0.01

@@ -165,12 +165,12 @@ def spellings(spark):
 
 @pytest.mark.parametrize("text", ["idi" + "o" * 40 + "t", "1d" + "i" * 3000 + "0t"])
 def test_long_stretched_words_are_restored(spellings, text):
-    assert list(spellings.words(text)) == ["idiot"]
+    assert [word for word, _, _ in spellings.words(text)] == ["idiot"]
 
 
 @pytest.mark.parametrize(("text", "word"), [("blöd", "blod"), ("blööööd", "blod"), ("b l ö d", "blod"), ("идиот", "идиот"), ("идиооооот", "идиот"), ("и д и о т", "идиот"), ("иди0т_2", "идиот")])
 def test_accents_and_other_scripts_survive_restoring(spellings, text, word):
-    assert word in list(spellings.words(text))
+    assert word in [found for found, _, _ in spellings.words(text)]
 
 
 def test_one_very_long_piece_needs_bounded_memory():
