@@ -161,16 +161,25 @@ def _pool(held: list[tuple[int, int, int, bytes]], length: int) -> Iterator[tupl
             yield key, content, _runs(flags)
 
 
+def _large(variants: DataFrame) -> DataFrame:
+    """Keys whose stretches are too many for one transform."""
+    sizes = variants.groupBy("key").agg(F.sum(F.length("body").cast("bigint")).alias("n"))
+    return stored(sizes.where(F.col("n") > LARGE_BYTES).select("key"), "large-keys")
+
+
 def _search(source: DataFrame, length: int, anchors: tuple[int, ...]) -> tuple[DataFrame, DataFrame]:
     """``source`` has ``_row``, ``text`` in bytes and ``copies``.  Returns the
     repeated windows as ``(_row, start, runs)``, and the table of texts read:
-    kind ``plain`` with a digest where nothing can repeat, else ``text``."""
+    kind ``plain`` with a digest where nothing can repeat, else ``text``.
+
+    A text with several copies repeats as a whole.  It only serves to find its
+    windows in the others, and has no rows of its own in the result."""
     anchor = anchors[0]
 
     def filed(rows: Iterator[tuple]) -> Iterator[tuple]:
         for row, text, copies in rows:
             for key, _, _, places in stretches(text, length, anchor):
-                yield key, row, places * copies
+                yield key, row, places * copies, copies == 1
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         variants: dict[tuple[int, int], list] = {}
@@ -185,7 +194,8 @@ def _search(source: DataFrame, length: int, anchors: tuple[int, ...]) -> tuple[D
                 if key in wanted:
                     body = text[start:start + windows + length - 1]
                     content = xxhash.xxh3_64_intdigest(body) - (1 << 63)
-                    yield "place", row, key, content, start, None, None, None
+                    if copies == 1:
+                        yield "place", row, key, content, start, None, None, None
                     if (key, content) in variants:
                         variants[key, content][0] += copies
                     else:
@@ -209,25 +219,33 @@ def _search(source: DataFrame, length: int, anchors: tuple[int, ...]) -> tuple[D
         if held:
             yield from _pool(held, length)
 
-    keys = stored(map_rows(source.select(ROW, "text", "copies"), filed, {"key": "bigint", ROW: "bigint", "places": "bigint"}), "stretches")
-    often = keys.groupBy("key").agg(F.sum("places").alias("n")).where("n > 1").select("key")
+    keys = stored(map_rows(source.select(ROW, "text", "copies"), filed, {"key": "bigint", ROW: "bigint", "places": "bigint", "open": "boolean"}), "stretches")
+    often = keys.groupBy("key").agg(F.sum("places").alias("n"), F.max("open").alias("open")).where("n > 1 and open").select("key")
     wanted = keys.select("key", ROW).join(often, "key", "left_semi").groupBy(ROW).agg(F.collect_set("key").alias("keys"))
     found = stored(map_rows(source.select(ROW, "text", "copies").join(wanted, ROW, "left"), cut, {
         "kind": "string", ROW: "bigint", "key": "bigint", "content": "bigint", "start": "int", "copies": "bigint", "body": "binary", "digest": "string"}), "passages")
     variants = found.where("kind = 'variant'").select("key", "content", "copies", "body")
+    columns = {"key": "bigint", "content": "bigint", "runs": "binary"}
+    again = None
     if len(anchors) > 1:
         # Many different stretches around one frequent string: file their windows anew, under longer strings.
-        large = stored(variants.groupBy("key").agg(F.sum(F.length("body").cast("bigint")).alias("n")).where(F.col("n") > LARGE_BYTES).select("key"), "large")
-        more = None if large.isEmpty() else stored(variants.join(large, "key", "left_semi"), "large")
-        if more is not None:
-            variants = variants.join(large, "key", "left_anti")
-    else:
-        more = None
-    runs = map_rows(variants.repartition("key").sortWithinPartitions("key", "content"), pooled, {"key": "bigint", "content": "bigint", "runs": "binary"}).withColumn("offset", F.lit(0))
-    if more is not None:
-        again = with_row(more)
+        crowded = _large(variants)
+        if not crowded.isEmpty():
+            merged = stored(variants.join(crowded, "key", "left_semi").groupBy("key", "content").agg(F.sum("copies").alias("copies"), F.first("body").alias("body")), "merged")
+            large = _large(merged)
+            variants = variants.join(crowded, "key", "left_anti").unionByName(merged.join(large, "key", "left_anti"))
+            if not large.isEmpty():
+                again = with_row(stored(merged.join(large, "key", "left_semi"), "large"))
+    runs = map_rows(variants.repartition("key").sortWithinPartitions("key", "content"), pooled, columns).withColumn("offset", F.lit(0))
+    if again is not None:
+        def whole(rows: Iterator[tuple]) -> Iterator[tuple]:
+            for key, content, size in rows:
+                yield key, content, _runs(np.ones(size - length + 1, bool))
+
+        repeated = map_rows(again.where("copies > 1").select("key", "content", F.length("body")), whole, columns).withColumn("offset", F.lit(0))
         deeper, _ = _search(again.select(ROW, F.col("body").alias("text"), "copies"), length, anchors[1:])
-        runs = runs.unionByName(deeper.join(again.select(ROW, "key", "content"), ROW).select("key", "content", "runs", F.col("start").alias("offset")))
+        # A stretch without copies has one place, so its windows are not multiplied by the join below.
+        runs = runs.unionByName(repeated).unionByName(deeper.join(again.select(ROW, "key", "content"), ROW).select("key", "content", "runs", F.col("start").alias("offset")))
     places = found.where("kind = 'place'").select(ROW, "key", "content", "start")
     return places.join(runs, ["key", "content"]).select(ROW, (F.col("start") + F.col("offset")).alias("start"), "runs"), found.where("kind in ('plain', 'text')")
 
