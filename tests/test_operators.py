@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from marketlake.functions.stats import t_two_sided_p
-from marketlake.operators.dedup import keep_first
+from marketlake.operators.dedup import keep_first, keep_first_of_few
 from marketlake.operators.keys import dense_key, row_key
 from marketlake.operators.quantiles import exact_quantiles
 from marketlake.plans import analysis as A
@@ -149,3 +149,12 @@ def test_reports_do_not_depend_on_the_partitioning(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert before == one == many
+
+
+def test_rows_of_single_keys_are_not_shuffled(spark):
+    rows = [(None, 3, "c"), (None, 1, "a"), ("x", 2, "b"), ("x", 0, "z"), *((f"k{i}", i, "v") for i in range(50))]
+    df = spark.createDataFrame(rows, "k string, pos int, v string")
+    got = keep_first_of_few(df, ["k"], ["pos"])
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, keep_first(df, ["k"], ["pos"]).collect()), key=str)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("LeftAnti") < plan.index("Window") and "Window" not in plan[:plan.index("LeftAnti")]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake import catalog
 from marketlake.operators.dedup import keep_first
+from marketlake.plans import warehouse
 from marketlake.plans import reports as R
 
 
@@ -68,3 +69,13 @@ def test_date_slice_prunes_fact_months(jobs):
     assert "PartitionFilters: [isnotnull(purchase_month" in text
     full = R.sales_slice(jobs.sales_view(), catalog.EXAMPLE_SLICE)
     assert sorted(map(tuple, sliced.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_fact_looks_up_keys_before_items_meet_their_orders(spark):
+    items = spark.createDataFrame([], "order_id string, order_item_id int, product_id string, seller_id string, price double, freight_value double, total_item_value double")
+    orders = spark.createDataFrame([], "order_id string, customer_id string, order_purchase_timestamp timestamp_ntz, order_delivered_customer_date timestamp_ntz, "
+                                       "days_to_deliver double, delivered_on_time boolean, has_timeline_issue boolean")
+    keys = [spark.createDataFrame([], f"{name}_id string, {name}_key bigint") for name in ("customer", "product", "seller")]
+    plan = warehouse.fact_rows(items, orders, *keys)._jdf.queryExecution().analyzed().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert len(joins) == 4 and "order_id" in joins[0]
