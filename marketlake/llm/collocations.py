@@ -86,6 +86,8 @@ class HatTrie:
         return sum(sum(map(len, child.values())) if isinstance(child, _Node) else len(child) for child in self.root.values())
 
     def add(self, first: np.ndarray, after: np.ndarray) -> None:
+        if not len(first):
+            return
         order = np.argsort(first, kind="stable")
         first, keys = first[order], after[order].tolist()
         starts = np.flatnonzero(np.diff(first, prepend=-1))
@@ -134,6 +136,17 @@ class HatTrie:
         return first[order], after[order], counts[order]
 
 
+def _sequences(words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sequences that begin at the first ``size`` words, as the trie takes
+    them.  One ends with its piece, or at a rare word; single words are left out."""
+    words = np.concatenate([words, np.zeros(size + LONGEST - 1 - len(words), np.int64)])
+    ahead = [words[:size]]
+    for step in range(1, LONGEST):
+        ahead.append(np.where(ahead[-1] > 0, words[step:step + size], 0))
+    used = ahead[1] > 0
+    return ahead[0][used], (ahead[1] << 2 * _BITS | ahead[2] << _BITS | ahead[3])[used]
+
+
 def _packed(columns: list[np.ndarray]) -> bytes:
     """Columns of a sorted run in few bytes: steps instead of first words, and
     bytes of equal weight side by side."""
@@ -213,14 +226,9 @@ def frequent_phrases(docs: DataFrame, least: int, text_column: str = "text", lan
             known = known[np.argsort(known & 0xFFFFFFFF)]  # numbers within the block keep the corpus-wide order
             names, own = np.concatenate([[0], known & 0xFFFFFFFF]), np.zeros(max(codes.max(), (known >> 32).max()) + 1, np.int64)
             own[known >> 32] = np.arange(1, len(names))
-            ahead = [np.concatenate([own[codes], np.zeros(LONGEST, np.int64)])]
-            for step in range(1, LONGEST):  # a sequence ends with its piece, or at a rare word
-                ahead.append(np.where(ahead[-1] > 0, np.concatenate([ahead[0][step:], np.zeros(step, np.int64)]), 0))
-            first, after = ahead[0], ahead[1] << 2 * _BITS | ahead[2] << _BITS | ahead[3]
-            used = ahead[1] > 0
-            first, after, trie = first[used], after[used], HatTrie()
-            for start in range(0, len(first), _STEP):
-                trie.add(first[start:start + _STEP], after[start:start + _STEP])
+            trie = HatTrie()
+            for start in range(0, len(codes), _STEP):  # the words of a step and those that its last sequences reach
+                trie.add(*_sequences(own[codes[start:start + _STEP + LONGEST - 1]], min(_STEP, len(codes) - start)))
                 if len(trie) > _MOST_ENTRIES:
                     yield from _runs(names, trie.spill(0.5), parts)
             yield from _runs(names, trie.spill(), parts)

@@ -7,11 +7,15 @@ import re
 import subprocess
 import sys
 import time
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from marketlake.llm import byte_pairs, exact_dedup, mixing, page_text, repeated_text, secret_scan, sharding, simhash, toxicity, weighted_sampling
+from marketlake.llm import byte_pairs, collocations, exact_dedup, mixing, page_text, repeated_text, secret_scan, sharding, simhash, toxicity, weighted_sampling
+from marketlake.llm.rows import map_rows
 
 LONG = " ".join(f"word{i % 5000}x{i}" for i in range(150_000))
 TEXTS = [(None, None), (None, "a b"), (1, ""), (1, ""), (2, LONG), (3, LONG), (4, " \t "), (5, "a b"), (5, "a b"), (6, "\U0001d518 é"), (7, LONG + " end")]
@@ -190,6 +194,29 @@ print(int(next(line for line in open("/proc/self/status") if line.startswith("Vm
     assert int(done.stdout) < 400
 
 
+def test_sequences_are_the_same_in_steps():
+    words = np.array([0, 0, 1, 2, 0, 3, 4, 5, 6, 7, 1])
+    steps = [collocations._sequences(words[start:start + 5], min(2, len(words) - start)) for start in range(0, len(words), 2)]
+    assert [np.concatenate(part).tolist() for part in zip(*steps)] == [part.tolist() for part in collocations._sequences(words, len(words))]
+    trie = collocations.HatTrie()
+    for step in steps:  # the first holds rare words only
+        trie.add(*step)
+    assert len(trie) == 6
+
+
+def test_large_values_reach_python_few_at_a_time(spark):
+    def peak(rows):
+        tracemalloc.start()
+        for _ in rows:
+            pass
+        yield (tracemalloc.get_traced_memory()[1],)
+        tracemalloc.stop()
+
+    large = spark.range(0, 64, 1, 1).select(F.expr("repeat('x', 1000000)").alias("text"))
+    # 64 MB are the Arrow batch itself; as Python objects, all values at once would take as much again.
+    assert map_rows(large, peak, {"peak": "bigint"}).first()[0] < 80 << 20
+
+
 def test_sentences_that_articles_share_by_chance_stay(spark, tmp_path):
     # Made-up stories: neighbours have a sentence in common, in the middle or at
     # an end; all of them begin and end with the same line.
