@@ -15,16 +15,20 @@ import base64
 import codecs
 import hashlib
 import os
+from array import array
 from collections.abc import Iterable, Iterator
+from itertools import batched
 
+import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
 from marketlake.llm.rows import map_rows, type_of
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_MOST_MOVES, _MOST_PAIRS, _MOST_PIECES, _LONG = 300_000, 300_000, 400_000, 64
+_MOST_MOVES, _MOST_PAIRS, _MOST_PIECES, _LONG = 200_000, 300_000, 300_000, 64
 _KEPT_MOVES = 50_000  # by a codec between two tasks
+_DECODED = 4096  # tokens at a time, where nobody waits for the first characters
 
 
 def read_ranks(path: str) -> bytes:
@@ -97,18 +101,18 @@ class Transducer:
     def _move(self, state: dict, byte: int) -> tuple[dict, tuple[int, ...]]:
         pending, final, live = state[None]
         pending += bytes([byte])
-        way = None
-        for at, tokens in live:
+        way, kept, ranks, starts = None, [], self.ranks, self.starts
+        for position in live:
+            at, tokens = position
             token = pending[at:]
-            if token in self.ranks and self._follows(tokens[-1] if tokens else final, token):
+            if way is None and token in ranks and self._follows(tokens[-1] if tokens else final, token):
                 way = (*tokens, token)
-                break
+            if token in starts:
+                kept.append(position)
         if way is None:
             raise ValueError("the ranks don't define an encoding of every text")
-        starts = self.starts
-        kept = [position for position in live if pending[position[0]:] in starts]
         kept.append((len(pending), way))
-        same, most = 0, min([len(tokens) for _, tokens in kept])
+        same, most = 0, min([len(tokens) for _, tokens in kept]) if kept[0][1] else 0
         while same < most and all([tokens[same] == way[same] for _, tokens in kept]):
             same += 1
         if same:
@@ -140,6 +144,27 @@ class Transducer:
         return (*out, *[self.ranks[token] for token in state[None][2][-1][1]])
 
 
+class _Pieces(dict):
+    """The ids of short pieces that texts repeat, as packed integers.  Once there
+    are ``_MOST_PIECES``, they become the older half; those still in use move
+    back when a text needs them, and the others go with the next change."""
+
+    def __init__(self, transducer: Transducer) -> None:
+        self.transducer, self.older = transducer, {}
+
+    def __missing__(self, piece: str) -> bytes:
+        found = self.older.get(piece)
+        if found is None:
+            found = array("i", self.transducer.encode(piece.encode())).tobytes()
+            if len(piece) > _LONG:
+                return found
+        if len(self) >= _MOST_PIECES:
+            self.older = self.copy()
+            self.clear()
+        self[piece] = found
+        return found
+
+
 class Codec:
     """Encodes texts as a tokenizer without special tokens does, and decodes ids."""
 
@@ -147,27 +172,17 @@ class Codec:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.transducer, self.split = Transducer(ranks), regex.compile(pattern).findall
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known = _Pieces(self.transducer)
 
     def encode(self, text: str) -> list[int]:
-        known, encode, ids = self.known, self.transducer.encode, []
-        if len(known) > _MOST_PIECES:
-            known.clear()
-        for piece in self.split(text):
-            found = known.get(piece)
-            if found is None:
-                found = encode(piece.encode())
-                if len(piece) <= _LONG:
-                    known[piece] = found
-            ids += found
-        return ids
-
-    def decode_stream(self, ids: Iterable[int]) -> Iterator[str]:
-        """Text as soon as its characters are complete.  Bytes that are not UTF-8
-        give the replacement character."""
+        return np.frombuffer(b"".join(map(self.known.__getitem__, self.split(text))), np.int32).tolist()
+
+    def decode_stream(self, ids: Iterable[int], at_once: int = 1) -> Iterator[str]:
+        """Text as soon as its characters are complete, looked at after every
+        ``at_once`` tokens.  Bytes that are not UTF-8 give the replacement character."""
         utf8 = codecs.getincrementaldecoder("utf-8")("replace")
-        for token in map(self.tokens.__getitem__, ids):
-            if text := utf8.decode(token):
+        for tokens in batched(map(self.tokens.__getitem__, ids), at_once):
+            if text := utf8.decode(b"".join(tokens)):
                 yield text
         if text := utf8.decode(b"", True):
             yield text
@@ -221,7 +236,7 @@ def round_trip(docs: DataFrame, rank_path: str | None = None, id_column: str = "
         for identifier, text in rows:
             ids = codec.encode(text or "")
             decoded = hashlib.sha256()
-            for part in codec.decode_stream(ids):
+            for part in codec.decode_stream(ids, _DECODED):
                 decoded.update(part.encode())
             yield identifier, len(ids), hashlib.sha256(",".join(map(names.__getitem__, ids)).encode()).hexdigest(), decoded.hexdigest()
 

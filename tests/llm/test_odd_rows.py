@@ -194,6 +194,18 @@ print(int(next(line for line in open("/proc/self/status") if line.startswith("Vm
     assert int(done.stdout) < 400
 
 
+def test_pieces_still_in_use_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "_MOST_PIECES", 8)
+    codec, encoded = byte_pairs.Codec(byte_pairs.read_ranks(byte_pairs.default_ranks())), []
+    encode = codec.transducer.encode
+    monkeypatch.setattr(codec.transducer, "encode", lambda piece: encoded.append(piece) or encode(piece))
+    for number in range(100):
+        text = f"often {number} again"
+        assert codec.decode(codec.encode(text)) == text.encode()
+    assert encoded.count(b"often") == encoded.count(b" again") == 1
+    assert len(codec.known) <= 8 and len(codec.known.older) <= 8
+
+
 def test_sequences_are_the_same_in_steps():
     words = np.array([0, 0, 1, 2, 0, 3, 4, 5, 6, 7, 1])
     steps = [collocations._sequences(words[start:start + 5], min(2, len(words) - start)) for start in range(0, len(words), 2)]
