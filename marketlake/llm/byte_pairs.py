@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from marketlake.llm.rows import map_rows, type_of
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_MOST_MOVES, _MOST_PAIRS, _MOST_PIECES, _LONG = 200_000, 300_000, 300_000, 64
+_MOST_MOVES, _MOST_PAIRS, _MOST_PIECES, _LONG = 300_000, 300_000, 300_000, 64
 _KEPT_MOVES = 50_000  # by a codec between two tasks
 _DECODED = 4096  # tokens at a time, where nobody waits for the first characters
 
