@@ -45,12 +45,18 @@ class Delivery:
 
 def merged_dimension(known: DataFrame | None, delivered: DataFrame, natural: str, key: str) -> DataFrame:
     """``known`` with the attributes of ``delivered`` and its new members, whose
-    keys go on from the highest one in the order of their ids."""
+    keys go on from the highest one in the order of their ids.  Rows that
+    ``delivered`` repeats count once.  Both meet in one join, so each is
+    shuffled once."""
     if known is None:
-        return dense_key(delivered, [natural], key)
+        return dense_key(delivered, [natural], key, distinct=True)
     highest = known.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
-    new = dense_key(delivered.join(known, natural, "left_anti"), [natural], key).withColumn(key, F.col(key) + F.lit(highest))
-    return (known.join(delivered, natural, "left_anti").unionByName(delivered.join(known.select(natural, key), natural)).unionByName(new))
+    attributes = F.struct(*[c for c in delivered.columns if c != natural])
+    after = delivered.repartition(natural).distinct().select(natural, attributes.alias("_after"))
+    members = stored(known.select(natural, key, attributes.alias("_before")).join(after, natural, "full")
+                     .select(natural, key, F.coalesce("_after", "_before").alias("_now")).select(natural, key, "_now.*"), "members")
+    new = dense_key(members.where(F.col(key).isNull()).drop(key), [natural], key).withColumn(key, F.col(key) + F.lit(highest))
+    return members.where(F.col(key).isNotNull()).unionByName(new)
 
 
 @dataclass(frozen=True)
@@ -91,22 +97,23 @@ class DeliveredWarehouse:
         tables = {}
         for name, (natural, key) in DIMENSIONS.items():
             known = self.dimension(name) if loads else None
-            tables[name] = self._write(merged_dimension(known, W.dimension_rows(name, rows[name]), natural, key), name, version)
+            tables[name] = self._write(merged_dimension(known, W.dimension_attributes(name, rows[name]), natural, key), name, version)
             gate(violations(tables[name], name, W.DIMENSION_RULES[name]))
         keyed = [tables[name] for name in DIMENSIONS]
-        delivered = stored(W.fact_rows(delivery.items, delivery.orders, *keyed), "delivered-items")
-        known = self.fact().select(*ITEM, "order_item_sk", "first_load", "purchase_date_key").join(delivered.select(*ITEM), ITEM, "left_semi")
-        known = stored(known, "known-items")
-        fresh = dense_key(delivered.join(known, ITEM, "left_anti"), ITEM, "order_item_sk").withColumns(
+        known = self.fact().select(*ITEM, "order_item_sk", "first_load", F.col("purchase_date_key").alias("_before"))
+        delivered = stored(W.fact_rows(delivery.items, delivery.orders, *keyed).join(known, ITEM, "left"), "delivered-items")
+        replaced = delivered.where(F.col("order_item_sk").isNotNull())
+        fresh = dense_key(delivered.where(F.col("order_item_sk").isNull()).drop("order_item_sk"), ITEM, "order_item_sk").withColumns(
             {"order_item_sk": F.col("order_item_sk") + F.lit(highest), "first_load": F.lit(number)})
-        changed = stored(delivered.join(known.drop("purchase_date_key"), ITEM).unionByName(fresh).withColumn("last_load", F.lit(number)), "changed-items")
+        # Made of stored rows without a shuffle, so it is not stored again.
+        changed = replaced.unionByName(fresh).drop("_before").withColumn("last_load", F.lit(number))
         with_order = delivery.items.select("order_id").join(delivery.orders.select("order_id"), "order_id", "left_semi").count()
         gate(W.fact_violations(W.FactBuild(changed, with_order, changed.count()), *keyed, calendar))
-        month = F.expr("purchase_date_key div 100").cast("int")
-        touched = {row[0] for row in changed.select(month).union(known.select(month)).distinct().collect()}
-        merged = self.fact(touched).join(changed.select(*ITEM), ITEM, "left_anti").unionByName(changed)
-        self.lake.write_version(W.layout_fact(merged), "warehouse", FACT, ["purchase_month"], version=version)
-        written = {row[0]: version for row in merged.select(month).distinct().collect()}
+        dates = delivered.select("purchase_date_key").union(replaced.select("_before"))
+        touched = {row[0] for row in dates.select(F.expr("purchase_date_key div 100").cast("int")).distinct().collect()}
+        merged = self.fact(touched).join(replaced.select("order_item_sk"), "order_item_sk", "left_anti").unionByName(changed)
+        _, folder = self.lake.write_version(W.layout_fact(merged), "warehouse", FACT, ["purchase_month"], version=version)
+        written = {row[0]: version for row in self.spark.read.schema("purchase_month int").parquet(folder).distinct().collect()}
         months = {month: found for month, found in self._months().items() if month not in touched} | written
         self._write(self.spark.createDataFrame(sorted(months.items()), "purchase_month int, version string"), MONTHS, version)
         highest = max(highest, changed.agg(F.max("order_item_sk")).first()[0] or 0)
@@ -130,5 +137,6 @@ class DeliveredWarehouse:
         change = F.when(F.col("last_load") < latest, "kept").when(F.col("first_load") == latest, "new").otherwise("updated")
         found = self.fact()
         for name, (natural, key) in DIMENSIONS.items():
-            found = found.join(self.dimension(name).select(natural, key), key)
+            ids = self.dimension(name).select(natural, key)
+            found = found.join(W.to_every_task(ids) if name == "dim_seller" else ids, key)
         return found.select(*ITEM, "customer_id", "product_id", "seller_id", *W.FACT_COLUMNS[6:], change.alias("change"))

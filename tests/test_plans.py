@@ -9,6 +9,7 @@ from marketlake import catalog
 from marketlake.operators.dedup import keep_first
 from marketlake.plans import reports as R
 from marketlake.plans import warehouse
+from marketlake.plans.increments import merged_dimension
 
 
 def plan_of(df) -> str:
@@ -79,3 +80,12 @@ def test_fact_looks_up_keys_before_items_meet_their_orders(spark):
     plan = warehouse.fact_rows(items, orders, *keys)._jdf.queryExecution().analyzed().toString()
     joins = [line for line in plan.splitlines() if "Join " in line]
     assert len(joins) == 4 and "order_id" in joins[0]
+    assert plan.count("strategy=broadcast") == 1  # the sellers
+
+
+def test_a_delivery_updates_a_dimension_in_one_join(spark):
+    known = spark.createDataFrame([(1, "a", "old"), (2, "b", "old")], "k bigint, id string, city string")
+    delivered = spark.createDataFrame([("b", "new"), ("b", "new"), ("d", "new"), ("c", None), ("c", None)], "id string, city string")
+    merged = merged_dimension(known, delivered, "id", "k")
+    assert sorted(map(tuple, merged.select("k", "id", "city").collect())) == [(1, "a", "old"), (2, "b", "new"), (3, "c", None), (4, "d", "new")]
+    assert "Join FullOuter" not in merged._jdf.queryExecution().optimizedPlan().toString()  # done once and stored
