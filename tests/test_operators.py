@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from marketlake.functions.stats import t_two_sided_p
-from marketlake.operators.dedup import keep_first, keep_first_of_few
+from marketlake.operators.dedup import drop_exact_repeats, keep_first, keep_first_of_few
 from marketlake.operators.keys import dense_key, row_key
 from marketlake.operators.quantiles import exact_quantiles
 from marketlake.plans import analysis as A
@@ -158,3 +158,11 @@ def test_rows_of_single_keys_are_not_shuffled(spark):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, keep_first(df, ["k"], ["pos"]).collect()), key=str)
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("LeftAnti") < plan.index("Window") and "Window" not in plan[:plan.index("LeftAnti")]
+
+
+def test_exact_repeats_are_dropped_and_other_rows_stay_in_place(spark):
+    rows = spark.createDataFrame([("a", None), ("a", None), ("a", "x"), (None, "a"), (None, None), (None, None)], "k string, v string")
+    kept = drop_exact_repeats(rows)
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [("a", None), ("a", "x"), (None, "a"), (None, None)]))
+    single = kept._jdf.queryExecution().optimizedPlan().toString().split("LeftSemi")[0]
+    assert "LeftAnti" in single
