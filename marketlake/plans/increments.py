@@ -98,7 +98,7 @@ class DeliveredWarehouse:
         for name, (natural, key) in DIMENSIONS.items():
             known = self.dimension(name) if loads else None
             tables[name] = self._write(merged_dimension(known, W.dimension_attributes(name, rows[name]), natural, key), name, version)
-            gate(violations(tables[name], name, W.DIMENSION_RULES[name]))
+            gate(violations(tables[name], name, W.DIMENSION_RULES[name], written=True))
         keyed = [tables[name] for name in DIMENSIONS]
         known = self.fact().select(*ITEM, "order_item_sk", "first_load", F.col("purchase_date_key").alias("_before"))
         delivered = stored(W.fact_rows(delivery.items, delivery.orders, *keyed).join(known, ITEM, "left"), "delivered-items")

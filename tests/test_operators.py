@@ -160,6 +160,23 @@ def test_rows_of_single_keys_are_not_shuffled(spark):
     assert plan.index("LeftAnti") < plan.index("Window") and "Window" not in plan[:plan.index("LeftAnti")]
 
 
+def test_repeated_keys_of_written_rows_are_counted(spark):
+    from marketlake.operators.validate import unique, violations
+
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), (None, 3), (None, 3), (None, 3)], "k string, n int")
+    found = violations(rows, "t", [unique("k", "n"), unique("n")], written=True)
+    assert [row["violations"] for row in found.collect()] == [3, 3]
+
+
+def test_unique_keys_of_written_rows_are_not_shuffled(spark):
+    from marketlake.operators.validate import unique, violations
+
+    rows = spark.createDataFrame([("a",), ("b",), (None,)], "k string")
+    found = violations(rows, "t", [unique("k")], written=True)
+    assert [tuple(row) for row in found.collect()] == [("t", "unique", "k", 0)]
+    assert "hashpartitioning(k" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_exact_repeats_are_dropped_and_other_rows_stay_in_place(spark):
     rows = spark.createDataFrame([("a", None), ("a", None), ("a", "x"), (None, "a"), (None, None), (None, None)], "k string, v string")
     kept = drop_exact_repeats(rows)
